@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seasonkit.plans import features as feature_plans
+from seasonkit.plans import pages as page_plans
+from seasonkit.sources import archive
 from seasonkit.sources.tables import read_table
 
 
@@ -51,3 +53,43 @@ def career_running_stats(spark: SparkSession, root: str) -> DataFrame:
 def team_context(spark: SparkSession, root: str) -> DataFrame:
     """This and last season's team, coaching continuity and rushing share."""
     return feature_plans.team_context(_seasons(spark, root), _teams(spark, root))
+
+
+# Page archive and generic extractors.
+
+def latest_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Current copy of every stored page of both page tables."""
+    return archive.latest_pages(archive.read_pages(spark, root))
+
+
+def table_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Header names of the main tables under their usual naming modes."""
+    requests = [("fantasy", "data-stat"), ("stats", "data-stat"), ("team_stats", "aria-label"), ("passing", "text")]
+    return page_plans.table_headers(archive.current_pages(spark, root), requests)
+
+
+def extract_html_table(spark: SparkSession, root: str) -> DataFrame:
+    """Game-log rows and franchise-history rows as arrays of named cells."""
+    requests = [("stats", "data-stat", "has_td"), ("team_index", "text", "no_class")]
+    return page_plans.extract_html_table(archive.current_pages(spark, root), requests)
+
+
+def extract_labelled(spark: SparkSession, root: str) -> DataFrame:
+    """Record, coach, points and coordinator lines of the team pages."""
+    pages = archive.current_pages(spark, root, tables=("team_pages",))
+    return page_plans.extract_labelled(pages, page_plans.STAFF_LABELS)
+
+
+def extract_link_list(spark: SparkSession, root: str) -> DataFrame:
+    """Navigation links and player-index links of every page."""
+    return page_plans.extract_link_list(archive.current_pages(spark, root), [("nav", "li"), ("div_players", "p")])
+
+
+def extraction_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that cannot be read fully, with the reason."""
+    return page_plans.extraction_errors(archive.current_pages(spark, root))
+
+
+def column_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Every column name of every table id across the archive."""
+    return page_plans.column_discovery(archive.current_pages(spark, root))
