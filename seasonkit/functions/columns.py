@@ -53,8 +53,8 @@ def typed(c, data_type: str) -> Column:
     c = _col(c)
     if data_type == "string":
         return blank_to_null(c)
-    cleaned = F.regexp_replace(strip_text(c), "[,%]", "")
-    return F.when(cleaned == "", F.lit(None).cast(data_type)).otherwise(cleaned.try_cast(data_type))
+    cleaned = F.regexp_replace(c, _EDGE_SPACE + "|[,%]", "")
+    return F.nullif(cleaned, F.lit("")).try_cast(data_type)
 
 
 def normalize_label(c) -> Column:

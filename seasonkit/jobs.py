@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seasonkit.plans import datasets as dataset_plans
 from seasonkit.plans import features as feature_plans
 from seasonkit.plans import pages as page_plans
+from seasonkit.plans import worklists as worklist_plans
 from seasonkit.sources import archive
 from seasonkit.sources.tables import read_table
 
@@ -93,3 +95,112 @@ def extraction_errors(spark: SparkSession, root: str) -> DataFrame:
 def column_discovery(spark: SparkSession, root: str) -> DataFrame:
     """Every column name of every table id across the archive."""
     return page_plans.column_discovery(archive.current_pages(spark, root))
+
+
+# Season, team, game-log, career and franchise datasets.
+
+# Seasons the season, game-log and feature jobs cover by default: [1992, 2020).
+FIRST_SEASON = 1992
+END_SEASON = 2020
+
+
+def _current(spark: SparkSession, root: str, kinds: list[str], tables=archive.PAGE_TABLES) -> DataFrame:
+    return archive.current_pages(spark, root, kinds, tables)
+
+
+def _season_rows(spark: SparkSession, root: str, start: int = FIRST_SEASON, end: int = END_SEASON) -> DataFrame:
+    return dataset_plans.player_fantasy_year(_current(spark, root, ["season"], ("player_pages",)), start, end)
+
+
+def player_fantasy_year(spark: SparkSession, root: str) -> DataFrame:
+    """Typed player seasons from the stored season pages, seasons 1992 to 2019."""
+    return _season_rows(spark, root)
+
+
+def team_year(spark: SparkSession, root: str) -> DataFrame:
+    """Typed team seasons from the stored team pages."""
+    return dataset_plans.team_year(_current(spark, root, ["team"], ("team_pages",)))
+
+
+def player_gamelog(spark: SparkSession, root: str, shard: int = 0) -> DataFrame:
+    """Career game logs of one shard (default 0) of the season rows' players."""
+    pages = _current(spark, root, ["career_gamelog"], ("player_pages",))
+    return dataset_plans.player_gamelog(_season_rows(spark, root), pages, shard)
+
+
+def player_gamelog_all(spark: SparkSession, root: str) -> DataFrame:
+    """Career game logs of all three shards in one dataset."""
+    pages = _current(spark, root, ["career_gamelog"], ("player_pages",))
+    return dataset_plans.player_gamelog_all(_season_rows(spark, root), pages)
+
+
+def weekly_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Season game logs of every player season."""
+    pages = _current(spark, root, ["gamelog"], ("player_pages",))
+    return dataset_plans.weekly_stats(_season_rows(spark, root), pages)
+
+
+def player_list(spark: SparkSession, root: str) -> DataFrame:
+    """Player directory from the stored index pages."""
+    return dataset_plans.player_list(_current(spark, root, ["index"], ("player_pages",)))
+
+
+def career_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Career passing, rushing and receiving, defense and scoring rows."""
+    players = dataset_plans.player_list(_current(spark, root, ["index"], ("player_pages",)))
+    return dataset_plans.career_tables(players, _current(spark, root, ["player"], ("player_pages",)))
+
+
+def passing_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Passing seasons of every listed player."""
+    players = dataset_plans.player_list(_current(spark, root, ["index"], ("player_pages",)))
+    return dataset_plans.passing_seasons(players, _current(spark, root, ["player"], ("player_pages",)))
+
+
+def franchises(spark: SparkSession, root: str) -> DataFrame:
+    """Active franchises from the franchise index."""
+    return dataset_plans.franchises(_current(spark, root, ["franchise_index"], ("team_pages",)))
+
+
+def franchise_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Season rows of every active franchise's history page."""
+    index = dataset_plans.franchises(_current(spark, root, ["franchise_index"], ("team_pages",)))
+    return dataset_plans.franchise_seasons(index, _current(spark, root, ["franchise"], ("team_pages",)))
+
+
+def pages_to_rb_features(spark: SparkSession, root: str) -> DataFrame:
+    """Running-back features computed from the stored pages end to end."""
+    return feature_plans.rb_features(_season_rows(spark, root), team_year(spark, root))
+
+
+def pages_to_receiver_features(spark: SparkSession, root: str) -> DataFrame:
+    """Receiver features computed from the stored pages end to end."""
+    return feature_plans.receiver_features(_season_rows(spark, root), team_year(spark, root))
+
+
+# Work lists.
+
+def team_page_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Team-season pages the season table links to, in descending order."""
+    return worklist_plans.team_page_worklist(_seasons(spark, root))
+
+
+def gamelog_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The season table's player links cut into three contiguous shards."""
+    return dataset_plans.gamelog_shards(_seasons(spark, root))
+
+
+def link_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Path parts of the season table's player and team links."""
+    return worklist_plans.link_parts(_seasons(spark, root))
+
+
+def missing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Team and game-log pages the season rows point to but the archive lacks."""
+    current = archive.latest_pages(archive.read_pages(spark, root).select("page_key", "url", "kind", "fetched_at", "html"))
+    return worklist_plans.missing_pages(_season_rows(spark, root), current)
+
+
+def reachable_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages reached from the season listings and the franchise index."""
+    return worklist_plans.reachable_pages(archive.latest_pages(archive.read_pages(spark, root)))
