@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seasonkit.plans import datasets as dataset_plans
 from seasonkit.plans import features as feature_plans
+from seasonkit.plans import feeds as feed_plans
 from seasonkit.plans import pages as page_plans
 from seasonkit.plans import worklists as worklist_plans
-from seasonkit.sources import archive
+from seasonkit.sources import archive, feeds
 from seasonkit.sources.tables import read_table
 
 
@@ -204,3 +205,42 @@ def missing_pages(spark: SparkSession, root: str) -> DataFrame:
 def reachable_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages reached from the season listings and the franchise index."""
     return worklist_plans.reachable_pages(archive.latest_pages(archive.read_pages(spark, root)))
+
+
+# JSON feeds.
+
+def read_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Current usable response per feed, season and page."""
+    return feeds.current_responses(feeds.read_feed_responses(spark, root))
+
+
+def response_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Stored responses that cannot be used, with the reason."""
+    return feeds.response_errors(feeds.read_feed_responses(spark, root))
+
+
+def _feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    columns, start, end = feed_plans.FEEDS[feed]
+    current = feeds.current_responses(feeds.read_feed_responses(spark, root), with_body=True)
+    return feed_plans.feed_rows(current, feed, start, end, columns)
+
+
+def player_fantasy_week(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly player feed records, seasons 1992 to 2019."""
+    return _feed(spark, root, "player_week")
+
+
+def team_year_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Team-season feed records, seasons 1992 to 2019."""
+    return _feed(spark, root, "team_year")
+
+
+def adp_year(spark: SparkSession, root: str) -> DataFrame:
+    """Average-draft-position feed records, seasons 2014 to 2019."""
+    return _feed(spark, root, "adp")
+
+
+def feed_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Flattened fields of every feed with the seasons they span."""
+    current = feeds.current_responses(feeds.read_feed_responses(spark, root), with_body=True)
+    return feed_plans.feed_columns(current)
