@@ -7,6 +7,8 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seasonkit.plans import datasets as dataset_plans
@@ -14,7 +16,8 @@ from seasonkit.plans import features as feature_plans
 from seasonkit.plans import feeds as feed_plans
 from seasonkit.plans import pages as page_plans
 from seasonkit.plans import worklists as worklist_plans
-from seasonkit.sources import archive, feeds
+from seasonkit.session import work_dir
+from seasonkit.sources import archive, csv, feeds
 from seasonkit.sources.tables import read_table
 
 
@@ -244,3 +247,22 @@ def feed_columns(spark: SparkSession, root: str) -> DataFrame:
     """Flattened fields of every feed with the seasons they span."""
     current = feeds.current_responses(feeds.read_feed_responses(spark, root), with_body=True)
     return feed_plans.feed_columns(current)
+
+
+# Archive merge and CSV publication.
+
+def page_archive_merge(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    """Merge both page tables into a page archive, one month of fetches at a
+    time; returns the archive.  Without ``archive_path`` a fresh archive is
+    made inside the shared checkpoint folder."""
+    path = archive_path or work_dir(spark, "page_archive", uuid.uuid4().hex)
+    return archive.merge_by_month(spark, archive.read_pages(spark, root), path)
+
+
+def csv_export_round_trip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Publish the typed season rows as CSV and read them back by header name
+    with the declared column types."""
+    path = path or work_dir(spark, "player_fantasy_year_csv")
+    rows = _season_rows(spark, root)
+    csv.write_csv(rows, path)
+    return csv.read_csv(spark, path, rows.schema)

@@ -64,3 +64,107 @@ def is_truncated(html: Column | str = "html") -> Column:
     """A stored body without a closing ``</html>`` was cut off."""
     html = F.col(html) if isinstance(html, str) else html
     return ~html.contains("</html>")
+
+
+# -- archive upserts ----------------------------------------------------------
+
+# Hash buckets per page kind: a merge rewrites only the (kind, bucket) folders
+# its batch touches.  Size it so a bucket holds a few hundred MB of pages.
+ARCHIVE_BUCKETS = 16
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("page_key"), F.lit(buckets)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except Exception:  # a missing folder is the only expected failure
+        return False
+
+
+def committed_batches(spark: SparkSession, archive_path: str) -> set[str]:
+    """Batch ids whose merge completed (one small marker file per batch)."""
+    path = f"{archive_path}/_commits"
+    if not _exists(spark, path):
+        return set()
+    return {r["batch_id"] for r in spark.read.parquet(path).select("batch_id").collect()}
+
+
+def _stored(spark: SparkSession, archive_path: str) -> DataFrame:
+    data = f"{archive_path}/pages"
+    if not _exists(spark, data):
+        schema = "page_key string, url string, kind string, fetched_at timestamp_ntz, html string"
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(data).select(*PAGE_COLUMNS)
+
+
+def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
+    """The archive's current copies (empty when nothing was merged yet).
+
+    A page whose kind changed between fetches can leave its superseded copy
+    in the old kind's folder until that folder is next rewritten; reading
+    resolves it with the same ordering as the merge.
+    """
+    return latest_pages(_stored(spark, archive_path))
+
+
+def merge_batch(spark: SparkSession, batch: DataFrame, archive_path: str, batch_id: str, buckets: int = ARCHIVE_BUCKETS) -> None:
+    """Upsert one batch of fetched pages into the archive.
+
+    A NULL body changes nothing; a page absent from the archive is added; a
+    stored copy is replaced by a later fetch, or by an equal fetch time with a
+    greater body.  Only the (kind, bucket) folders the batch touches are
+    rewritten: their merged rows are first written to a staging folder, then
+    swapped in by dynamic partition overwrite, then the batch is marked
+    committed.  Merging is idempotent, so a batch merged again (or resumed
+    after a stop) leaves the archive as it was.
+    """
+    data = f"{archive_path}/pages"
+    staging = f"{archive_path}/_staging/{batch_id}"
+    if batch_id in committed_batches(spark, archive_path):
+        return
+    if not _exists(spark, f"{staging}"):
+        incoming = batch.filter(F.col("html").isNotNull()).select(*PAGE_COLUMNS).withColumn("bucket", _bucket(buckets))
+        touched = [(r["kind"], r["bucket"]) for r in incoming.select("kind", "bucket").distinct().collect()]
+        if touched:
+            stored = _stored(spark, archive_path)
+            if _exists(spark, data):
+                wanted = F.lit(False)
+                for kind, bucket in touched:
+                    wanted = wanted | ((F.col("kind") == kind) & (F.col("bucket") == bucket))
+                stored = spark.read.parquet(data).filter(wanted).select(*PAGE_COLUMNS)
+            merged = latest_pages(stored.unionByName(incoming.select(*PAGE_COLUMNS)))
+            merged.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").parquet(staging)
+        else:
+            spark.createDataFrame([], "page_key string, url string, kind string, fetched_at timestamp_ntz, html string, bucket int").write.mode(
+                "overwrite"
+            ).parquet(staging)
+    staged = spark.read.parquet(staging)
+    if not staged.isEmpty():
+        (
+            staged.repartition("kind", "bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("kind", "bucket")
+            .parquet(data)
+        )
+    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{archive_path}/_commits")
+
+
+def merge_by_month(spark: SparkSession, pages: DataFrame, archive_path: str, buckets: int = ARCHIVE_BUCKETS) -> DataFrame:
+    """Merge ``pages`` into the archive one calendar month of ``fetched_at``
+    at a time, oldest first, skipping months already committed (so a stopped
+    run resumes from the last committed month); return the archive."""
+    months = [
+        r["month"]
+        for r in pages.select(F.date_trunc("month", "fetched_at").alias("month")).distinct().orderBy("month").collect()
+        if r["month"] is not None
+    ]
+    for month in months:
+        start = F.lit(month.strftime("%Y-%m-01 00:00:00")).cast("timestamp_ntz")
+        batch = pages.filter((F.col("fetched_at") >= start) & (F.col("fetched_at") < F.add_months(start, 1).cast("timestamp_ntz")))
+        merge_batch(spark, batch, archive_path, month.strftime("%Y-%m"), buckets)
+    return read_archive(spark, archive_path)
