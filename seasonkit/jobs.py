@@ -18,7 +18,8 @@ from seasonkit.plans import pages as page_plans
 from seasonkit.plans import worklists as worklist_plans
 from seasonkit.session import work_dir
 from seasonkit.sources import archive, csv, feeds
-from seasonkit.sources.tables import read_table
+from seasonkit.sources.tables import read_table, table_path
+from seasonkit.streaming import jobs as stream_jobs
 
 
 def _seasons(spark: SparkSession, root: str) -> DataFrame:
@@ -266,3 +267,20 @@ def csv_export_round_trip(spark: SparkSession, root: str, path: str | None = Non
     rows = _season_rows(spark, root)
     csv.write_csv(rows, path)
     return csv.read_csv(spark, path, rows.schema)
+
+
+# Streaming versions.
+
+def stream_season_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Season job run as a stream over the player page table."""
+    return stream_jobs.stream_season_rows(spark, table_path(root, "player_pages"), start=FIRST_SEASON, end=END_SEASON)
+
+
+def stream_feed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly feed job run as a stream over the feed response table."""
+    return stream_jobs.stream_feed_records(spark, table_path(root, "feed_responses"), feed="player_week")
+
+
+def stream_rb_features(spark: SparkSession, root: str) -> DataFrame:
+    """Running-back feature table kept current as season rows stream in."""
+    return stream_jobs.stream_rb_features(spark, table_path(root, "fantasy_seasons"), _teams(spark, root))

@@ -175,7 +175,7 @@ def season_year(url: Column | str = "url") -> Column:
     return F.when(y != "", y.cast("bigint"))
 
 
-def player_fantasy_year(pages: DataFrame, start: int = 1992, end: int = 1993) -> DataFrame:
+def player_fantasy_year(pages: DataFrame, start: int = 1992, end: int = 1993, keep_page_key: bool = False) -> DataFrame:
     """Player seasons from the fantasy table of each season page, for seasons
     in ``[start, end)``.
 
@@ -185,8 +185,9 @@ def player_fantasy_year(pages: DataFrame, start: int = 1992, end: int = 1993) ->
     """
     seasons = pages.filter(F.col("kind") == "season").withColumn("year", season_year("url"))
     seasons = seasons.filter((F.col("year") >= start) & (F.col("year") < end))
-    docs = parse_pages(seasons, ["year"], table_ids=["fantasy"])
-    rows = _rows(docs, "fantasy", "data-stat", ["year"]).filter(row_filter("has_td"))
+    context = ["page_key", "year"] if keep_page_key else ["year"]
+    docs = parse_pages(seasons, context, table_ids=["fantasy"])
+    rows = _rows(docs, "fantasy", "data-stat", context).filter(row_filter("has_td"))
     player_pos = F.array_position("names", F.lit("player"))
     team_pos = F.array_position("names", F.lit("team"))
     player_cell = F.get(F.col("tds"), (player_pos - 2).cast("int"))
@@ -203,6 +204,8 @@ def player_fantasy_year(pages: DataFrame, start: int = 1992, end: int = 1993) ->
             out.append(typed(_by_name(name), "string").alias(name))
         else:
             out.append(typed(_by_name(name), dtype).alias(name))
+    if keep_page_key:
+        out.append(F.col("page_key"))
     return rows.select(*out)
 
 

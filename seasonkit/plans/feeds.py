@@ -35,14 +35,12 @@ FEEDS = {
 
 
 def records(current: DataFrame) -> DataFrame:
-    """One row per element of ``Data`` of current responses with a non-zero
-    total: ``feed, season, page, response_id, record_index, fields`` where
-    ``fields`` is the flattened ``array<struct<name, value, is_object>>``."""
-    live = current.filter(F.col("total") != 0)
+    """One row per element of ``Data`` of current responses (with ``body``):
+    ``feed, season, page, response_id, total, record_index, record`` where
+    ``record`` is the element's JSON text."""
     data = F.from_json("body", "struct<Data: array<string>>")["Data"]
-    exploded = live.select("feed", "season", "page", "response_id", F.posexplode(data).alias("record_index", "record"))
-    return exploded.select(
-        "feed", "season", "page", "response_id", "record_index", flatten_record(F.col("record")).alias("fields")
+    return current.select(
+        "feed", "season", "page", "response_id", "total", F.posexplode(data).alias("record_index", "record")
     )
 
 
@@ -52,25 +50,34 @@ def output_name(name: Column) -> Column:
     return F.when(F.lower(name) == "year", F.lit("record_year")).otherwise(F.replace(name, F.lit("."), F.lit("_")))
 
 
-def feed_rows(current: DataFrame, feed: str, start: int, end: int, columns: Sequence[str]) -> DataFrame:
-    """Flat rows of one feed for seasons in ``[start, end)``: ``year`` (the
-    response's season) then ``columns`` by name; a field a record lacks is NULL."""
-    scoped = current.filter((F.col("feed") == feed) & (F.col("season") >= start) & (F.col("season") < end))
-    recs = records(scoped)
-    named = F.transform("fields", lambda e: F.struct(output_name(e["name"]).alias("key"), e["value"].alias("value")))
+def rows_from_records(recs: DataFrame, feed: str, start: int, end: int, columns: Sequence[str]) -> DataFrame:
+    """Flat rows of one feed's records for seasons in ``[start, end)`` of
+    responses with a non-zero total: ``year`` (the response's season) then
+    ``columns`` by name; a field a record lacks is NULL."""
+    scoped = recs.filter(
+        (F.col("feed") == feed) & (F.col("season") >= start) & (F.col("season") < end) & (F.col("total") != 0)
+    )
+    fields = flatten_record(F.col("record"))
+    named = F.transform(fields, lambda e: F.struct(output_name(e["name"]).alias("key"), e["value"].alias("value")))
     # Two fields that map to one output name keep the first (JSON object order).
     first = F.filter(named, lambda e, i: F.array_position(F.transform(named, lambda x: x["key"]), e["key"]) == i + 1)
-    by_name = F.map_from_entries(first)
-    staged = recs.select(F.col("season").alias("year"), by_name.alias("_fields"))
+    staged = scoped.select(F.col("season").alias("year"), F.map_from_entries(first).alias("_fields"))
     return staged.select("year", *[F.try_element_at("_fields", F.lit(c)).alias(c) for c in columns])
 
 
+def feed_rows(current: DataFrame, feed: str, start: int, end: int, columns: Sequence[str]) -> DataFrame:
+    """Flat rows of one feed from its current responses (with ``body``)."""
+    scoped = current.filter((F.col("feed") == feed) & (F.col("season") >= start) & (F.col("season") < end))
+    return rows_from_records(records(scoped), feed, start, end, columns)
+
+
 def feed_columns(current: DataFrame) -> DataFrame:
     """Every flattened field each feed carries (dotted names, case kept): the
     first and last season of a record holding it (any value, null included)
     and the number of such records."""
-    recs = records(current)
-    fields = recs.select("feed", "season", F.explode(F.array_distinct(F.transform("fields", lambda e: e["name"]))).alias("field"))
+    recs = records(current.filter(F.col("total") != 0))
+    names = F.array_distinct(F.transform(flatten_record(F.col("record")), lambda e: e["name"]))
+    fields = recs.select("feed", "season", F.explode(names).alias("field"))
     return fields.groupBy("feed", "field").agg(
         F.min("season").alias("first_season"),
         F.max("season").alias("last_season"),
