@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seasonkit.plans import datasets as dataset_plans
 from seasonkit.plans import features as feature_plans
 from seasonkit.plans import feeds as feed_plans
+from seasonkit.plans import model as model_plans
 from seasonkit.plans import pages as page_plans
 from seasonkit.plans import worklists as worklist_plans
 from seasonkit.session import work_dir
@@ -284,3 +285,9 @@ def stream_feed_records(spark: SparkSession, root: str) -> DataFrame:
 def stream_rb_features(spark: SparkSession, root: str) -> DataFrame:
     """Running-back feature table kept current as season rows stream in."""
     return stream_jobs.stream_rb_features(spark, table_path(root, "fantasy_seasons"), _teams(spark, root))
+
+
+def next_season_points_model(spark: SparkSession, root: str) -> DataFrame:
+    """Next season's points predicted from the feature tables; seasons from
+    2015 on are held out."""
+    return model_plans.next_season_points(_seasons(spark, root), _teams(spark, root))
