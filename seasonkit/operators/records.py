@@ -19,18 +19,21 @@ MAX_DEPTH = 4
 
 
 def _entries(text: Column, prefix: Column | None) -> Column:
-    """Entries of one JSON object text: ``struct(name, value, is_object)``."""
-    as_text = F.from_json(text, "map<string,string>")
-    as_variant = F.from_json(text, "map<string,variant>")
+    """Entries of one JSON object text: ``struct(name, value, is_object)``.
+
+    The text is parsed once as ``map<string,string>`` (values as written) and
+    once as ``map<string,variant>`` (value types); both keep the object's key
+    order, so they are zipped by position instead of looked up per key.
+    """
+    as_text = F.map_entries(F.from_json(text, "map<string,string>"))
+    as_variant = F.map_values(F.from_json(text, "map<string,variant>"))
+    zipped = F.arrays_zip(as_text.alias("entry"), as_variant.alias("typed"))
     return F.transform(
-        F.map_entries(as_text),
-        lambda e: F.struct(
-            (e["key"] if prefix is None else F.concat(prefix, F.lit("."), e["key"])).alias("name"),
-            e["value"].alias("value"),
-            F.coalesce(
-                F.schema_of_variant(F.element_at(as_variant, e["key"])).startswith("OBJECT"),
-                F.lit(False),
-            ).alias("is_object"),
+        zipped,
+        lambda z: F.struct(
+            (z["entry"]["key"] if prefix is None else F.concat(prefix, F.lit("."), z["entry"]["key"])).alias("name"),
+            z["entry"]["value"].alias("value"),
+            F.coalesce(F.schema_of_variant(z["typed"]).startswith("OBJECT"), F.lit(False)).alias("is_object"),
         ),
     )
 

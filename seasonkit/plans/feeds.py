@@ -57,11 +57,19 @@ def rows_from_records(recs: DataFrame, feed: str, start: int, end: int, columns:
     scoped = recs.filter(
         (F.col("feed") == feed) & (F.col("season") >= start) & (F.col("season") < end) & (F.col("total") != 0)
     )
-    fields = flatten_record(F.col("record"))
-    named = F.transform(fields, lambda e: F.struct(output_name(e["name"]).alias("key"), e["value"].alias("value")))
+    named = F.transform(
+        flatten_record(F.col("record")), lambda e: F.struct(output_name(e["name"]).alias("key"), e["value"].alias("value"))
+    )
     # Two fields that map to one output name keep the first (JSON object order).
-    first = F.filter(named, lambda e, i: F.array_position(F.transform(named, lambda x: x["key"]), e["key"]) == i + 1)
-    staged = scoped.select(F.col("season").alias("year"), F.map_from_entries(first).alias("_fields"))
+    empty = F.create_map().cast("map<string,string>")
+    by_name = F.aggregate(
+        named,
+        empty,
+        lambda acc, e: F.when(F.map_contains_key(acc, e["key"]), acc).otherwise(
+            F.map_concat(acc, F.create_map(e["key"], e["value"]))
+        ),
+    )
+    staged = scoped.select(F.col("season").alias("year"), by_name.alias("_fields"))
     return staged.select("year", *[F.try_element_at("_fields", F.lit(c)).alias(c) for c in columns])
 
 
