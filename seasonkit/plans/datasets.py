@@ -300,9 +300,11 @@ def team_year(pages: DataFrame) -> DataFrame:
 
 
 def gamelog_shards(links: DataFrame, column: str = "player_link", shards: int = 3) -> DataFrame:
-    """Distinct links in ascending binary order, cut into ``shards`` contiguous
-    runs (larger runs first); ``page_link`` tells whether the link is a page."""
-    distinct = links.select(column).filter(F.col(column).isNotNull()).distinct()
+    """Distinct links in ascending binary order (a NULL link first), cut into
+    ``shards`` contiguous runs (larger runs first); ``page_link`` tells whether
+    the link is a page.  Shards are assigned before that test, so links that
+    are not pages still take a place."""
+    distinct = links.select(column).distinct()
     numbered = with_ordinal(distinct, [F.col(column).asc()])
     return numbered.select(
         column,
@@ -318,7 +320,11 @@ def player_gamelog(seasons: DataFrame, pages: DataFrame, shard: int = 0, shards:
     """Career game logs of the players in one shard of the season table's
     player links; all values are text (blank is '')."""
     links = gamelog_shards(seasons, "player_link", shards)
-    wanted = links.filter((F.col("shard") == shard) & F.col("page_link")).select(
+    return _career_gamelogs(links.filter((F.col("shard") == shard) & F.col("page_link")), pages)
+
+
+def _career_gamelogs(links: DataFrame, pages: DataFrame) -> DataFrame:
+    wanted = links.select(
         "player_link", F.concat(F.lit("player_gamelog_"), _link_id(F.col("player_link")), F.lit(".htm")).alias("page_key")
     )
     career = pages.filter(F.col("kind") == "career_gamelog")
@@ -342,11 +348,14 @@ def _gamelog_rows(joined: DataFrame, keep: list[str], columns: list[str], links:
 
 def player_gamelog_all(seasons: DataFrame, pages: DataFrame, shards: int = 3) -> DataFrame:
     """All shards of the career game logs in one dataset, columns by name in
-    ascending order."""
-    parts = [player_gamelog(seasons, pages, s, shards) for s in range(shards)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+    ascending order.
+
+    Every distinct link falls in exactly one shard, so the union of the
+    shards is the extraction over all page links: it is computed once, with
+    no shard numbering, instead of three times.
+    """
+    links = seasons.select("player_link").distinct().filter(F.col("player_link").contains(".htm"))
+    out = _career_gamelogs(links, pages)
     return out.select(*sorted(out.columns))
 
 
@@ -381,7 +390,8 @@ def player_list(pages: DataFrame) -> DataFrame:
 
 
 def _player_pages(players: DataFrame, pages: DataFrame) -> DataFrame:
-    wanted = players.select(
+    # A player listed on several index pages is read once.
+    wanted = players.select("player", "player_link").distinct().select(
         "player", "player_link", F.concat(F.lit("player_"), _link_id(F.col("player_link")), F.lit(".htm")).alias("page_key")
     )
     return pages.filter(F.col("kind") == "player").join(wanted, "page_key")
