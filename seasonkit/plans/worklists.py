@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonkit.functions.columns import link_part
+from seasonkit.functions.links import page_key, page_path
+from seasonkit.sources.archive import missing
 from seasonkit.operators.html import parse_pages
 from seasonkit.operators.order import with_ordinal
 from seasonkit.session import materialize
@@ -40,23 +42,17 @@ def wanted_pages(seasons: DataFrame) -> DataFrame:
         seasons.select(F.col("team_link").alias("link"))
         .filter(F.col("link").contains(".htm"))
         .distinct()
-        .select(
-            F.lit("team").alias("kind"),
-            F.concat(F.lit("team_"), link_part("link", 2), F.lit("_"), link_part("link", 3)).alias("page_key"),
-            F.col("link").alias("path"),
-        )
+        .select(F.lit("team").alias("kind"), page_key("team", "link").alias("page_key"), page_path("team", "link").alias("path"))
     )
-    player = F.col("player_link")
-    pid = F.regexp_replace(link_part(player, 3), r"\.htm$", "")
-    page_players = seasons.filter(player.contains(".htm"))
+    page_players = seasons.filter(F.col("player_link").contains(".htm"))
     gamelog = (
         page_players.filter(F.col("year").isNotNull())
         .select("player_link", "year")
         .distinct()
         .select(
             F.lit("gamelog").alias("kind"),
-            F.concat(F.lit("players"), link_part(player, 2), pid, F.col("year").cast("string"), F.lit(".html")).alias("page_key"),
-            F.concat(F.lit("/players/"), link_part(player, 2), F.lit("/"), pid, F.lit("/gamelog/"), F.col("year").cast("string"), F.lit("/")).alias("path"),
+            page_key("gamelog", "player_link", "year").alias("page_key"),
+            page_path("gamelog", "player_link", "year").alias("path"),
         )
     )
     career = (
@@ -64,8 +60,8 @@ def wanted_pages(seasons: DataFrame) -> DataFrame:
         .distinct()
         .select(
             F.lit("career_gamelog").alias("kind"),
-            F.concat(F.lit("player_gamelog_"), pid, F.lit(".htm")).alias("page_key"),
-            F.concat(player, F.lit("/gamelog")).alias("path"),
+            page_key("career_gamelog", "player_link").alias("page_key"),
+            page_path("career_gamelog", "player_link").alias("path"),
         )
     )
     return team.unionByName(gamelog).unionByName(career)
@@ -73,7 +69,7 @@ def wanted_pages(seasons: DataFrame) -> DataFrame:
 
 def missing_pages(seasons: DataFrame, current: DataFrame) -> DataFrame:
     """Wanted pages without a current copy in the archive (anti-join on the key)."""
-    return wanted_pages(seasons).join(current.select("page_key"), "page_key", "left_anti").select("kind", "page_key", "path")
+    return missing(wanted_pages(seasons), current).select("kind", "page_key", "path")
 
 
 def href_target(href: Column) -> Column:

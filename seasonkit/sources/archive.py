@@ -168,3 +168,31 @@ def merge_by_month(spark: SparkSession, pages: DataFrame, archive_path: str, buc
         batch = pages.filter((F.col("fetched_at") >= start) & (F.col("fetched_at") < F.add_months(start, 1).cast("timestamp_ntz")))
         merge_batch(spark, batch, archive_path, month.strftime("%Y-%m"), buckets)
     return read_archive(spark, archive_path)
+
+
+def read_html_files(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
+    """Stored pages kept as one HTML file each (the archive key is the file
+    name), in the page-table layout.  Each file is read whole, one row per
+    file; ``url`` is unknown and ``fetched_at`` is the file's modification time."""
+    raw = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("page_key"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("value").alias("html"),
+    )
+    return raw.select(
+        "page_key",
+        F.lit(None).cast("string").alias("url"),
+        F.lit(kind).cast("string").alias("kind"),
+        "fetched_at",
+        "html",
+    )
+
+
+def archived(wanted: DataFrame, pages: DataFrame, key: str = "page_key") -> DataFrame:
+    """Wanted rows whose page is in the archive (semi-join on the key)."""
+    return wanted.join(pages.select(F.col("page_key").alias(key)), key, "left_semi")
+
+
+def missing(wanted: DataFrame, pages: DataFrame, key: str = "page_key") -> DataFrame:
+    """Wanted rows whose page the archive lacks (anti-join on the key)."""
+    return wanted.join(pages.select(F.col("page_key").alias(key)), key, "left_anti")

@@ -71,3 +71,19 @@ def current_responses(responses: DataFrame, with_body: bool = False) -> DataFram
         .agg(best.alias("_best"))
         .select("feed", "season", "page", *[F.col("_best")[c].alias(c) for c in fields])
     )
+
+
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Stored responses kept as one JSON file each under ``feed=<name>/season=<year>/``
+    folders, in the response-table layout (partition discovery supplies feed
+    and season; each file is one response of page 1 with status 200)."""
+    raw = spark.read.option("basePath", path).text(path, wholetext=True)
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("response_id"),
+        F.col("feed").cast("string").alias("feed"),
+        F.col("season").cast("bigint").alias("season"),
+        F.lit(1).cast("bigint").alias("page"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("requested_at"),
+        F.lit(200).alias("status"),
+        F.col("value").alias("body"),
+    )

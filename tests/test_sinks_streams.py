@@ -102,3 +102,42 @@ def test_model_beats_mean_on_held_out_seasons(spark, data_dir, which):
     scored = jobs.next_season_points_model(spark, f"{data_dir}/{which}")
     (err,) = holdout_error(scored).collect()
     assert err.rows > 0 and err.model_rmse < err.baseline_rmse
+
+
+def test_publishers_write_readable_datasets(spark, sf001, scratch_dir):
+    from seasonkit import publish
+
+    rows = publish.weekly_stats(spark, sf001, f"{scratch_dir}/weekly")
+    back = spark.read.options(header="true").csv(f"{scratch_dir}/weekly")
+    assert back.count() == rows.count()
+    years = {int(r.year) for r in back.select("year").distinct().collect()}
+    assert years == {r.year for r in rows.select("year").distinct().collect()}
+    publish.career_tables(spark, sf001, f"{scratch_dir}/career")
+    tables = {r.table_id for r in spark.read.options(header="true").csv(f"{scratch_dir}/career").select("table_id").distinct().collect()}
+    assert tables <= {"passing", "rushing_and_receiving", "defense", "scoring"} and tables
+    features = publish.pages_to_rb_features(spark, sf001, f"{scratch_dir}/chain")
+    assert bag(features.collect()) == bag(jobs.pages_to_rb_features(spark, sf001).collect())
+
+
+def test_empty_feed_dataset_is_written(spark, scratch_dir):
+    empty = spark.createDataFrame([], "year bigint, Rank string")
+    csv.write_csv(empty, f"{scratch_dir}/empty")
+    back = csv.read_csv(spark, f"{scratch_dir}/empty", empty.schema)
+    assert back.count() == 0 and back.columns == ["year", "Rank"]
+
+
+def test_html_files_and_response_files(spark, scratch_dir):
+    import os
+
+    from seasonkit.sources import archive, feeds
+
+    os.makedirs(f"{scratch_dir}/html")
+    with open(f"{scratch_dir}/html/team_abc_2019.htm", "w") as f:
+        f.write("<html><body><p>made-up page</p></body></html>")
+    (page,) = archive.read_html_files(spark, f"{scratch_dir}/html", kind="team").collect()
+    assert page.page_key == "team_abc_2019.htm" and "made-up" in page.html
+    os.makedirs(f"{scratch_dir}/responses/feed=adp/season=2019")
+    with open(f"{scratch_dir}/responses/feed=adp/season=2019/body.json", "w") as f:
+        f.write('{"Total": 1, "Data": [{"Rank": 1}]}')
+    (resp,) = feeds.current_responses(feeds.read_response_files(spark, f"{scratch_dir}/responses")).collect()
+    assert (resp.feed, resp.season, resp.total, resp.data_count) == ("adp", 2019, 1, 1)

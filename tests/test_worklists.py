@@ -124,3 +124,23 @@ def test_archive_merge_equals_current_copies_and_reruns_change_nothing(spark, od
     archive.merge_batch(spark, archive.read_pages(spark, odd), path, "again")
     assert Counter(tuple(r) for r in archive.read_archive(spark, path).collect()) == expected
     assert jobs.page_archive_merge(spark, odd, path).count() == len(expected)
+
+
+def test_page_urls_and_keys(spark):
+    from pyspark.sql import functions as F
+
+    from seasonkit.functions.links import page_key, page_path, page_url
+
+    df = spark.createDataFrame([("/players/D/DoeJ00.htm", "/teams/abc/2019.htm", 2019)], "player string, team string, year bigint")
+    r = df.select(
+        page_path("season", year="year").alias("a"), page_key("season", year="year").alias("b"),
+        page_key("team", "team").alias("c"), page_path("career_gamelog", "player").alias("d"),
+        page_key("career_gamelog", "player").alias("e"), page_path("gamelog", "player", "year").alias("f"),
+        page_key("gamelog", "player", "year").alias("g"), page_path("index", F.lit("A")).alias("h"),
+        page_url("season", "https://site.example/", year="year").alias("i"),
+    ).first()
+    assert tuple(r) == (
+        "/years/2019/fantasy.htm", "2019_fantasy.htm", "team_abc_2019.htm", "/players/D/DoeJ00.htm/gamelog",
+        "player_gamelog_DoeJ00.htm", "/players/D/DoeJ00/gamelog/2019/", "playersDDoeJ002019.html", "/players/A",
+        "https://site.example/years/2019/fantasy.htm",
+    )
