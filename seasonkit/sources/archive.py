@@ -111,7 +111,14 @@ def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     return latest_pages(_stored(spark, archive_path))
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, archive_path: str, batch_id: str, buckets: int = ARCHIVE_BUCKETS) -> None:
+def merge_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    archive_path: str,
+    batch_id: str,
+    buckets: int = ARCHIVE_BUCKETS,
+    committed: set[str] | None = None,
+) -> None:
     """Upsert one batch of fetched pages into the archive.
 
     A NULL body changes nothing; a page absent from the archive is added; a
@@ -120,38 +127,37 @@ def merge_batch(spark: SparkSession, batch: DataFrame, archive_path: str, batch_
     rewritten: their merged rows are first written to a staging folder, then
     swapped in by dynamic partition overwrite, then the batch is marked
     committed.  Merging is idempotent, so a batch merged again (or resumed
-    after a stop) leaves the archive as it was.
+    after a stop) leaves the archive as it was.  ``committed`` may pass the
+    already committed batch ids, read once by the caller.
     """
     data = f"{archive_path}/pages"
     staging = f"{archive_path}/_staging/{batch_id}"
-    if batch_id in committed_batches(spark, archive_path):
+    committed = committed_batches(spark, archive_path) if committed is None else committed
+    if batch_id in committed:
         return
-    if not _exists(spark, f"{staging}"):
+    if not _exists(spark, staging):
         incoming = batch.filter(F.col("html").isNotNull()).select(*PAGE_COLUMNS).withColumn("bucket", _bucket(buckets))
         touched = [(r["kind"], r["bucket"]) for r in incoming.select("kind", "bucket").distinct().collect()]
-        if touched:
-            stored = _stored(spark, archive_path)
-            if _exists(spark, data):
-                wanted = F.lit(False)
-                for kind, bucket in touched:
-                    wanted = wanted | ((F.col("kind") == kind) & (F.col("bucket") == bucket))
-                stored = spark.read.parquet(data).filter(wanted).select(*PAGE_COLUMNS)
+        stored = _stored(spark, archive_path) if committed else None
+        if touched and stored is not None:
+            wanted = F.lit(False)
+            for kind, bucket in touched:
+                wanted = wanted | ((F.col("kind") == kind) & (F.col("bucket") == bucket))
+            stored = spark.read.parquet(data).filter(wanted).select(*PAGE_COLUMNS)
             merged = latest_pages(stored.unionByName(incoming.select(*PAGE_COLUMNS)))
-            merged.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").parquet(staging)
         else:
-            spark.createDataFrame([], "page_key string, url string, kind string, fetched_at timestamp_ntz, html string, bucket int").write.mode(
-                "overwrite"
-            ).parquet(staging)
-    staged = spark.read.parquet(staging)
-    if not staged.isEmpty():
-        (
-            staged.repartition("kind", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("kind", "bucket")
-            .parquet(data)
-        )
+            merged = latest_pages(incoming.select(*PAGE_COLUMNS))
+        merged.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .repartition("kind", "bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("kind", "bucket")
+        .parquet(data)
+    )
     spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{archive_path}/_commits")
+    committed.add(batch_id)
 
 
 def merge_by_month(spark: SparkSession, pages: DataFrame, archive_path: str, buckets: int = ARCHIVE_BUCKETS) -> DataFrame:
@@ -163,10 +169,11 @@ def merge_by_month(spark: SparkSession, pages: DataFrame, archive_path: str, buc
         for r in pages.select(F.date_trunc("month", "fetched_at").alias("month")).distinct().orderBy("month").collect()
         if r["month"] is not None
     ]
+    committed = committed_batches(spark, archive_path)
     for month in months:
         start = F.lit(month.strftime("%Y-%m-01 00:00:00")).cast("timestamp_ntz")
         batch = pages.filter((F.col("fetched_at") >= start) & (F.col("fetched_at") < F.add_months(start, 1).cast("timestamp_ntz")))
-        merge_batch(spark, batch, archive_path, month.strftime("%Y-%m"), buckets)
+        merge_batch(spark, batch, archive_path, month.strftime("%Y-%m"), buckets, committed)
     return read_archive(spark, archive_path)
 
 
