@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from helpers import bag
@@ -23,7 +25,8 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch_dir):
     back = csv.read_csv(spark, f"{scratch_dir}/out", df.schema)
     expected = [(1, 'Jo "JJ" Doe, Jr.', "  lead and trail  ", 1.5), (2, "line\nbreak", None, None), (3, None, "Bét'Uault*+", -2.0)]
     assert sorted(tuple(r) for r in back.collect()) == expected
-    raw = open(next(p for p in __import__("glob").glob(f"{scratch_dir}/out/part-*.csv"))).read()
+    with open(next(iter(glob.glob(f"{scratch_dir}/out/part-*.csv")))) as f:
+        raw = f.read()
     assert raw.splitlines()[0] == "id,name,note,points"
 
 
@@ -40,6 +43,16 @@ def test_season_csv_export_round_trip(spark, odd):
     assert bag(back.collect()) == bag(blanked.collect())
 
 
+def test_append_aligns_batches_by_name(spark, scratch_dir):
+    path = f"{scratch_dir}/appended"
+    columns = ["year", "player", "rush_att"]
+    csv.append_csv(spark.createDataFrame([(1992, "A", "10")], "year int, player string, rush_att string"), path, columns)
+    later = spark.createDataFrame([("B", 1993, "x")], "player string, year int, targets string")  # other order, other column
+    csv.append_csv(later, path, columns)
+    back = csv.read_csv(spark, path, spark.createDataFrame([], "year int, player string, rush_att string").schema)
+    assert sorted(tuple(r) for r in back.collect()) == [(1992, "A", "10"), (1993, "B", None)]
+
+
 def test_partitioned_write_replaces_only_that_value(spark, scratch_dir):
     path = f"{scratch_dir}/by_year"
     csv.write_partitioned(spark.createDataFrame([(2000, "a"), (2001, "b")], "year int, v string"), path, ["year"])
@@ -51,7 +64,7 @@ def test_partitioned_write_replaces_only_that_value(spark, scratch_dir):
 def _split_files(spark, df, folder, parts, order):
     """Write ``df`` as several Parquet files in ``order`` so a file stream
     sees them as separate batches."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(*order)))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order)))
     for i in range(1, parts + 1):
         ranked.filter(F.col("_part") == i).drop("_part").coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch_{i:03d}")
     return [f"{folder}/batch_{i:03d}" for i in range(1, parts + 1)]
@@ -59,8 +72,8 @@ def _split_files(spark, df, folder, parts, order):
 
 def _stage_files(spark, folders, target):
     """Copy the batch folders' data into one folder, one file per batch."""
-    for i, f in enumerate(folders):
-        spark.read.parquet(f).coalesce(1).write.mode("append").parquet(target)
+    for folder in folders:
+        spark.read.parquet(folder).coalesce(1).write.mode("append").parquet(target)
 
 
 def test_stream_rb_features_equals_batch(spark, odd, scratch_dir):
