@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seasonkit.plans import datasets as dataset_plans
 from seasonkit.plans import features as feature_plans
@@ -65,9 +66,14 @@ def team_context(spark: SparkSession, root: str) -> DataFrame:
 
 # Page archive and generic extractors.
 
+def _as_timestamp(df: DataFrame, column: str) -> DataFrame:
+    """Publish a stored wall-clock time (UTC, no zone) as a ``timestamp``."""
+    return df.withColumn(column, F.col(column).cast("timestamp"))
+
+
 def latest_pages(spark: SparkSession, root: str) -> DataFrame:
     """Current copy of every stored page of both page tables."""
-    return archive.latest_pages(archive.read_pages(spark, root))
+    return _as_timestamp(archive.latest_pages(archive.read_pages(spark, root)), "fetched_at")
 
 
 def table_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -216,7 +222,7 @@ def reachable_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def read_responses(spark: SparkSession, root: str) -> DataFrame:
     """Current usable response per feed, season and page."""
-    return feeds.current_responses(feeds.read_feed_responses(spark, root))
+    return _as_timestamp(feeds.current_responses(feeds.read_feed_responses(spark, root)), "requested_at")
 
 
 def response_errors(spark: SparkSession, root: str) -> DataFrame:
@@ -258,7 +264,7 @@ def page_archive_merge(spark: SparkSession, root: str, archive_path: str | None
     time; returns the archive.  Without ``archive_path`` a fresh archive is
     made inside the shared checkpoint folder."""
     path = archive_path or work_dir(spark, "page_archive", uuid.uuid4().hex)
-    return archive.merge_by_month(spark, archive.read_pages(spark, root), path)
+    return _as_timestamp(archive.merge_by_month(spark, archive.read_pages(spark, root), path), "fetched_at")
 
 
 def csv_export_round_trip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
