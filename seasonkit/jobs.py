@@ -297,3 +297,8 @@ def next_season_points_model(spark: SparkSession, root: str) -> DataFrame:
     """Next season's points predicted from the feature tables; seasons from
     2015 on are held out."""
     return model_plans.next_season_points(_seasons(spark, root), _teams(spark, root))
+
+
+def parsed_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Current copies of all pages, parsed once for every page job."""
+    return page_plans.parse_archive(archive.latest_pages(archive.read_pages(spark, root)))

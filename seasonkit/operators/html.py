@@ -464,8 +464,14 @@ def parse_pages(
     Runs as one ``mapInArrow`` stage with no shuffle, so it scales with the
     number of executors.  Filter and project the pages before calling it:
     Catalyst cannot see into the Python stage.
+
+    Pages parsed earlier (a ``doc`` column and no ``html``, as the parsed
+    archive stores them) are passed through unparsed, so a page copy is
+    parsed once for every job that reads it.
     """
     keep = list(keep)
+    if "doc" in pages.columns and html_column not in pages.columns:
+        return pages.select(*keep, "doc")
     table_ids = tuple(table_ids)
     lists = tuple((str(c), str(i)) for c, i in lists)
     source = pages.select(*keep, F.col(html_column).alias("_page_html"))

@@ -385,7 +385,7 @@ def player_list(pages: DataFrame) -> DataFrame:
     """Player name and link of every ``p`` in ``div#div_players`` of the index pages."""
     index = pages.filter(F.col("kind") == "index")
     docs = parse_pages(index, ["page_key"], lists=[("div_players", "p")])
-    items = docs.select(F.explode("doc.items").alias("it"))
+    items = docs.select(F.explode("doc.items").alias("it")).filter(F.col("it.container") == "div_players")
     return items.select(F.col("it.text").alias("player"), F.col("it.href").alias("player_link"))
 
 

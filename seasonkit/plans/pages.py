@@ -150,7 +150,10 @@ def extract_link_list(pages: DataFrame, requests: Sequence[tuple[str, str]]) ->
     item holding an anchor: ``page_key, container, item_index, text, href``.
     """
     docs = parse_pages(pages, ["page_key"], lists=requests)
-    items = docs.select("page_key", F.explode("doc.items").alias("it"))
+    wanted = F.lit(False)
+    for container, item in requests:
+        wanted = wanted | ((F.col("it.container") == container) & (F.col("it.item") == item))
+    items = docs.select("page_key", F.explode("doc.items").alias("it")).filter(wanted)
     return items.select(
         "page_key",
         F.col("it.container").alias("container"),
@@ -163,7 +166,9 @@ def extract_link_list(pages: DataFrame, requests: Sequence[tuple[str, str]]) ->
 def extraction_errors(pages: DataFrame) -> DataFrame:
     """Pages the jobs cannot read fully, one row per (page, error):
     ``truncated``, ``no_table``, ``no_row_header`` and ``missing_label``."""
-    docs = parse_pages(pages, ["page_key", "kind", "html"], table_ids=sorted(set(KIND_TABLES.values())), strongs=True)
+    if "truncated" not in pages.columns:
+        pages = pages.withColumn("truncated", is_truncated("html"))
+    docs = parse_pages(pages, ["page_key", "kind", "truncated"], table_ids=sorted(set(KIND_TABLES.values())), strongs=True)
     wanted = F.create_map(*[F.lit(x) for kv in KIND_TABLES.items() for x in kv])
     table = F.get(F.filter("doc.tables", lambda t: t["table_id"] == F.element_at(wanted, F.col("kind"))), 0)
     needs_table = F.col("kind").isin(*KIND_TABLES)
@@ -177,7 +182,7 @@ def extraction_errors(pages: DataFrame) -> DataFrame:
         lambda label: ~F.exists(strongs, lambda s: s["text"].contains(label)),
     )
     checks = F.array(
-        F.when(is_truncated("html"), F.lit("truncated")),
+        F.when(F.col("truncated"), F.lit("truncated")),
         F.when(needs_table & table.isNull(), F.lit("no_table")),
         F.when(needs_table & table.isNotNull() & headless, F.lit("no_row_header")),
         F.when((F.col("kind") == "team") & label_missing, F.lit("missing_label")),
@@ -212,8 +217,22 @@ def column_discovery(pages: DataFrame, table_naming: dict[str, str] | None = Non
     )
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+# Everything the page jobs read from a page, parsed once into the archive.
+PARSED_TABLES = sorted(TABLE_NAMING)
+PARSED_LISTS = [("nav", "li"), ("div_players", "p")]
+
+
+def parse_archive(pages: DataFrame) -> DataFrame:
+    """Parse current page copies once for all page jobs: ``page_key, url,
+    kind, fetched_at, truncated, doc`` with every known table, the labelled
+    lines, the link lists and all anchors.  Write it partitioned by kind and
+    hand it to any page job in place of the pages (see ``parse_pages``)."""
+    with_flag = pages.withColumn("truncated", is_truncated("html"))
+    return parse_pages(
+        with_flag,
+        ["page_key", "url", "kind", "fetched_at", "truncated"],
+        table_ids=PARSED_TABLES,
+        lists=PARSED_LISTS,
+        strongs=True,
+        hrefs=True,
+    )

@@ -98,7 +98,15 @@ def pages_to_receiver_features(spark: SparkSession, root: str, output: str) -> D
     return _pages_to_features(spark, root, output, feature_plans.receiver_features)
 
 
+def parsed_archive(spark: SparkSession, root: str, output: str) -> DataFrame:
+    """The parsed archive as Parquet partitioned by page kind; page jobs read
+    it (``spark.read.parquet(output)``) in place of the page tables."""
+    jobs.parsed_archive(spark, root).write.mode("overwrite").partitionBy("kind").parquet(output)
+    return spark.read.parquet(output)
+
+
 PUBLISHERS = {
+    "parsed_archive": parsed_archive,
     "player_fantasy_year": player_fantasy_year,
     "player_gamelog": player_gamelog,
     "player_gamelog_all": player_gamelog_all,
