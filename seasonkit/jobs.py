@@ -18,7 +18,7 @@ from seasonkit.plans import feeds as feed_plans
 from seasonkit.plans import model as model_plans
 from seasonkit.plans import pages as page_plans
 from seasonkit.plans import worklists as worklist_plans
-from seasonkit.session import work_dir
+from seasonkit.session import materialize, work_dir
 from seasonkit.sources import archive, csv, feeds
 from seasonkit.sources.tables import read_table, table_path
 from seasonkit.streaming import jobs as stream_jobs
@@ -180,14 +180,20 @@ def franchise_seasons(spark: SparkSession, root: str) -> DataFrame:
     return dataset_plans.franchise_seasons(index, _current(spark, root, ["franchise"], ("team_pages",)))
 
 
+def _typed_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The typed season and team tables, each computed once and stored in the
+    shared checkpoint folder, as the feature query reads them more than once."""
+    return materialize(_season_rows(spark, root)), materialize(team_year(spark, root))
+
+
 def pages_to_rb_features(spark: SparkSession, root: str) -> DataFrame:
     """Running-back features computed from the stored pages end to end."""
-    return feature_plans.rb_features(_season_rows(spark, root), team_year(spark, root))
+    return feature_plans.rb_features(*_typed_tables(spark, root))
 
 
 def pages_to_receiver_features(spark: SparkSession, root: str) -> DataFrame:
     """Receiver features computed from the stored pages end to end."""
-    return feature_plans.receiver_features(_season_rows(spark, root), team_year(spark, root))
+    return feature_plans.receiver_features(*_typed_tables(spark, root))
 
 
 # Work lists.

@@ -102,13 +102,26 @@ def _rows(
     ``i - 1``; a shorter row leaves later names out.  A repeated name keeps
     its first column, or its last with ``last_wins``.
     """
-    t = first_table(docs, table_id)
-    names = header_names(t["header"], naming)
-    if rename:
-        names = F.transform(names, safe_name)
-    exploded = docs.select(*keep, names.alias("names"), F.explode(t["rows"]).alias("row"))
+    return _rows_of_tables(docs, [table_id], naming, keep, rename, last_wins)
+
+
+def _rows_of_tables(
+    docs: DataFrame, table_ids: list[str], naming: str, keep: list[str], rename: bool = False, last_wins: bool = False
+) -> DataFrame:
+    """Body rows of several tables of each page at once (a ``table_id``
+    column tells them apart), from one pass over the parsed pages."""
+    per_table = []
+    for table_id in table_ids:
+        t = first_table(docs, table_id)
+        names = header_names(t["header"], naming)
+        if rename:
+            names = F.transform(names, safe_name)
+        per_table.append(F.struct(F.lit(table_id).alias("table_id"), names.alias("names"), t["rows"].alias("rows")))
+    tables = docs.select(*keep, F.explode(F.array(*per_table)).alias("t")).filter(F.col("t.rows").isNotNull())
+    exploded = tables.select(*keep, F.col("t.table_id").alias("table_id"), F.col("t.names").alias("names"), F.explode("t.rows").alias("row"))
     rows = exploded.select(
         *keep,
+        "table_id",
         "names",
         F.col("row.row_index").alias("row_index"),
         F.col("row.has_class").alias("has_class"),
@@ -401,13 +414,8 @@ def career_tables(players: DataFrame, pages: DataFrame) -> DataFrame:
     """Full-season rows of the four career tables of each listed player's
     page, from a single parse of the page; text header names made safe."""
     docs = parse_pages(_player_pages(players, pages), ["player", "player_link"], table_ids=CAREER_TABLE_IDS)
-    parts = []
-    for table_id in CAREER_TABLE_IDS:
-        rows = _rows(docs, table_id, "text", ["player", "player_link"], rename=True).filter(row_filter("full_table"))
-        parts.append(rows.withColumn("table_id", F.lit(table_id)))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    rows = _rows_of_tables(docs, CAREER_TABLE_IDS, "text", ["player", "player_link"], rename=True)
+    rows = rows.filter(row_filter("full_table"))
     names = F.col("names")
     link_sources = [
         (F.concat(F.get(names, 0), F.lit("_link")), F.coalesce(F.col("th.href"), strip_marker(F.col("th.text")))),

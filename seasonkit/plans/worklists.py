@@ -37,34 +37,21 @@ def link_parts(seasons: DataFrame) -> DataFrame:
 
 def wanted_pages(seasons: DataFrame) -> DataFrame:
     """Team, season game-log and career game-log pages the season rows point
-    to: ``kind, page_key, path``."""
-    team = (
-        seasons.select(F.col("team_link").alias("link"))
-        .filter(F.col("link").contains(".htm"))
-        .distinct()
-        .select(F.lit("team").alias("kind"), page_key("team", "link").alias("page_key"), page_path("team", "link").alias("path"))
+    to: ``kind, page_key, path``.  One pass over the season rows: each row
+    offers up to three pages, then the list is made distinct."""
+    team, player, year = F.col("team_link"), F.col("player_link"), F.col("year")
+    is_page = player.contains(".htm")
+
+    def wanted(kind: str, condition: Column, key: Column, path: Column) -> Column:
+        return F.when(condition, F.struct(F.lit(kind).alias("kind"), key.alias("page_key"), path.alias("path")))
+
+    offers = F.array(
+        wanted("team", team.contains(".htm"), page_key("team", team), page_path("team", team)),
+        wanted("gamelog", is_page & year.isNotNull(), page_key("gamelog", player, year), page_path("gamelog", player, year)),
+        wanted("career_gamelog", is_page, page_key("career_gamelog", player), page_path("career_gamelog", player)),
     )
-    page_players = seasons.filter(F.col("player_link").contains(".htm"))
-    gamelog = (
-        page_players.filter(F.col("year").isNotNull())
-        .select("player_link", "year")
-        .distinct()
-        .select(
-            F.lit("gamelog").alias("kind"),
-            page_key("gamelog", "player_link", "year").alias("page_key"),
-            page_path("gamelog", "player_link", "year").alias("path"),
-        )
-    )
-    career = (
-        page_players.select("player_link")
-        .distinct()
-        .select(
-            F.lit("career_gamelog").alias("kind"),
-            page_key("career_gamelog", "player_link").alias("page_key"),
-            page_path("career_gamelog", "player_link").alias("path"),
-        )
-    )
-    return team.unionByName(gamelog).unionByName(career)
+    exploded = seasons.select(F.explode(F.array_compact(offers)).alias("w"))
+    return exploded.select("w.kind", "w.page_key", "w.path").distinct()
 
 
 def missing_pages(seasons: DataFrame, current: DataFrame) -> DataFrame:

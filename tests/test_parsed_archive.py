@@ -37,3 +37,20 @@ CASES = {
 def test_same_rows(both, name):
     raw, parsed = both
     assert bag(CASES[name](parsed).collect()) == bag(CASES[name](raw).collect())
+
+
+def _python_stages(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("MapInArrow")
+
+
+def test_one_parse_per_page_for_many_requests(spark, odd):
+    raw = archive.latest_pages(archive.read_pages(spark, odd))
+    assert _python_stages(pages.table_headers(raw, [("fantasy", "data-stat"), ("stats", "data-stat"), ("passing", "text")])) == 1
+    assert _python_stages(pages.column_discovery(raw)) == 1
+    players = datasets.player_list(raw)
+    assert _python_stages(datasets.career_tables(players, raw)) == 2  # the index pages, then the player pages once
+
+
+def test_parsed_archive_skips_the_python_stage(both):
+    _, parsed = both
+    assert _python_stages(pages.column_discovery(parsed)) == 0
