@@ -277,6 +277,7 @@ class _PageParser(HTMLParser):
             return
         if tag in _SECTIONS:
             st.section = tag
+            closers.append(self._section_end)
         elif tag == "tr":
             cls = attrs.get("class")
             st.row = {
@@ -302,6 +303,11 @@ class _PageParser(HTMLParser):
             st.cell["anchor"] = True
             st.cell["href"] = attrs.get("href")
 
+    def _section_end(self) -> None:
+        # rows after </thead> and before any <tbody> are body rows
+        if self.table is not None and self.table.depth == 1:
+            self.table.section = None
+
     def _nested_table_end(self) -> None:
         if self.table is not None:
             self.table.depth -= 1

@@ -17,12 +17,10 @@ Row modes: ``has_td`` (at least one ``td``), ``full_table`` (class
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonkit.functions.columns import normalize_label, safe_name, strip_marker, typed
+from seasonkit.functions.columns import normalize_label
 
 NAMINGS = ("data-stat", "aria-label", "text")
 ROW_MODES = ("has_td", "full_table", "no_class")
@@ -55,23 +53,6 @@ def first_table(docs: DataFrame, table_id: str) -> Column:
     return F.get(F.filter("doc.tables", lambda t: t["table_id"] == F.lit(table_id)), 0)
 
 
-def table_rows(docs: DataFrame, table_id: str, keep: Sequence[str]) -> DataFrame:
-    """One row per body row of the table: ``keep`` columns, ``header`` (parsed
-    header cells), ``row_index``, ``has_class``, ``classes``, ``th`` (the first
-    row-header cell or NULL) and ``tds`` (the data cells)."""
-    t = first_table(docs, table_id)
-    rows = docs.select(*keep, t["header"].alias("header"), F.explode(t["rows"]).alias("row"))
-    return rows.select(
-        *keep,
-        "header",
-        F.col("row.row_index").alias("row_index"),
-        F.col("row.has_class").alias("has_class"),
-        F.col("row.classes").alias("classes"),
-        F.get(F.filter("row.cells", lambda c: c["tag"] == "th"), 0).alias("th"),
-        F.filter("row.cells", lambda c: c["tag"] == "td").alias("tds"),
-    )
-
-
 def row_filter(mode: str) -> Column:
     """Body rows kept by a row mode."""
     has_td = F.size("tds") > 0
@@ -82,60 +63,3 @@ def row_filter(mode: str) -> Column:
     if mode == "no_class":
         return ~F.col("has_class") & has_td
     raise ValueError(f"mode must be one of {ROW_MODES}, not {mode!r}")
-
-
-def positional_value(names: Column, name: str, th_text: Column) -> tuple[Column, Column]:
-    """(text, href) of column ``name`` in a row: header position 0 is the row
-    header, position ``i`` the ``i``-th data cell; NULLs when the page has no
-    such column or the row is shorter."""
-    pos = F.array_position(names, F.lit(name))  # 1-based, 0 when absent
-    cell = F.get(F.col("tds"), (pos - F.lit(2)).cast("int"))
-    text = F.when(pos == 1, th_text).when(pos > 1, cell["text"])
-    href = F.when(pos == 1, F.col("th.href")).when(pos > 1, cell["href"])
-    return text, href
-
-
-def widen(
-    rows: DataFrame,
-    naming: str,
-    columns: Sequence[str],
-    keep: Sequence[str] = (),
-    rename: bool = False,
-    types: dict[str, str] | None = None,
-) -> DataFrame:
-    """Project table rows onto a declared column list, matching by name.
-
-    ``columns`` are output names; a page that lacks one gives NULL.  The row
-    header text loses ``*``.  With ``rename``, header names are first made
-    safe (``%`` to ``_pct`` and so on) before matching.  ``types`` maps output
-    names to Spark types for typed columns (blanks and bad values to NULL).
-    """
-    names = header_names(F.col("header"), naming)
-    if rename:
-        names = F.transform(names, safe_name)
-    th_text = strip_marker(F.col("th.text"))
-    staged = rows.withColumn("_names", names)
-    out = []
-    for name in columns:
-        text, _ = positional_value(F.col("_names"), name, th_text)
-        if types and name in types:
-            text = typed(text, types[name])
-        out.append(text.alias(name))
-    return staged.select(*keep, *out, "_names", "th", "tds")
-
-
-def link_of(names_col: str, position: int) -> Column:
-    """First href of a cell by position (0 = row header, ``i`` = data cell
-    ``i - 1``), else the cell's text; NULL when the row is shorter."""
-    if position == 0:
-        return F.coalesce(F.col("th.href"), strip_marker(F.col("th.text")))
-    cell = F.get(F.col("tds"), position - 1)
-    return F.coalesce(cell["href"], cell["text"])
-
-
-def td_link(index: int, fallback: Column | None = None) -> Column:
-    """First href of data cell ``index`` (from 0), else ``fallback`` (the
-    cell's text by default); NULL when the row is shorter."""
-    cell = F.get(F.col("tds"), index)
-    other = cell["text"] if fallback is None else F.when(cell.isNotNull(), fallback)
-    return F.coalesce(cell["href"], other)
