@@ -93,22 +93,31 @@ def committed_batches(spark: SparkSession, archive_path: str) -> set[str]:
     return {r["batch_id"] for r in spark.read.parquet(path).select("batch_id").collect()}
 
 
-def _stored(spark: SparkSession, archive_path: str) -> DataFrame:
+def _stored(spark: SparkSession, archive_path: str, buckets: list[int] | None = None) -> DataFrame:
     data = f"{archive_path}/pages"
     if not _exists(spark, data):
         schema = "page_key string, url string, kind string, fetched_at timestamp_ntz, html string"
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(data).select(*PAGE_COLUMNS)
+    stored = spark.read.parquet(data)
+    if buckets is not None:
+        stored = stored.filter(F.col("bucket").isin(*buckets))
+    return stored.select(*PAGE_COLUMNS)
 
 
-def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
-    """The archive's current copies (empty when nothing was merged yet).
+def page_buckets(pages: DataFrame, buckets: int = ARCHIVE_BUCKETS) -> list[int]:
+    """The archive buckets the given pages fall in (at most ``buckets`` values)."""
+    return [r["bucket"] for r in pages.select(_bucket(buckets).alias("bucket")).distinct().collect()]
+
+
+def read_archive(spark: SparkSession, archive_path: str, buckets: list[int] | None = None) -> DataFrame:
+    """The archive's current copies (empty when nothing was merged yet);
+    with ``buckets``, only those hash buckets are read (partition pruning).
 
     A page whose kind changed between fetches can leave its superseded copy
     in the old kind's folder until that folder is next rewritten; reading
     resolves it with the same ordering as the merge.
     """
-    return latest_pages(_stored(spark, archive_path))
+    return latest_pages(_stored(spark, archive_path, buckets))
 
 
 def merge_batch(

@@ -61,7 +61,7 @@ def apply_season_pages(spark: SparkSession, batch: DataFrame, state: str, batch_
     pages = batch.filter((F.col("kind") == "season") & F.col("html").isNotNull()).select(*archive.PAGE_COLUMNS)
     pages_state = f"{state}/pages"
     archive.merge_batch(spark, pages, pages_state, batch_id)
-    current = archive.read_archive(spark, pages_state)
+    current = archive.read_archive(spark, pages_state, archive.page_buckets(pages))
     # Pages of this batch that are now the current copy: their rows are redone.
     changed = current.join(pages.select("page_key", "fetched_at", "html"), ["page_key", "fetched_at", "html"], "left_semi")
     new_rows = datasets.player_fantasy_year(changed, start, end, keep_page_key=True).withColumn("bucket", bucket_of(["page_key"]))
@@ -164,15 +164,18 @@ def apply_season_rows(spark: SparkSession, batch: DataFrame, teams: DataFrame, s
     affect: for each player, seasons from the earliest new season minus one
     on.  Earlier rows of the player and other players stay as they were."""
     rows = batch.select(*features.SEASON_COLUMNS)
-    season_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
+    # Season rows never change once they arrive: each batch adds its own
+    # folder (rewritten whole on a replay), bucketed by player for pruning.
     seasons_table = f"{state}/seasons"
-    touched = rows.select(bucket_of(["player_link"]).alias("bucket"))
     with_bucket = rows.withColumn("bucket", bucket_of(["player_link"]))
-    replace_buckets(spark, seasons_table, batch_id, touched, lambda old: old.unionByName(with_bucket), season_schema)
+    with_bucket.write.mode("overwrite").partitionBy("bucket").parquet(f"{seasons_table}/batch={batch_id}")
+    touched = rows.select(bucket_of(["player_link"]).alias("bucket"))
+    buckets = [r["bucket"] for r in touched.distinct().collect()]
 
     affected = rows.groupBy("player_link").agg((F.min("year") - 1).alias("_from"))
-    history = read_rows(spark, seasons_table, season_schema).join(affected.select("player_link"), "player_link", "left_semi")
-    fresh = features.rb_features(history.drop("bucket"), teams).join(affected, "player_link")
+    stored = spark.read.parquet(seasons_table).filter(F.col("bucket").isin(*buckets))
+    history = stored.select(*features.SEASON_COLUMNS).join(affected.select("player_link"), "player_link", "left_semi")
+    fresh = features.rb_features(history, teams).join(affected, "player_link")
     fresh = fresh.filter(F.col("player_year") >= F.col("_from")).drop("_from").withColumn("bucket", bucket_of(["player_link"]))
     feature_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fresh.drop("bucket").schema.fields)
 
