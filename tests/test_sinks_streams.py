@@ -154,3 +154,13 @@ def test_html_files_and_response_files(spark, scratch_dir):
         f.write('{"Total": 1, "Data": [{"Rank": 1}]}')
     (resp,) = feeds.current_responses(feeds.read_response_files(spark, f"{scratch_dir}/responses")).collect()
     assert (resp.feed, resp.season, resp.total, resp.data_count) == ("adp", 2019, 1, 1)
+
+
+def test_command_line_writes_results(spark, sf001, scratch_dir):
+    from seasonkit.__main__ import main
+
+    main(["franchise_seasons", "--tables", sf001, "--output", f"{scratch_dir}/franchise_seasons"])
+    codes = spark.read.options(header="true").csv(f"{scratch_dir}/franchise_seasons").select("team_code").distinct().count()
+    assert codes == jobs.franchise_seasons(spark, sf001).select("team_code").distinct().count()
+    main(["link_parts", "--tables", sf001, "--output", f"{scratch_dir}/link_parts"])
+    assert spark.read.parquet(f"{scratch_dir}/link_parts").count() == jobs.link_parts(spark, sf001).count()
