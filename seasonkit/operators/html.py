@@ -455,6 +455,9 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
 
 _DOC_ARROW = _arrow_type(DOC_TYPE)
 
+# Pages parsed and handed back per output batch.
+PAGES_PER_SLICE = 256
+
 
 def parse_pages(
     pages: DataFrame,
@@ -487,9 +490,12 @@ def parse_pages(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            html_values = batch.column(n_keep).to_pylist()
-            docs = [parse_html(h, table_ids, lists, strongs, hrefs) for h in html_values]
-            arrays = [batch.column(i) for i in range(n_keep)] + [pa.array(docs, type=_DOC_ARROW)]
-            yield pa.RecordBatch.from_arrays(arrays, names=keep + ["doc"])
+            # Pages are large: work through each incoming batch in slices so
+            # the parsed structures of only a few hundred pages are in memory.
+            for start in range(0, batch.num_rows, PAGES_PER_SLICE):
+                part = batch.slice(start, PAGES_PER_SLICE)
+                docs = [parse_html(h, table_ids, lists, strongs, hrefs) for h in part.column(n_keep).to_pylist()]
+                arrays = [part.column(i) for i in range(n_keep)] + [pa.array(docs, type=_DOC_ARROW)]
+                yield pa.RecordBatch.from_arrays(arrays, names=keep + ["doc"])
 
     return source.mapInArrow(run, schema)
