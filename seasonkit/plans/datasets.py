@@ -237,7 +237,7 @@ def _record(text: Column) -> tuple[Column, Column, Column]:
 
 def _points(text: Column) -> tuple[Column, Column, Column]:
     """Total, per game and rank from ``384 (24.0/g) 25th of 32``."""
-    parts = F.split(strip_text(text), r"\s+")
+    parts = F.split(strip_text(text), r"(?U)\s+")
     total = typed(F.get(parts, 0), "bigint")
     per_game = typed(decimal_only(F.get(parts, 1)), "double")
     rank = typed(digits_only(F.get(parts, 2)), "bigint")
