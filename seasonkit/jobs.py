@@ -191,6 +191,11 @@ def pages_to_rb_features(spark: SparkSession, root: str) -> DataFrame:
     return feature_plans.rb_features(*_typed_tables(spark, root))
 
 
+def pages_to_rb_career_features(spark: SparkSession, root: str) -> DataFrame:
+    """Running-back features with career columns, from the stored pages end to end."""
+    return feature_plans.rb_career_features(*_typed_tables(spark, root))
+
+
 def pages_to_receiver_features(spark: SparkSession, root: str) -> DataFrame:
     """Receiver features computed from the stored pages end to end."""
     return feature_plans.receiver_features(*_typed_tables(spark, root))

@@ -94,6 +94,10 @@ def pages_to_rb_features(spark: SparkSession, root: str, output: str) -> DataFra
     return _pages_to_features(spark, root, output, feature_plans.rb_features)
 
 
+def pages_to_rb_career_features(spark: SparkSession, root: str, output: str) -> DataFrame:
+    return _pages_to_features(spark, root, output, feature_plans.rb_career_features)
+
+
 def pages_to_receiver_features(spark: SparkSession, root: str, output: str) -> DataFrame:
     return _pages_to_features(spark, root, output, feature_plans.receiver_features)
 
@@ -120,5 +124,6 @@ PUBLISHERS = {
     "team_year_feed": team_year_feed,
     "adp_year": adp_year,
     "pages_to_rb_features": pages_to_rb_features,
+    "pages_to_rb_career_features": pages_to_rb_career_features,
     "pages_to_receiver_features": pages_to_receiver_features,
 }

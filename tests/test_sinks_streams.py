@@ -164,3 +164,9 @@ def test_command_line_writes_results(spark, sf001, scratch_dir):
     assert codes == jobs.franchise_seasons(spark, sf001).select("team_code").distinct().count()
     main(["link_parts", "--tables", sf001, "--output", f"{scratch_dir}/link_parts"])
     assert spark.read.parquet(f"{scratch_dir}/link_parts").count() == jobs.link_parts(spark, sf001).count()
+
+
+def test_end_to_end_career_features(spark, sf001):
+    seasons = jobs.player_fantasy_year(spark, sf001)
+    teams = jobs.team_year(spark, sf001)
+    assert bag(jobs.pages_to_rb_career_features(spark, sf001).collect()) == bag(features.rb_career_features(seasons, teams).collect())
