@@ -79,7 +79,7 @@ def _bucket(buckets: int) -> Column:
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)  # resolving the reader lists the folder and reads a footer
         return True
     except Exception:  # a missing folder is the only expected failure
         return False

@@ -26,7 +26,7 @@ def bucket_of(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a readable Parquet dataset."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)  # resolving the reader lists the folder and reads a footer
         return True
     except Exception:  # a missing or empty folder is the only expected failure
         return False
