@@ -41,6 +41,7 @@ _VOID = frozenset(
 _RAW_TEXT = frozenset(("script", "style"))
 _CELL = ("td", "th")
 _SECTIONS = ("thead", "tbody", "tfoot")
+_IMPLIED = frozenset(("td", "th", "tr", "thead", "tbody", "tfoot", "li", "p"))
 
 CELL_TYPE = T.StructType(
     [
@@ -164,7 +165,12 @@ class _PageParser(HTMLParser):
         self.stack.append((tag, closers))
 
     def _close_to(self, tag: str) -> None:
-        for i in range(len(self.stack) - 1, -1, -1):
+        stack = self.stack
+        if stack and stack[-1][0] == tag:  # the usual case: the innermost element ends
+            for fn in reversed(stack.pop()[1]):
+                fn()
+            return
+        for i in range(len(stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
                 while len(self.stack) > i:
                     _, closers = self.stack.pop()
@@ -206,7 +212,8 @@ class _PageParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs) -> None:
         if self.raw_text:
             return
-        self._implied_close(tag)
+        if tag in _IMPLIED:
+            self._implied_close(tag)
         attrs = dict(attrs)
         closers: list = []
         self.after = None
@@ -217,8 +224,10 @@ class _PageParser(HTMLParser):
             self.waiting = []
         if tag == "a" and self.want_hrefs and attrs.get("href") is not None:
             self.hrefs.append(attrs["href"])
-        self._table_start(tag, attrs, closers)
-        self._list_start(tag, attrs, closers)
+        if self.table is not None or tag == "table":
+            self._table_start(tag, attrs, closers)
+        if self.lists:
+            self._list_start(tag, attrs, closers)
         if tag == "strong" and self.want_strongs:
             strong = {"cap": self._capture(closers), "after": [], "next": None}
             self.strongs.append(strong)
