@@ -6,6 +6,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pytest
 
 from seasonkit import jobs
 from seasonkit.operators.html import parse_html
@@ -144,3 +145,16 @@ def test_page_urls_and_keys(spark):
         "player_gamelog_DoeJ00.htm", "/players/D/DoeJ00/gamelog/2019/", "playersDDoeJ002019.html", "/players/A",
         "https://site.example/years/2019/fantasy.htm",
     )
+
+
+@pytest.mark.parametrize("name", ["link_parts", "team_page_worklist", "gamelog_shards"])
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_work_lists_match_sql_statement(spark, data_dir, name, which):
+    from pathlib import Path
+
+    from helpers import bag, duckdb_rows
+    from seasonkit.plans import worklists
+
+    root = f"{data_dir}/{which}"
+    sql = (Path(worklists.__file__).parent / f"{name}.sql").read_text()
+    assert bag(getattr(jobs, name)(spark, root).collect()) == bag(duckdb_rows(sql, root, ["fantasy_seasons"]))
