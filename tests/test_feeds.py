@@ -132,3 +132,15 @@ def test_empty_feed_gives_empty_dataset(spark):
     current = feeds.current_responses(df, with_body=True)
     out = feed_plans.feed_rows(current, "adp", 2014, 2020, feed_plans.ADP_COLUMNS)
     assert out.count() == 0 and out.columns == ["year"] + feed_plans.ADP_COLUMNS
+
+
+@pytest.mark.parametrize("name", ["read_responses", "response_errors"])
+@pytest.mark.parametrize("which", ["sf0.01", "odd", "sf0.1"])
+def test_responses_match_sql_statement(spark, data_dir, name, which):
+    from pathlib import Path
+
+    from helpers import bag, duckdb_rows
+
+    root = f"{data_dir}/{which}"
+    sql = (Path(feed_plans.__file__).parent / f"{name}.sql").read_text()
+    assert bag(getattr(jobs, name)(spark, root).collect()) == bag(duckdb_rows(sql, root, ["feed_responses"]))
