@@ -158,3 +158,14 @@ def test_work_lists_match_sql_statement(spark, data_dir, name, which):
     root = f"{data_dir}/{which}"
     sql = (Path(worklists.__file__).parent / f"{name}.sql").read_text()
     assert bag(getattr(jobs, name)(spark, root).collect()) == bag(duckdb_rows(sql, root, ["fantasy_seasons"]))
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_latest_pages_match_sql_statement(spark, data_dir, which):
+    from pathlib import Path
+
+    from helpers import bag, duckdb_rows
+
+    root = f"{data_dir}/{which}"
+    sql = (Path(archive.__file__).parent / "latest_pages.sql").read_text()
+    assert bag(jobs.latest_pages(spark, root).collect()) == bag(duckdb_rows(sql, root, ["player_pages", "team_pages"]))
