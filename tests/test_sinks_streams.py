@@ -170,3 +170,36 @@ def test_end_to_end_career_features(spark, sf001):
     seasons = jobs.player_fantasy_year(spark, sf001)
     teams = jobs.team_year(spark, sf001)
     assert bag(jobs.pages_to_rb_career_features(spark, sf001).collect()) == bag(features.rb_career_features(seasons, teams).collect())
+
+
+def test_stream_restarts_repeat_nothing(spark, odd, scratch_dir):
+    responses = spark.read.parquet(f"{odd}/feed_responses.parquet")
+    folders = _split_files(spark, responses, f"{scratch_dir}/parts", 3, ["response_id"])
+    _stage_files(spark, folders, f"{scratch_dir}/incoming")
+    state = f"{scratch_dir}/state"
+    first = bag(streams.stream_feed_records(spark, f"{scratch_dir}/incoming", state=state).collect())
+    again = bag(streams.stream_feed_records(spark, f"{scratch_dir}/incoming", state=state).collect())
+    assert first == again == bag(jobs.player_fantasy_week(spark, odd).collect())
+
+
+def test_feature_stream_rewrites_only_touched_buckets(spark, odd, scratch_dir):
+    import os
+
+    seasons = spark.read.parquet(f"{odd}/fantasy_seasons.parquet")
+    teams = spark.read.parquet(f"{odd}/team_seasons.parquet")
+    one = seasons.select("player_link").distinct().orderBy("player_link").first()[0]
+    seasons.filter(F.col("player_link") != one).coalesce(1).write.parquet(f"{scratch_dir}/incoming")
+    state = f"{scratch_dir}/state"
+    streams.stream_rb_features(spark, f"{scratch_dir}/incoming", teams, state=state)
+
+    def files():
+        root = f"{state}/features/rows"
+        return {d: sorted(os.listdir(f"{root}/{d}")) for d in os.listdir(root) if d.startswith("bucket=")}
+
+    before = files()
+    seasons.filter(F.col("player_link") == one).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/incoming")
+    out = streams.stream_rb_features(spark, f"{scratch_dir}/incoming", teams, state=state)
+    after = files()
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) <= 1  # only the late player's bucket was rewritten
+    assert bag(out.collect()) == bag(features.rb_features(seasons, teams).collect())
