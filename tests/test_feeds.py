@@ -142,5 +142,5 @@ def test_responses_match_sql_statement(spark, data_dir, name, which):
     from helpers import bag, duckdb_rows
 
     root = f"{data_dir}/{which}"
-    sql = (Path(feed_plans.__file__).parent / f"{name}.sql").read_text()
+    sql = (Path(feeds.__file__).parent / f"{name}.sql").read_text()
     assert bag(getattr(jobs, name)(spark, root).collect()) == bag(duckdb_rows(sql, root, ["feed_responses"]))
