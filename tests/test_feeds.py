@@ -144,3 +144,14 @@ def test_responses_match_sql_statement(spark, data_dir, name, which):
     root = f"{data_dir}/{which}"
     sql = (Path(feeds.__file__).parent / f"{name}.sql").read_text()
     assert bag(getattr(jobs, name)(spark, root).collect()) == bag(duckdb_rows(sql, root, ["feed_responses"]))
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_weekly_feed_matches_sql_statement(spark, data_dir, which):
+    from pathlib import Path
+
+    from helpers import bag, duckdb_rows
+
+    root = f"{data_dir}/{which}"
+    sql = (Path(feed_plans.__file__).parent / "player_fantasy_week.sql").read_text()
+    assert bag(jobs.player_fantasy_week(spark, root).collect()) == bag(duckdb_rows(sql, root, ["feed_responses"]))
