@@ -146,12 +146,13 @@ def test_responses_match_sql_statement(spark, data_dir, name, which):
     assert bag(getattr(jobs, name)(spark, root).collect()) == bag(duckdb_rows(sql, root, ["feed_responses"]))
 
 
+@pytest.mark.parametrize("job", ["player_fantasy_week", "team_year_feed", "adp_year"])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_weekly_feed_matches_sql_statement(spark, data_dir, which):
+def test_feed_jobs_match_sql_statement(spark, data_dir, job, which):
     from pathlib import Path
 
     from helpers import bag, duckdb_rows
 
     root = f"{data_dir}/{which}"
-    sql = (Path(feed_plans.__file__).parent / "player_fantasy_week.sql").read_text()
-    assert bag(jobs.player_fantasy_week(spark, root).collect()) == bag(duckdb_rows(sql, root, ["feed_responses"]))
+    sql = (Path(feed_plans.__file__).parent / f"{job}.sql").read_text()
+    assert bag(getattr(jobs, job)(spark, root).collect()) == bag(duckdb_rows(sql, root, ["feed_responses"]))
