@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from seasonkit.llm.arrays import mixed, shingles, signed, text_bytes, word_bounds, word_codes
 from seasonkit.llm.components import connected_components
+from seasonkit.llm.runs import map_sorted, star_links
 from seasonkit.llm.tables import small_or_shuffled, stored
 
 # Recurring shingles that get a place of their own in the common order.  Which
@@ -234,13 +235,11 @@ def near_duplicate_groups(
     )
 
     fronts = sets.filter("n_shingles > 0").select(F.explode("front").alias("shingle"), "node")
-    shared = fronts.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a != b")
-    related = fronts.join(shared.select("shingle", "a"), "shingle").select("a", F.col("node").alias("b"))
-    families = connected_components(related)
+    families = connected_components(stored(map_sorted(fronts, star_links, "a long, b long")))
 
     # One text for each node of a family, and parts small enough for a task.
     members = sets.groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles")).join(families, "node")
-    blocks = families.join(members.select("node", "n_shingles"), "node").groupBy("label").agg(
+    blocks = members.groupBy("label").agg(
         F.ceil(F.sum("n_shingles") * 2 / TASK_SHINGLES).alias("blocks")
     )
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))

@@ -19,9 +19,13 @@ SPACES = " \t\n\x0b\x0c\r"
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder named by
     ``spark.checkpoint.dir`` and read it back: the lineage ends there, so a
-    lost executor costs no recomputation of earlier stages."""
+    lost executor costs no recomputation of earlier stages.
+
+    Spark deletes the shuffle files behind it when the driver's JVM collects
+    its garbage, which is asked for here: they can be larger than the input."""
     path = work_dir(df.sparkSession, "corpus", uuid.uuid4().hex)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,15 +6,15 @@ the half-length run inside it with the smallest fingerprint.  Equal windows have
 equal anchors, so only texts that share an anchor are compared, and about one
 position in a quarter of the window becomes a row instead of every position.  Neighbouring windows with the same anchor form a *block*.
 
-1. Anchors seen once in the corpus cannot belong to a repeated window.
-2. Of equal blocks, the earliest is kept as reference; every window of the
-   others is repeated.
-3. Reference blocks that share an anchor but differ are compared window by
-   window.
-
-All groupings are sums or minima that combine before the shuffle, and the
-joins are ordinary equi-joins that adaptive execution can split, so a passage
-found in a third of all texts does not gather in one task.
+1. Blocks are sorted by anchor and content.  A block whose anchor occurs once
+   holds no repeated window and drops out.
+2. Of equal blocks, the earliest is the reference; every window of the others
+   is repeated.
+3. References that share an anchor but differ are compared window by window,
+   again by sorting.
+
+Only positions and fingerprints are sorted.  A passage found in a third of all
+texts spreads over as many sorted parts as it needs.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonkit.llm.arrays import paired, run_codes, signed, text_bytes
+from seasonkit.llm.runs import FIRST, LAST, REPEATED, map_sorted, reference_blocks, repeated_rows, to_batch
 from seasonkit.llm.tables import document_key, stored
 
 # Symbols handled at a time; positions inside a piece take the low bits below.
@@ -35,16 +36,17 @@ _PIECE = 1 << 20
 _PLACE = np.uint64(_PIECE * 2 - 1)
 # Rows handed back to Spark at a time.
 _ROWS = 1 << 16
+# A block's first window and its number of windows share one number.
+_COUNTS = 1 << 20
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Blocks of one text: fingerprints of anchor and content, place of the
-    anchor, first window and number of windows."""
+    """Blocks of one text: fingerprints of anchor and content, first window
+    and number of windows."""
 
     anchor: np.ndarray
     content: np.ndarray
-    place: np.ndarray
     start: np.ndarray
     count: np.ndarray
 
@@ -75,13 +77,15 @@ def blocks_of(symbols: np.ndarray, window: int) -> Blocks:
         last = np.concatenate((first[1:], [len(place)])) - 1
         ends = paired(window_codes(codes, first, window), window_codes(codes, last, window))
         content = paired(ends, (last - first).astype(np.uint64))
-        parts.append((codes[place[first]], content, place[first] + offset, first + offset, last - first + 1))
+        parts.append((codes[place[first]], content, first + offset, last - first + 1))
     if not parts:
-        return Blocks(*[np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64)])
+        return Blocks(*[np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64)])
     return Blocks(*[np.concatenate(x) for x in zip(*parts, strict=True)])
 
 
 def _block_rows(symbols_of: Callable, window: int) -> Callable:
+    names = ["anchor", "content", "doc", "body", "place"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs, bodies = batch.column("doc").to_numpy(), batch.column("body").to_numpy()
@@ -89,19 +93,20 @@ def _block_rows(symbols_of: Callable, window: int) -> Callable:
             for i, data in enumerate(text_bytes(batch.column("text"))):
                 b = blocks_of(symbols_of(data), window)
                 if n := len(b.start):
-                    ready.append((signed(b.anchor), signed(b.content), np.full(n, docs[i]), np.full(n, bodies[i]), b.start, b.count))
+                    place = b.start * _COUNTS + b.count
+                    ready.append((signed(b.anchor), signed(b.content), np.full(n, docs[i]), np.full(n, bodies[i]), place))
                     rows += n
                 if rows >= _ROWS:
-                    yield _batch(ready, ["anchor", "content", "doc", "body", "start", "count"])
+                    yield _batch(ready, names)
                     ready, rows = [], 0
             if ready:
-                yield _batch(ready, ["anchor", "content", "doc", "body", "start", "count"])
+                yield _batch(ready, names)
 
     return run
 
 
 def _batch(parts: list[tuple], names: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts, strict=True)], names=names)
+    return to_batch([np.concatenate(x) for x in zip(*parts, strict=True)], names)
 
 
 def _window_rows(symbols_of: Callable, window: int) -> Callable:
@@ -148,39 +153,24 @@ def repeated_spans(
     """
     texts = documents.select(*document_key(id_column, text_column), F.col(text_column).alias("text"))
     blocks = texts.filter(F.length("text") > 0).mapInArrow(
-        _block_rows(symbols_of, window),
-        "anchor long, content long, doc long, body long, start long, count long",
-    )
-    shared = (
-        blocks.groupBy("anchor")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-        .filter("n > 1")
-        .select("anchor", (F.col("low") != F.col("high")).alias("differ"))
+        _block_rows(symbols_of, window), "anchor long, content long, doc long, body long, place long"
     )
-    known = stored(blocks.join(shared, "anchor"))
-
-    where = F.struct("doc", "body", "start")
-    reference = known.groupBy("anchor", "content").agg(F.min(where).alias("earliest"))
-    placed = stored(
-        known.join(reference, ["anchor", "content"]).select(
-            "doc", "body", "start", "count", "differ", (where == F.col("earliest")).alias("first")
-        )
-    )
-    copies = placed.filter("NOT first").select(
-        "doc", "body", "start", (F.col("start") + F.col("count") - 1 + window).alias("end")
-    )
-
-    # Windows of differing references: only texts that hold such a block are read again.
-    per_text = placed.filter("first AND differ").groupBy("doc", "body").agg(F.collect_list("start").alias("open"))
-    windows = stored(
-        texts.join(per_text, ["doc", "body"]).mapInArrow(
-            _window_rows(symbols_of, window), "window long, doc long, body long, start long"
-        )
+    found = stored(map_sorted(blocks, reference_blocks, "doc long, body long, place long, open boolean"))
+    start, count = F.expr(f"place DIV {_COUNTS}"), F.col("place") % _COUNTS
+    copies = found.filter("NOT open").select("doc", "body", start.alias("start"), (start + count - 1 + window).alias("end"))
+
+    # Windows of differing references: only texts that hold such a block are needed.
+    per_text = found.filter("open").groupBy("doc", "body").agg(F.collect_list(start).alias("open"))
+    windows = texts.join(per_text, ["doc", "body"]).mapInArrow(
+        _window_rows(symbols_of, window), "window long, doc long, body long, start long"
     )
-    earliest = windows.groupBy("window").agg(F.min(where).alias("earliest"), F.max(where).alias("latest"))
+    again = stored(map_sorted(windows, repeated_rows, "window long, doc long, body long, start long, kind long"))
+    ends = again.filter(F.col("kind") == LAST).select("window", F.struct("doc", "body", "start").alias("before"))
+    crossing = again.filter(F.col("kind") == FIRST).join(ends, "window").filter("before < struct(doc, body, start)")
     single = (
-        windows.join(earliest.filter("earliest != latest"), "window")
-        .filter(where != F.col("earliest"))
-        .select("doc", "body", "start", (F.col("start") + window).alias("end"))
+        again.filter(F.col("kind") == REPEATED)
+        .select("doc", "body", "start")
+        .unionByName(crossing.select("doc", "body", "start"))
+        .withColumn("end", F.col("start") + window)
     )
     return copies.unionByName(single).groupBy("doc", "body").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

@@ -155,3 +155,11 @@ def test_one_row_of_equal_rows_stays(odd):
     rows = find_exact_duplicates(odd).filter("group_size = 4").collect()
     assert [r.keep_id for r in rows] == [1] * 4 and sum(r.kept for r in rows) == 1
     assert Counter(r.doc_id for r in drop_exact_duplicates(odd).collect()) == {1: 2, 2: 1, None: 1}
+
+
+@pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_passages])
+def test_equal_rows_are_one_document(documents, operator):
+    columns = ["doc_id", "n_removed", "kept"]
+    once = {tuple(row) for row in operator(documents).select(*columns).collect()}
+    twice = operator(documents.unionByName(documents)).select(*columns).collect()
+    assert len(twice) == 2 * len(once) and {tuple(row) for row in twice} == once
