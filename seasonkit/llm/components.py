@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonkit.session import materialize
+from seasonkit.llm.tables import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,14 +18,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     which adaptive execution splits.  Returns ``node``, ``label``; null ends
     and links of a node to itself are ignored.
     """
-    links = materialize(
+    links = stored(
         links.filter("a < b OR a > b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("label")))
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("label")))
     while True:
         of = lambda end: labels.select(F.col("node").alias(end), F.col("label").alias(f"label_{end}"))
-        open_links = materialize(
+        open_links = stored(
             links.join(of("a"), "a").join(of("b"), "b").filter("label_a != label_b").select("label_a", "label_b")
         )
         if open_links.isEmpty():
@@ -37,9 +37,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Follow moves of moves, twice a round.
         for _ in range(2):
             onward = moved.select(F.col("label").alias("next"), F.col("next").alias("further"))
-            moved = materialize(
+            moved = stored(
                 moved.join(onward, "next", "left").select("label", F.coalesce("further", "next").alias("next"))
             )
-        labels = materialize(
+        labels = stored(
             labels.join(moved, "label", "left").select("node", F.coalesce("next", "label").alias("label"))
         )

@@ -16,17 +16,24 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\x0c\r"
 
 
+# Deletes a query's shuffle files when the query ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder named by
     ``spark.checkpoint.dir`` and read it back: the lineage ends there, so a
-    lost executor costs no recomputation of earlier stages.
-
-    Spark deletes the shuffle files behind it when the driver's JVM collects
-    its garbage, which is asked for here: they can be larger than the input."""
-    path = work_dir(df.sparkSession, "corpus", uuid.uuid4().hex)
-    df.write.parquet(path)
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    lost executor costs no recomputation of earlier stages, and the shuffle
+    files behind it, which can be larger than the input, are deleted."""
+    spark = df.sparkSession
+    path = work_dir(spark, "corpus", uuid.uuid4().hex)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def document_key(id_column: str, text_column: str) -> list[Column]:
