@@ -116,8 +116,8 @@ FIRST_SEASON = 1992
 END_SEASON = 2020
 
 
-def _current(spark: SparkSession, root: str, kinds: list[str], tables=archive.PAGE_TABLES) -> DataFrame:
-    return archive.current_pages(spark, root, kinds, tables)
+def _current(spark: SparkSession, root: str, kinds: list[str], tables=archive.PAGE_TABLES, by_key: bool = False) -> DataFrame:
+    return archive.current_pages(spark, root, kinds, tables, by_key)
 
 
 def _season_rows(spark: SparkSession, root: str, start: int = FIRST_SEASON, end: int = END_SEASON) -> DataFrame:
@@ -136,19 +136,19 @@ def team_year(spark: SparkSession, root: str) -> DataFrame:
 
 def player_gamelog(spark: SparkSession, root: str, shard: int = 0) -> DataFrame:
     """Career game logs of one shard (default 0) of the season rows' players."""
-    pages = _current(spark, root, ["career_gamelog"], ("player_pages",))
+    pages = _current(spark, root, ["career_gamelog"], ("player_pages",), by_key=True)
     return dataset_plans.player_gamelog(_season_rows(spark, root), pages, shard)
 
 
 def player_gamelog_all(spark: SparkSession, root: str) -> DataFrame:
     """Career game logs of all three shards in one dataset."""
-    pages = _current(spark, root, ["career_gamelog"], ("player_pages",))
+    pages = _current(spark, root, ["career_gamelog"], ("player_pages",), by_key=True)
     return dataset_plans.player_gamelog_all(_season_rows(spark, root), pages)
 
 
 def weekly_stats(spark: SparkSession, root: str) -> DataFrame:
     """Season game logs of every player season."""
-    pages = _current(spark, root, ["gamelog"], ("player_pages",))
+    pages = _current(spark, root, ["gamelog"], ("player_pages",), by_key=True)
     return dataset_plans.weekly_stats(_season_rows(spark, root), pages)
 
 
@@ -160,13 +160,13 @@ def player_list(spark: SparkSession, root: str) -> DataFrame:
 def career_tables(spark: SparkSession, root: str) -> DataFrame:
     """Career passing, rushing and receiving, defense and scoring rows."""
     players = dataset_plans.player_list(_current(spark, root, ["index"], ("player_pages",)))
-    return dataset_plans.career_tables(players, _current(spark, root, ["player"], ("player_pages",)))
+    return dataset_plans.career_tables(players, _current(spark, root, ["player"], ("player_pages",), by_key=True))
 
 
 def passing_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Passing seasons of every listed player."""
     players = dataset_plans.player_list(_current(spark, root, ["index"], ("player_pages",)))
-    return dataset_plans.passing_seasons(players, _current(spark, root, ["player"], ("player_pages",)))
+    return dataset_plans.passing_seasons(players, _current(spark, root, ["player"], ("player_pages",), by_key=True))
 
 
 def franchises(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +177,7 @@ def franchises(spark: SparkSession, root: str) -> DataFrame:
 def franchise_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Season rows of every active franchise's history page."""
     index = dataset_plans.franchises(_current(spark, root, ["franchise_index"], ("team_pages",)))
-    return dataset_plans.franchise_seasons(index, _current(spark, root, ["franchise"], ("team_pages",)))
+    return dataset_plans.franchise_seasons(index, _current(spark, root, ["franchise"], ("team_pages",), by_key=True))
 
 
 def _typed_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -80,6 +80,10 @@ TEAM_STAT_TYPES = {
     "first_downs_by_rushing": "bigint", "passes_completed": "bigint", "passing_yds": "bigint",
     "first_downs_by_passing": "bigint", "_1st_downs": "bigint",
     "yards_per_offensive_play": "double", "yds_per_rushing_att": "double",
+    "points": "bigint", "offensive_plays": "bigint", "turnovers": "bigint", "fumbles_lost": "bigint",
+    "passes_attempted": "bigint", "passing_td": "bigint", "passes_intercepted": "bigint",
+    "net_yds_per_pass_att": "double", "rushing_td": "bigint", "penalties": "bigint", "penalty_yds": "bigint",
+    "first_downs_by_penalty": "bigint", "drives": "bigint", "score_pct": "double", "turnover_pct": "double",
 }
 TEAM_COLUMNS = [
     "team_link", "wins", "losses", "ties", "coach_name", "coach_link", "def_coach_name",

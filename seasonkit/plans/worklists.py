@@ -55,8 +55,10 @@ def wanted_pages(seasons: DataFrame) -> DataFrame:
 
 
 def missing_pages(seasons: DataFrame, current: DataFrame) -> DataFrame:
-    """Wanted pages without a current copy in the archive (anti-join on the key)."""
-    return missing(wanted_pages(seasons), current).select("kind", "page_key", "path")
+    """Wanted pages without a current copy in the archive (anti-join on the key),
+    one row for each key; of several paths to one key the smallest counts."""
+    wanted = wanted_pages(seasons).groupBy("page_key").agg(F.min(F.struct("kind", "path")).alias("w"))
+    return missing(wanted, current).select("w.kind", "page_key", "w.path")
 
 
 def href_target(href: Column) -> Column:
@@ -73,7 +75,7 @@ def href_target(href: Column) -> Column:
     )
 
 
-def reachable_pages(current: DataFrame, seed_kinds=("season", "franchise_index"), max_depth: int = 1000) -> DataFrame:
+def reachable_pages(current: DataFrame, seed_kinds=("season", "franchise_index")) -> DataFrame:
     """Pages reached from the seed pages by following links, with the least
     depth.  Breadth-first: each round joins the frontier to the link table and
     keeps pages not reached before; every round's result is checkpointed so
@@ -89,7 +91,7 @@ def reachable_pages(current: DataFrame, seed_kinds=("season", "franchise_index")
     )
     frontier = reached.select("page_key")
     depth = 0
-    while depth < max_depth:
+    while True:
         depth += 1
         step = (
             frontier.join(edges, frontier["page_key"] == edges["src"])

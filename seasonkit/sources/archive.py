@@ -8,6 +8,7 @@ time going to the greatest body in binary order.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,20 +27,15 @@ def read_pages(spark: SparkSession, root: str, tables=PAGE_TABLES) -> DataFrame:
     return out
 
 
-def copy_order() -> Column:
-    """Ordering key of page copies: later fetch first, then greater body."""
-    return F.struct(F.col("fetched_at"), F.col("html"))
-
-
 def latest_pages(pages: DataFrame) -> DataFrame:
     """One row per ``page_key``: its current copy; keys without any non-NULL
     copy give no row.
 
-    One aggregation keyed by ``page_key``: ``max_by`` is combined map-side, so
-    a page stored many times (even a hot key) sends at most one copy per input
-    partition through the shuffle.
+    One aggregation keyed by ``page_key``: the greatest of (fetch time, body) is
+    combined map-side, so a page stored many times (even a hot key) sends at
+    most one copy per input partition through the shuffle.
     """
-    winner = F.max_by(F.struct(*[F.col(c) for c in PAGE_COLUMNS[1:]]), copy_order())
+    winner = F.max(F.struct("fetched_at", "html", "url", "kind"))
     return (
         pages.filter(F.col("html").isNotNull())
         .groupBy("page_key")
@@ -48,16 +44,24 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def current_pages(spark: SparkSession, root: str, kinds: list[str] | None = None, tables=PAGE_TABLES) -> DataFrame:
+def current_pages(
+    spark: SparkSession, root: str, kinds: list[str] | None = None, tables=PAGE_TABLES, by_key: bool = False
+) -> DataFrame:
     """Current copies of the pages of the given kinds (all kinds by default).
 
-    The kind filter is applied before the de-duplication and reaches the
-    Parquet scan, so other kinds' bodies are never read.
+    A page can change its kind between fetches, so the current copy is chosen
+    among all copies and its kind decides.  With ``by_key`` the caller looks
+    pages up by key, and a page that ever had one of the kinds is returned
+    whatever its current kind is.  Only keys that had one of the kinds are
+    de-duplicated; finding them reads no bodies.
     """
     pages = read_pages(spark, root, tables)
-    if kinds:
-        pages = pages.filter(F.col("kind").isin(*kinds))
-    return latest_pages(pages)
+    if not kinds:
+        return latest_pages(pages)
+    wanted = F.col("kind").isin(*kinds)
+    keys = read_pages(spark, root, tables).filter(wanted).select("page_key").distinct()
+    current = latest_pages(pages.join(keys, "page_key", "left_semi"))
+    return current if by_key else current.filter(wanted)
 
 
 def is_truncated(html: Column | str = "html") -> Column:
@@ -77,25 +81,30 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("page_key"), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds Parquet files.  Only a missing or empty folder
+    counts as absent; any other failure is raised, since taking stored rows for
+    absent would lose them."""
     try:
         spark.read.parquet(path)  # resolving the reader lists the folder and reads a footer
         return True
-    except Exception:  # a missing folder is the only expected failure
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return False
 
 
 def committed_batches(spark: SparkSession, archive_path: str) -> set[str]:
     """Batch ids whose merge completed (one small marker file per batch)."""
     path = f"{archive_path}/_commits"
-    if not _exists(spark, path):
+    if not folder_exists(spark, path):
         return set()
     return {r["batch_id"] for r in spark.read.parquet(path).select("batch_id").collect()}
 
 
 def _stored(spark: SparkSession, archive_path: str, buckets: list[int] | None = None) -> DataFrame:
     data = f"{archive_path}/pages"
-    if not _exists(spark, data):
+    if not folder_exists(spark, data):
         schema = "page_key string, url string, kind string, fetched_at timestamp_ntz, html string"
         return spark.createDataFrame([], schema)
     stored = spark.read.parquet(data)
@@ -144,7 +153,7 @@ def merge_batch(
     committed = committed_batches(spark, archive_path) if committed is None else committed
     if batch_id in committed:
         return
-    if not _exists(spark, staging):
+    if not folder_exists(spark, f"{staging}_complete"):
         incoming = batch.filter(F.col("html").isNotNull()).select(*PAGE_COLUMNS).withColumn("bucket", _bucket(buckets))
         touched = [(r["kind"], r["bucket"]) for r in incoming.select("kind", "bucket").distinct().collect()]
         stored = _stored(spark, archive_path) if committed else None
@@ -157,6 +166,8 @@ def merge_batch(
         else:
             merged = latest_pages(incoming.select(*PAGE_COLUMNS))
         merged.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").parquet(staging)
+        # Written last: staging left by a stopped run has no such marker and is written anew.
+        spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(f"{staging}_complete")
     (
         spark.read.parquet(staging)
         .repartition("kind", "bucket")

@@ -9,6 +9,7 @@ declared schema, never by position and never by inference.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,12 +71,19 @@ def append_csv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV dataset by header name and type it with ``schema``.
 
-    The header gives the column names (all text, no inference pass); each
-    declared field is then taken by name and cast, so part files or shards
-    whose columns come in another order still line up.  A declared field the
-    header lacks is NULL.
+    Files are read apart by their header line, since Spark applies the header
+    of one file to all it reads together.  Each declared field is then taken by
+    name and cast, so files whose columns come in another order or lack some
+    still line up.  A declared field that a header lacks is NULL.
     """
-    raw = spark.read.options(**READ_OPTIONS).csv(path)
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    headers = lines.filter("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("header"))
+    groups = headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).orderBy("header").collect()
+    parts = [_typed(spark.read.options(**READ_OPTIONS).csv(group.files), schema) for group in groups]
+    return functools.reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
+def _typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
     present = set(raw.columns)
     return raw.select(
         *[

@@ -16,6 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonkit.sources.archive import folder_exists
+
 DEFAULT_BUCKETS = 16
 
 
@@ -23,18 +25,9 @@ def bucket_of(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a readable Parquet dataset."""
-    try:
-        spark.read.parquet(path)  # resolving the reader lists the folder and reads a footer
-        return True
-    except Exception:  # a missing or empty folder is the only expected failure
-        return False
-
-
 def is_committed(spark: SparkSession, table: str, batch_id: str) -> bool:
     marks = f"{table}/_commits"
-    if not exists(spark, marks):
+    if not folder_exists(spark, marks):
         return False
     return not spark.read.parquet(marks).filter(F.col("batch_id") == batch_id).isEmpty()
 
@@ -47,7 +40,7 @@ def read_rows(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All rows of the table, with their ``bucket`` (an empty frame of
     ``schema`` plus ``bucket`` before the first write)."""
     data = f"{table}/rows"
-    if not exists(spark, data):
+    if not folder_exists(spark, data):
         return spark.createDataFrame([], f"{schema}, bucket int")
     return spark.read.parquet(data).filter(~F.col("_placeholder")).drop("_placeholder")
 
@@ -70,7 +63,7 @@ def replace_buckets(
     if is_committed(spark, table, batch_id):
         return
     staging = f"{table}/_staging/{batch_id}"
-    if not exists(spark, staging):
+    if not folder_exists(spark, f"{staging}_complete"):
         buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
         old = read_rows(spark, table, schema)
         old = old.filter(F.col("bucket").isin(*buckets)) if buckets else old.limit(0)
@@ -81,6 +74,8 @@ def replace_buckets(
                 placeholders = placeholders.withColumn(field.name, F.lit(None).cast(field.dataType))
         placeholders = placeholders.withColumn("_placeholder", F.lit(True))
         content.unionByName(placeholders).write.mode("overwrite").parquet(staging)
+        # Written last: staging left by a stopped run has no such marker and is written anew.
+        spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(f"{staging}_complete")
     staged = spark.read.parquet(staging)
     if not staged.isEmpty():
         (

@@ -47,13 +47,13 @@ def table(page: str, table_id: str):
 
 def current(root: str, table_name: str, kind: str):
     rows = duckdb.sql(
-        f"SELECT page_key, url, fetched_at, html FROM '{root}/{table_name}.parquet' WHERE kind = '{kind}' AND html IS NOT NULL"
+        f"SELECT page_key, url, fetched_at, html, kind FROM '{root}/{table_name}.parquet' WHERE html IS NOT NULL"
     ).fetchall()
     best = {}
-    for key, url, at, page in rows:
+    for key, url, at, page, copy_kind in rows:
         if key not in best or (at, page.encode()) > best[key][0]:
-            best[key] = ((at, page.encode()), url, page)
-    return {k: (v[1], v[2]) for k, v in best.items()}
+            best[key] = ((at, page.encode()), url, page, copy_kind)
+    return {k: (v[1], v[2]) for k, v in best.items() if v[3] == kind}
 
 
 @pytest.mark.parametrize("which", ["sf0.1", "odd"])
