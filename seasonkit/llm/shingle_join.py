@@ -1,10 +1,11 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
-Two texts whose shingle sets have similarity ``t`` share at least ``t`` times
-the larger set, so each has a shared shingle among its first ``(1 - t)`` part in
-any order common to all.  The order puts shingles last that recur often, which
-leaves mostly unique ones in front.  Texts that share a front shingle form a
-*family*; only members of one family can be linked.
+Texts are first sorted into *families* by min-wise hashing: the smallest shingle
+under a random order is the same in two sets with a probability equal to their
+similarity.  A band is the fingerprint of five such shingles, and texts that
+share a band belong to one family.  There are enough bands that two texts just
+similar enough to be linked share none once in 100 million pairs; more similar
+ones are missed more rarely still, and texts that only share a passage seldom meet.
 
 Inside a family links are found by T-occurrence search.  A document asks for
 the members that occur in at least T of its shingles' inverted lists: the
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import heapq
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,17 +28,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonkit.llm.arrays import mixed, shingles, signed, text_bytes, word_bounds, word_codes
+from seasonkit.llm.arrays import mixed, paired, shingles, signed, text_bytes, word_bounds, word_codes
 from seasonkit.llm.components import connected_components
 from seasonkit.llm.runs import map_sorted, star_links
 from seasonkit.llm.tables import small_or_shuffled, stored
 
-# Recurring shingles that get a place of their own in the common order.  Which
-# ones they are changes how much is compared, never the result.
-ORDERED_SHINGLES = 1 << 19
+# Smallest shingles in a band, and the chance that a barely similar pair shares no band.
+BAND_HASHES = 5
+MISSED = 1e-8
 # Shingles held by one search task; a larger family is searched block by block.
 TASK_SHINGLES = 1 << 22
-_CHUNK = 1 << 22
+_CHUNK = 1 << 10
 _PROBES = 1 << 18
 
 
@@ -56,60 +58,41 @@ def needed(size, percent: int):
     return -(-size * percent // 100)
 
 
-def _recurring(size: int):
-    """Shingles found in several texts of a task's share, with their counts."""
+def shingle_orders(percent: int) -> np.ndarray:
+    """Odd multipliers, each of which puts shingles in another order: one row for
+    each band that a similarity of ``percent`` needs."""
+    n = math.ceil(math.log(MISSED) / math.log1p(-min(percent / 100, 0.99) ** BAND_HASHES))
+    return np.random.default_rng(20_240_502).integers(0, 2**31, (n, BAND_HASHES), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
-    def counts(parts: list[np.ndarray]) -> pa.RecordBatch:
-        tokens, n = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(signed(tokens[n > 1])), pa.array(n[n > 1])], names=["shingle", "n"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
-        for batch in batches:
-            for data in text_bytes(batch.column(0)):
-                parts.append(text_shingles(data, size))
-                held += len(parts[-1])
-                if held > _CHUNK:
-                    yield counts(parts)
-                    parts, held = [], 0
-        if parts:
-            yield counts(parts)
-
-    return run
 
+def text_bands(tokens: np.ndarray, orders: np.ndarray) -> np.ndarray:
+    """The bands of a set of shingles."""
+    codes = (tokens >> np.uint64(32)).astype(np.uint32)
+    smallest = np.full(orders.size, 2**32 - 1, np.uint32)
+    for i in range(0, len(codes), _CHUNK):
+        np.minimum(smallest, np.multiply.outer(orders.ravel(), codes[i : i + _CHUNK]).min(axis=1), out=smallest)
+    bands = np.arange(len(orders), dtype=np.uint64)
+    for column in smallest.reshape(orders.shape).T.astype(np.uint64):
+        bands = paired(bands, column)
+    return bands
 
-class _Order:
-    """The common order of shingles: by count class, then by fingerprint."""
 
-    def __init__(self, counted: pa.Table) -> None:
-        tokens = counted.column("shingle").to_numpy().astype(np.int64).view(np.uint64)
-        order = np.argsort(tokens)
-        self.tokens = tokens[order]
-        self.classes = np.log2(counted.column("n").to_numpy()[order]).astype(np.uint64) + np.uint64(1)
-
-    def first(self, tokens: np.ndarray, n: int) -> np.ndarray:
-        rank = tokens >> np.uint64(6)
-        if len(self.tokens):
-            at = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
-            rank |= np.where(self.tokens[at] == tokens, self.classes[at], np.uint64(0)) << np.uint64(58)
-        return tokens[np.argsort(rank, kind="stable")[:n]]
-
-
-def _sets(order, size: int, percent: int):
-    """For each text its set size, set fingerprint and front shingles."""
+def _sets(size: int, percent: int):
+    """For each text its set size, set fingerprint and bands."""
+    orders = shingle_orders(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, codes, fronts = [], [], []
+            sizes, codes, bands = [], [], []
             for data in text_bytes(batch.column("_text")):
                 tokens = text_shingles(data, size)
                 n = len(tokens)
                 sizes.append(n)
                 codes.append(_set_code(tokens) if n else None)
-                fronts.append(signed(order.value.first(tokens, n - needed(n, percent) + 1)) if n else None)
+                bands.append(signed(text_bands(tokens, orders)) if n else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_id"), batch.column("_body"), pa.array(sizes, pa.int64()), pa.array(codes, pa.int64()), pa.array(fronts, pa.list_(pa.int64()))],
-                names=["id", "body", "n_shingles", "node", "front"],
+                [batch.column("_id"), batch.column("_body"), pa.array(sizes, pa.int64()), pa.array(codes, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                names=["id", "body", "n_shingles", "node", "bands"],
             )
 
     return run
@@ -218,24 +201,12 @@ def near_duplicate_groups(
     rows with repeated ids stay together.  A text found only in rows without an
     id is linked with nothing and has no ``component_id``.  Other columns are ignored.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col(id_column).alias("_id"), F.xxhash64(text_column).alias("_body"), F.col(text_column).alias("_text"))
-    counted = (
-        texts.select("_text")
-        .mapInArrow(_recurring(shingle_words), "shingle long, n long")
-        .groupBy("shingle")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "shingle")
-        .limit(ORDERED_SHINGLES)
-    )
-    order = spark.sparkContext.broadcast(_Order(counted.toArrow()))
     kind = documents.schema[id_column].dataType.simpleString()
-    sets = stored(
-        texts.mapInArrow(_sets(order, shingle_words, percent), f"id {kind}, body long, n_shingles long, node long, front array<long>")
-    )
+    sets = stored(texts.mapInArrow(_sets(shingle_words, percent), f"id {kind}, body long, n_shingles long, node long, bands array<long>"))
 
-    fronts = sets.filter("n_shingles > 0").select(F.explode("front").alias("shingle"), "node")
-    families = connected_components(stored(map_sorted(fronts, star_links, "a long, b long")))
+    bands = sets.filter("n_shingles > 0").select(F.explode("bands").alias("band"), "node")
+    families = connected_components(stored(map_sorted(bands, star_links, "a long, b long")))
 
     # One text for each node of a family, and parts small enough for a task.
     members = sets.groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles")).join(families, "node")

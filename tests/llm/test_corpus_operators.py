@@ -6,13 +6,14 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from seasonkit.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from seasonkit.llm.repeated_bytes import remove_repeated_bytes
 from seasonkit.llm.repeated_passages import remove_repeated_passages
 from seasonkit.llm.rule_ledger import POLICIES, ablations, passes, rule_ledger
-from seasonkit.llm.shingle_join import drop_near_duplicates, near_duplicate_groups
+from seasonkit.llm.shingle_join import drop_near_duplicates, near_duplicate_groups, shingle_orders, text_bands
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, family string, start string, node string, spans int"
@@ -103,6 +104,19 @@ def test_near_duplicates(documents, corpus, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {doc for doc, (_, group) in expected.items() if doc == group}
 
 
+@pytest.mark.parametrize("size", [9, 90, 900])
+def test_barely_similar_sets_share_bands(size):
+    orders, random = shingle_orders(80), np.random.default_rng(size)
+    shared = []
+    for _ in range(500):
+        tokens = random.integers(0, 2**64, size * 10 // 9, dtype=np.uint64)
+        own = len(tokens) - size * 8 // 9
+        a, b = text_bands(tokens[own // 2 :], orders), text_bands(tokens[: len(tokens) - (own - own // 2)], orders)
+        shared.append((a == b).sum())
+    assert min(shared) > 0
+    assert abs(np.mean(shared) / len(orders) - 0.8**5) < 0.03
+
+
 def test_exact_duplicates(documents, corpus):
     groups = defaultdict(list)
     for doc, text in corpus:
