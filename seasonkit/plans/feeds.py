@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonkit.operators.records import flatten_record
+from seasonkit.operators.records import explode_records
 
 # Output columns of the three feeds, and their default season ranges [start, end).
 PLAYER_WEEK_COLUMNS = [
@@ -36,12 +36,9 @@ FEEDS = {
 
 def records(current: DataFrame) -> DataFrame:
     """One row per element of ``Data`` of current responses (with ``body``):
-    ``feed, season, page, response_id, total, record_index, record`` where
-    ``record`` is the element's JSON text."""
-    data = F.from_json("body", "struct<Data: array<string>>")["Data"]
-    return current.select(
-        "feed", "season", "page", "response_id", "total", F.posexplode(data).alias("record_index", "record")
-    )
+    ``feed, season, page, response_id, total, record_index, fields`` where
+    ``fields`` are the element's flattened names and values."""
+    return explode_records(current.select("feed", "season", "page", "response_id", "total", "body"))
 
 
 def output_name(name: Column) -> Column:
@@ -58,7 +55,7 @@ def rows_from_records(recs: DataFrame, feed: str, start: int, end: int, columns:
         (F.col("feed") == feed) & (F.col("season") >= start) & (F.col("season") < end) & (F.col("total") != 0)
     )
     named = F.transform(
-        flatten_record(F.col("record")), lambda e: F.struct(output_name(e["name"]).alias("key"), e["value"].alias("value"))
+        "fields", lambda e: F.struct(output_name(e["name"]).alias("key"), e["value"].alias("value"))
     )
     # Two fields that map to one output name keep the first (JSON object order).
     empty = F.create_map().cast("map<string,string>")
@@ -84,7 +81,7 @@ def feed_columns(current: DataFrame) -> DataFrame:
     first and last season of a record holding it (any value, null included)
     and the number of such records."""
     recs = records(current.filter(F.col("total") != 0))
-    names = F.array_distinct(F.transform(flatten_record(F.col("record")), lambda e: e["name"]))
+    names = F.array_distinct(F.col("fields.name"))
     fields = recs.select("feed", "season", F.explode(names).alias("field"))
     return fields.groupBy("feed", "field").agg(
         F.min("season").alias("first_season"),

@@ -3,48 +3,38 @@
 A response is *usable* when its HTTP status is 200 and its body is a JSON
 object with a numeric ``Total`` and an array ``Data``.  Per (feed, season,
 page) the *current* response is the usable one stored last, ties going to the
-smallest response id.  Validation runs on Spark's variant type
-(``try_parse_json``), so a cut-off or non-JSON body becomes a reason, never a
+smallest response id.  A cut-off or non-JSON body becomes a reason, never a
 failed job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonkit.operators.records import with_envelope
 from seasonkit.sources.tables import read_table
 
 RESPONSE_COLUMNS = ["response_id", "feed", "season", "page", "requested_at", "status", "body"]
-_NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def read_feed_responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_responses").select(*RESPONSE_COLUMNS)
 
 
-def _envelope() -> Column:
-    return F.expr("try_parse_json(body)")
-
-
-def with_validation(responses: DataFrame) -> DataFrame:
+def with_validation(responses: DataFrame, with_body: bool = False) -> DataFrame:
     """Add ``reason`` (NULL when usable; else ``no_body``, ``http_error``,
     ``not_json`` or ``bad_envelope``, the first that applies), ``total`` and
-    ``data_count``."""
-    staged = responses.withColumn("_env", _envelope())
-    total_type = F.expr("schema_of_variant(variant_get(_env, '$.Total'))")
-    data = F.expr("try_variant_get(_env, '$.Data', 'array<variant>')")
-    reason = (
-        F.when(F.col("body").isNull(), F.lit("no_body"))
-        .when(F.col("status") != 200, F.lit("http_error"))
-        .when(F.col("_env").isNull(), F.lit("not_json"))
-        .when(~F.coalesce(total_type.rlike(_NUMERIC), F.lit(False)) | data.isNull(), F.lit("bad_envelope"))
-    )
-    return staged.select(
-        *responses.columns,
-        reason.alias("reason"),
-        F.expr("try_variant_get(_env, '$.Total', 'double')").cast("bigint").alias("total"),
-        F.size(data).cast("bigint").alias("data_count"),
+    ``data_count``; leave out ``body`` unless it is wanted."""
+    columns = [c for c in responses.columns if with_body or c != "body"]
+    failed = F.coalesce(F.col("status") != 200, F.lit(False))
+    early = F.when(F.col("body").isNull(), "no_body").when(failed, "http_error")
+    staged = responses.select(*columns, early.alias("_early"), F.when(~failed, F.col("body")).alias("_checked"))
+    return with_envelope(staged, "_checked").select(
+        *columns,
+        F.coalesce("_early", "_envelope.fault").alias("reason"),
+        "_envelope.total",
+        "_envelope.data_count",
     )
 
 
@@ -62,7 +52,7 @@ def current_responses(responses: DataFrame, with_body: bool = False) -> DataFram
     One aggregation keyed by (feed, season, page); ``max_by`` combines
     map-side, so repeated responses of one page cost one row per partition.
     """
-    usable = with_validation(responses).filter(F.col("reason").isNull())
+    usable = with_validation(responses, with_body).filter(F.col("reason").isNull())
     fields = ["response_id", "requested_at", "total", "data_count"] + (["body"] if with_body else [])
     order = F.struct(F.col("requested_at"), -F.col("response_id"))
     best = F.max_by(F.struct(*fields), order)

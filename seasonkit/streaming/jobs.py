@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonkit.operators.records import FIELDS_TYPE, explode_records
 from seasonkit.plans import datasets, feeds as feed_plans, features
 from seasonkit.session import work_dir
 from seasonkit.sources import archive
@@ -25,7 +26,7 @@ SEASON_ROW_SCHEMA = ", ".join(f"{c} {t}" for c, t in datasets.SEASON_TYPES.items
 CURRENT_SCHEMA = "feed string, season bigint, page bigint, response_id bigint, requested_at timestamp_ntz, total bigint"
 RECORD_SCHEMA = (
     "feed string, season bigint, page bigint, response_id bigint, requested_at timestamp_ntz, "
-    "total bigint, record_index int, record string"
+    f"total bigint, record_index int, fields {FIELDS_TYPE}"
 )
 
 
@@ -100,8 +101,7 @@ def apply_feed_responses(spark: SparkSession, batch: DataFrame, state: str, batc
     """Merge a batch of stored responses: unusable ones go to the side table;
     a usable response newer than the current one of its (feed, season, page)
     replaces that page's records."""
-    checked = feed_source.with_validation(batch.select(*feed_source.RESPONSE_COLUMNS))
-    errors = checked.filter(F.col("reason").isNotNull()).select("response_id", "feed", "season", "page", "status", "reason")
+    errors = feed_source.response_errors(batch)
     errors.write.mode("overwrite").parquet(f"{state}/errors/batch={batch_id}")
 
     key = ["feed", "season", "page"]
@@ -115,10 +115,7 @@ def apply_feed_responses(spark: SparkSession, batch: DataFrame, state: str, batc
         | (F.col("requested_at") > F.col("_at"))
         | ((F.col("requested_at") == F.col("_at")) & (F.col("response_id") < F.col("_id")))
     ).drop("_at", "_id")
-    data = F.from_json("body", "struct<Data: array<string>>")["Data"]
-    new_records = newer.select(
-        *key, "response_id", "requested_at", "total", F.posexplode(data).alias("record_index", "record")
-    ).withColumn("bucket", bucket_of(key))
+    new_records = explode_records(newer.select(*key, "response_id", "requested_at", "total", "body")).withColumn("bucket", bucket_of(key))
     new_current = newer.select(*key, "response_id", "requested_at", "total").withColumn("bucket", bucket_of(key))
     touched = newer.select(bucket_of(key).alias("bucket"))
     keys = newer.select(*key)

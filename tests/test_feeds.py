@@ -9,6 +9,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from seasonkit import jobs
 from seasonkit.plans import feeds as feed_plans
@@ -72,6 +73,29 @@ def test_values_stay_text_and_drift_gives_both_columns(spark):
     assert ("Team", 1) in fields and ("Team.Code", 1) in fields and ("Year", 1) in fields and ("Note", 1) in fields
 
 
+def test_values_come_back_exactly_as_written(spark):
+    # Bodies made up for the test.
+    body = (
+        '{"Total":1,"Total":2,"Data":[{"A":12.10,"B":1e-05,"C":12345678901234567890.12345,"L":[1.50,"é",null],'
+        '"f":{"g":{"h":{"i":{"j":{"k":{"l":1.0}}}}}},"S":"\\ud800"},{"A":1,"A":-0.0}]}'
+    )
+    current = feeds.current_responses(responses(spark, [(1, "adp", 2019, 1, T0, 200, body)]), with_body=True)
+    out = feed_plans.feed_rows(current, "adp", 2014, 2020, ["A", "B", "C", "L", "f_g_h_i_j_k_l", "S"]).collect()
+    assert sorted(tuple(r) for r in out) == [
+        (2019, "-0.0", None, None, None, None, None),
+        (2019, "12.10", "1e-05", "12345678901234567890.12345", '[1.50,"é",null]', "1.0", "?"),
+    ]
+
+
+def test_trailing_text_is_not_json_and_large_bodies_are(spark):
+    rows = [(1, "adp", 2019, 1, T0, 200, '{"Total":1,"Data":[]} <html>'), (2, "adp", 2019, 1, T0, 200, '{"Total":NaN,"Data":[]}')]
+    assert [r.reason for r in feeds.response_errors(responses(spark, rows)).collect()] == ["not_json"] * 2
+    large = responses(spark, [(3, "adp", 2019, 1, T0, 200, "x")]).withColumn(
+        "body", F.concat(F.lit('{"Total":1,"Data":[{"Note":"'), F.expr("repeat(body, 135000000)"), F.lit('"}]}'))
+    )
+    assert feeds.response_errors(large).count() == 0
+
+
 def _flatten(obj, prefix=""):
     out = {}
     for key, value in obj.items():
