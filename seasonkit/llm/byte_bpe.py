@@ -1,11 +1,11 @@
 """Byte-level BPE: texts to token ids and back.
 
-A pre-token is merged with a rank queue: every merge rank has a bucket of
+Pre-tokens are merged with a rank queue: every merge rank has a bucket of
 positions in a linked list of tokens, a bitmap with a summary level tells which
 buckets are in use, and find-first-set gives the lowest rank.  Entries whose
 pair has changed since are skipped when they come up.  A merge costs the same
-however long the pre-token is.  Pre-tokens recur, so each task remembers the
-ids of short ones.
+however long the pre-token is.  All new pre-tokens of a text share one queue,
+and each task remembers the ids of short ones, which recur.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+import struct
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -33,37 +34,34 @@ _SHORT = 64
 
 
 class RankQueue:
-    """Positions by merge rank, lowest rank first and leftmost first within a rank."""
+    """Positions by merge rank, leftmost first within a rank.  An emptied queue
+    is as good as new, so one serves all texts."""
 
-    def __init__(self) -> None:
+    def __init__(self, ranks: int) -> None:
         self.summary = 0
-        self.groups: dict[int, int] = {}
-        self.buckets: dict[int, list[int]] = {}
+        self.groups = [0] * (ranks // _GROUP + 1)
+        self.buckets: list[list[int]] = [[] for _ in range(ranks)]
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heapq.heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        group = rank // _GROUP
-        self.groups[group] = self.groups.get(group, 0) | 1 << rank % _GROUP
-        self.summary |= 1 << group
+        bucket = self.buckets[rank]
+        if not bucket:
+            group = rank // _GROUP
+            self.groups[group] |= 1 << rank % _GROUP
+            self.summary |= 1 << group
+        heapq.heappush(bucket, position)
 
-    def pop(self) -> tuple[int, int] | None:
-        if not self.summary:
-            return None
+    def lowest(self) -> int:
+        """The lowest rank in use."""
         group = (self.summary & -self.summary).bit_length() - 1
         bits = self.groups[group]
-        low = bits & -bits
-        rank = group * _GROUP + low.bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heapq.heappop(bucket)
-        if not bucket:
-            self.groups[group] = bits ^ low
-            if bits == low:
-                self.summary &= self.summary - 1
-        return rank, position
+        return group * _GROUP + (bits & -bits).bit_length() - 1
+
+    def emptied(self, rank: int) -> None:
+        """Note that the bucket of ``rank`` has run empty."""
+        group = rank // _GROUP
+        self.groups[group] ^= 1 << rank % _GROUP
+        if not self.groups[group]:
+            self.summary ^= 1 << group
 
 
 class ByteBpe:
@@ -74,51 +72,71 @@ class ByteBpe:
         self.tokens = {i: t for t, i in ranks.items()}
         self.pieces = regex.compile(pattern)
         self.known: dict[str, bytes] = {}
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Token ids of one pre-token."""
-        if piece in self.ranks:
-            return [self.ranks[piece]]
-        size = len(piece)
-        ends = list(range(1, size + 1))  # the token at i is piece[i:ends[i]]; 0 if merged away
-        before = list(range(-1, size - 1))
-        queue, ranks = RankQueue(), self.ranks
-        for i in range(size - 1):
-            rank = ranks.get(piece[i : i + 2])
-            if rank is not None:
+        self.queue = RankQueue(max(ranks.values(), default=0) + 1)
+
+    def merge(self, pieces: Sequence[bytes]) -> list[bytes]:
+        """Packed token ids of each pre-token."""
+        rank_of, queue = self.ranks.get, self.queue
+        data = b"".join(piece + b"\0" for piece in pieces)
+        # The token at i is data[i:ends[i]], the one before it starts at before[i], and
+        # pairs[i] is the rank of the token at i joined with the next, -1 if there is none.
+        ends = list(range(1, len(data) + 1))
+        before = list(range(-1, len(data) - 1))
+        pairs = [rank_of(data[i : i + 2], -1) for i in range(len(data))]
+        starts, start = [], 0
+        for piece in pieces:
+            # At both ends of a pre-token the links make the joined slice empty, which has no rank.
+            stop = start + len(piece)
+            before[start], ends[stop] = -1, 0
+            pairs[stop - 1] = pairs[stop] = -1
+            starts.append(start)
+            start = stop + 1
+        for i, rank in enumerate(pairs):
+            if rank >= 0:
                 queue.push(rank, i)
-        while (found := queue.pop()) is not None:
-            rank, i = found
-            middle = ends[i]
-            if not middle or middle >= size or ranks.get(piece[i : ends[middle]]) != rank:
-                continue  # stale: one of the pair has merged since
-            end = ends[i] = ends[middle]
-            ends[middle] = 0
-            if end < size:
-                before[end] = i
-                rank = ranks.get(piece[i : ends[end]])
-                if rank is not None:
+        while queue.summary:
+            lowest = least = queue.lowest()
+            bucket = queue.buckets[lowest]
+            while bucket and least == lowest:
+                i = heapq.heappop(bucket)
+                if pairs[i] != lowest:
+                    continue  # stale: one of the pair has merged since
+                middle, left = ends[i], before[i]
+                end = ends[i] = ends[middle]
+                before[end], pairs[middle] = i, -1
+                pairs[i] = rank = rank_of(data[i : ends[end]], -1)
+                if rank >= 0:
                     queue.push(rank, i)
-            left = before[i]
-            if left >= 0:
-                rank = ranks.get(piece[left:end])
-                if rank is not None:
+                    least = min(least, rank)
+                pairs[left] = rank = rank_of(data[left:end], -1)
+                if rank >= 0:
                     queue.push(rank, left)
-        return [ranks[piece[i:end]] for i, end in enumerate(ends) if end]
-
-    def _ids(self, piece: str) -> bytes:
-        found = self.known.get(piece)
-        if found is None:
-            found = np.array(self.merge(piece.encode()), "<u4").tobytes()
-            if len(piece) <= _SHORT:
-                if len(self.known) >= _REMEMBERED:
-                    self.known.clear()
-                self.known[piece] = found
-        return found
+                    least = min(least, rank)
+            if not bucket:
+                queue.emptied(lowest)
+        merged = []
+        for start, piece in zip(starts, pieces):
+            ids, stop = [], start + len(piece)
+            while start < stop:
+                ids.append(self.ranks[data[start : ends[start]]])
+                start = ends[start]
+            merged.append(struct.pack(f"<{len(ids)}I", *ids))
+        return merged
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self._ids, self.pieces.findall(text)))
+        pieces, known = self.pieces.findall(text), self.known
+        if len(known) >= _REMEMBERED:
+            known.clear()
+        new = {piece: piece.encode() for piece in set(pieces).difference(known)}
+        known.update((piece, struct.pack("<I", self.ranks[data])) for piece, data in new.items() if data in self.ranks)
+        parts = [piece for piece, data in new.items() if data not in self.ranks]
+        known.update(zip(parts, self.merge([new[piece] for piece in parts])))
+        ids = b"".join(map(known.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > _SHORT:
+                del known[piece]
+        return ids
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
