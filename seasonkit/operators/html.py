@@ -112,10 +112,11 @@ class _Capture:
 
 
 class _TableState:
-    __slots__ = ("table_id", "depth", "section", "header", "rows", "row", "cell", "body_rows")
+    __slots__ = ("table_id", "depth", "section", "header", "rows", "row", "cell", "body_rows", "outer")
 
-    def __init__(self, table_id: str) -> None:
+    def __init__(self, table_id: str, outer: _TableState | None = None) -> None:
         self.table_id = table_id
+        self.outer = outer  # the requested table that this one lies in
         self.depth = 1
         self.section: str | None = None
         self.header: list[dict] | None = None
@@ -145,6 +146,7 @@ class _PageParser(HTMLParser):
         self.want_strongs = want_strongs
         self.want_hrefs = want_hrefs
         self.tables: dict[str, dict] = {}
+        self.started: set[str] = set()
         self.table: _TableState | None = None
         self.stack: list[tuple[str, list]] = []  # (tag, closers run when the element ends)
         self.captures: list[_Capture] = []
@@ -273,14 +275,14 @@ class _PageParser(HTMLParser):
     def _table_start(self, tag: str, attrs: dict, closers: list) -> None:
         st = self.table
         if tag == "table":
-            if st is not None:
+            tid = attrs.get("id")
+            if tid in self.table_ids and tid not in self.started:
+                self.started.add(tid)
+                self.table = _TableState(tid, st)
+                closers.append(self._table_end)
+            elif st is not None:
                 st.depth += 1
                 closers.append(self._nested_table_end)
-            else:
-                tid = attrs.get("id")
-                if tid in self.table_ids and tid not in self.tables:
-                    self.table = _TableState(tid)
-                    closers.append(self._table_end)
             return
         if st is None or st.depth != 1:
             return
@@ -355,7 +357,7 @@ class _PageParser(HTMLParser):
         if st.row is not None:
             self._row_end()
         self.tables[st.table_id] = {"table_id": st.table_id, "header": st.header or [], "rows": st.rows}
-        self.table = None
+        self.table = st.outer
 
     # -- link lists ----------------------------------------------------
     def _list_start(self, tag: str, attrs: dict, closers: list) -> None:
@@ -393,7 +395,7 @@ class _PageParser(HTMLParser):
             _, closers = self.stack.pop()
             for fn in reversed(closers):
                 fn()
-        if self.table is not None:
+        while self.table is not None:
             self._table_end()
         strongs = []
         for s in self.strongs:
