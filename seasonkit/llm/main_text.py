@@ -42,8 +42,6 @@ ASIDE_NAMES = {
     "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promoted", "recommended", "related", "replies",
     "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
-# A string is taken for template only when this many pages agree on it.
-TEMPLATE_PAGES = 10
 
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
 
@@ -166,8 +164,8 @@ def align(left: dict, right: dict) -> dict:
 
 
 def wrapper_rules(wrapper: dict) -> dict:
-    """What extraction needs of a wrapper: the path of the main group, and the
-    slots whose string belongs to the template."""
+    """What extraction needs of a wrapper: the path of the main group.  All text
+    below it is kept, also what never differs, such as a heading of every article."""
     main: list[str] = []
     node = wrapper
     while True:  # go down as long as one group holds most of the text that is not aside
@@ -182,25 +180,13 @@ def wrapper_rules(wrapper: dict) -> dict:
             break
         main.append(chosen)
         node = groups[chosen]
-    slots, varied = [], 0
-
-    def walk(group: dict, path: tuple[str, ...]) -> None:
-        nonlocal varied
-        if group["text"] is None:
-            varied += not group["repeated"]
-        elif group["text"] and group["pages"] >= TEMPLATE_PAGES:
-            slots.append([list(path), group["text"]])
-        for name, inner in group["groups"].items():
-            walk(inner, (*path, name))
-
-    walk(node, tuple(main))
-    return {"main": main, "template": slots if varied else []}
+    return {"main": main}
 
 
 def extract(blocks: list[tuple[tuple[str, ...], str]], rules: dict | None) -> str:
     """The article's blocks, joined by line ends."""
-    main, template = (tuple(rules["main"]), {(tuple(p), t) for p, t in rules["template"]}) if rules else ((), set())
-    kept = [(path, text) for path, text in blocks if not is_aside(path) and (path, text) not in template]
+    main = tuple(rules["main"]) if rules else ()
+    kept = [(path, text) for path, text in blocks if not is_aside(path)]
     inside = [text for path, text in kept if path[: len(main)] == main]
     return "\n".join(inside or [text for _, text in kept])
 

@@ -80,3 +80,16 @@ def test_main_text(spark):
     got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
     assert got == {**{i: f"Title {i}\nOne & two three\nFour {i}" for i in range(13)}, 13: "", 14: ""}
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def main_texts(spark, pages):
+    """The main text of each page, all of one host."""
+    rows = [(i, f"https://a.example/{i}", page) for i, page in enumerate(pages)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in extract_main_text(frame).orderBy("page_id").collect()]
+
+
+@pytest.mark.parametrize("n", [2, 9, 10, 30])
+def test_main_text_keeps_what_every_article_has(spark, n):
+    page = "<body><nav>Menu</nav><article><h1>Dish {0}</h1><h2>Ingredients</h2><p>Take {0} eggs.</p><div>Serve hot.</div></article></body>"
+    assert main_texts(spark, [page.format(i) for i in range(n)]) == [f"Dish {i}\nIngredients\nTake {i} eggs.\nServe hot." for i in range(n)]
