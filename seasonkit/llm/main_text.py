@@ -1,20 +1,25 @@
-"""Main text of web pages, with wrappers inferred for each host.
-
-A wrapper is a regular expression without alternatives: nested groups that may
-be optional or repeated, and text slots.  It starts as the token stream of one
-page and is aligned with the next ones of the same host.  Where streams differ,
-a token that only one has becomes optional, a group that follows itself becomes
-repeated, and differing strings become a text slot; strings that never differ
-are part of the template.  Alignment does not depend on the order of pages, so
-every task first joins its own pages and then only wrappers are shuffled.
+"""Main text of web pages, with the template of each host found from its pages.
+
+A text that stands in the same place on most pages of a host is part of the
+host's template.  What differs from page to page shows where the article is:
+the smallest element around all of it is the main group.  Template text
+outside that group is left out; inside it all text belongs to the article,
+also a heading that every article has.  Menus, adverts, comments and the like
+are known by their elements and names.
+
+A place is the chain of element names without classes and ids, which often
+differ from page to page.  Places are counted, never gathered by host, so a
+host may have any number of pages.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
+from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,26 +48,38 @@ ASIDE_NAMES = {
     "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 
+# Elements that can be the main group.
+CONTAINERS = {"html", "body", "div", "section", "article", "main", "center", "form"}
+
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
 
 
-def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """The text blocks of a page in order, each with its path of elements.
+class Element(NamedTuple):
+    number: int  # in the page
+    name: str
+    words: tuple[str, ...]  # of its class, id and role
+
+
+class Block(NamedTuple):
+    path: tuple[Element, ...]
+    text: str
 
-    A path entry is the element's name with its class, id and role words."""
-    stack: list[str] = []
-    blocks: list[tuple[tuple[str, ...], str]] = []
+
+def page_blocks(page: str) -> list[Block]:
+    """The text blocks of a page in order, each with its path of elements."""
+    stack: list[Element] = []
+    blocks: list[Block] = []
     pieces: list[str] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append((tuple(stack), text))
+            blocks.append(Block(tuple(stack), text))
         pieces.clear()
 
     def leave(names: set[str], within: tuple[str, ...] = ()) -> None:
         for i in range(len(stack) - 1, -1, -1):
-            name = stack[i].partition(".")[0]
+            name = stack[i].name
             if name in names:
                 del stack[i:]
                 return
@@ -94,148 +111,79 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             leave(_CLOSES.get(name, set()), ("ul", "ol", "dl", "table", "select"))
             named = " ".join("".join(x) for x in _NAME.findall(attributes)) if attributes else ""
             words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower())
-            stack.append(".".join([name, *dict.fromkeys(words)]))
+            stack.append(Element(token.start(), name, tuple(words)))
     pieces.append(page[at:])
     end_block()
     return blocks
 
 
-def _apart(entry: str, inside: bool) -> bool:
+def _apart(element: Element, inside: bool) -> bool:
     """Whether an element is not part of the article; ``inside``: within one."""
-    name, *words = entry.split(".")
+    _, name, words = element
     if name == "header":
         return not inside
     return name in ASIDE_TAGS or (name not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(words))
 
 
-def is_aside(path: tuple[str, ...]) -> bool:
+def is_aside(path: tuple[Element, ...]) -> bool:
     """Whether a path leads through a menu, notice, advert or the like."""
     inside = False
-    for entry in path:
-        if _apart(entry, inside):
+    for element in path:
+        if _apart(element, inside):
             return True
-        inside = inside or entry.partition(".")[0] in ("article", "main")
+        inside = inside or element.name in ("article", "main")
     return False
 
 
-# A wrapper node: pages that have it, characters of text, whether it repeats,
-# its only string (None once strings differ) and its groups in page order.
-def _node() -> dict:
-    return {"pages": 0, "chars": 0, "repeated": False, "text": "", "groups": {}}
-
-
-def page_wrapper(blocks: list[tuple[tuple[str, ...], str]]) -> dict:
-    """The token stream of one page as a wrapper; a group that occurs again
-    among its siblings is one repeated group."""
-    root = _node() | {"pages": 1}
-    for path, text in blocks:
-        node = root
-        node["chars"] += len(text)
-        for entry in path:
-            node = node["groups"].setdefault(entry, _node() | {"pages": 1})
-            node["chars"] += len(text)
-        node["repeated"] = node["repeated"] or node["text"] != ""
-        node["text"] = text if node["text"] == "" else None
-    return root
-
-
-def align(left: dict, right: dict) -> dict:
-    """The wrapper that matches all pages of both.  Groups keep their order; one
-    that a side lacks is put behind its neighbour and is optional, as its page
-    count is below its parent's."""
-    groups, behind = dict(left["groups"]), list(left["groups"])
-    place = 0
-    for name, group in right["groups"].items():
-        if name in groups:
-            groups[name] = align(groups[name], group)
-            place = behind.index(name) + 1
-        else:
-            groups[name] = group
-            behind.insert(place, name)
-            place += 1
-    texts = {x["text"] for x in (left, right) if x["text"] != ""}
-    return {
-        "pages": left["pages"] + right["pages"],
-        "chars": left["chars"] + right["chars"],
-        "repeated": left["repeated"] or right["repeated"],
-        "text": texts.pop() if len(texts) == 1 else None if texts else "",
-        "groups": {name: groups[name] for name in behind},
-    }
-
-
-def wrapper_rules(wrapper: dict) -> dict:
-    """What extraction needs of a wrapper: the path of the main group.  All text
-    below it is kept, also what never differs, such as a heading of every article."""
-    main: list[str] = []
-    node = wrapper
-    while True:  # go down as long as one group holds most of the text that is not aside
-        groups = {n: g for n, g in node["groups"].items() if not is_aside((*main, n))}
-        chosen = max(groups, key=lambda n: (n.partition(".")[0] in ("article", "main"), groups[n]["chars"]), default=None)
-        if chosen is None or main and main[-1].partition(".")[0] in ("article", "main"):
-            break
-        name = chosen.partition(".")[0]
-        if name not in ("article", "main") and (
-            groups[chosen]["chars"] < 0.7 * sum(g["chars"] for g in groups.values()) or name in ("p", "ul", "ol", "table")
-        ):
-            break
-        main.append(chosen)
-        node = groups[chosen]
-    return {"main": main}
-
-
-def extract(blocks: list[tuple[tuple[str, ...], str]], rules: dict | None) -> str:
-    """The article's blocks, joined by line ends."""
-    main = tuple(rules["main"]) if rules else ()
-    kept = [(path, text) for path, text in blocks if not is_aside(path)]
-    inside = [text for path, text in kept if path[: len(main)] == main]
-    return "\n".join(inside or [text for _, text in kept])
+def placed_text(block: Block) -> int:
+    """Fingerprint of a text and its place."""
+    place = "/".join([element.name for element in block.path])
+    return int.from_bytes(blake2b(f"{place} {block.text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    found: dict[str, dict] = {}
+def main_group(blocks: list[Block]) -> tuple[Element, ...]:
+    """Path of the smallest container around the blocks; an article is not divided."""
+    group = list(commonprefix([block.path[:-1] for block in blocks]))
+    while group and group[-1].name not in CONTAINERS:
+        group.pop()
+    whole = next((i for i, element in enumerate(group) if element.name in ("article", "main")), len(group))
+    return tuple(group[: whole + 1])
 
-    def rows() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(map(json.dumps, found.values()), pa.string())], names=["host", "wrapper"])
 
+def extract(blocks: list[Block], template: frozenset[int] = frozenset()) -> str:
+    """The article's blocks, joined by line ends."""
+    kept = [block for block in blocks if not is_aside(block.path)]
+    if template:
+        group = main_group([block for block in kept if placed_text(block) not in template])
+        kept = [block for block in kept if block.path[: len(group)] == group]
+    return "\n".join([block.text for block in kept])
+
+
+def _placed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each text and place of a page."""
     for batch in batches:
-        for host, page in zip(batch.column("host"), batch.column("html"), strict=True):
-            wrapper = page_wrapper(page_blocks(page.as_py()))
-            host = host.as_py()
-            found[host] = align(found[host], wrapper) if host in found else wrapper
-        if len(found) > 10_000:
-            yield rows()
-            found.clear()
-    yield rows()
-
-
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Align the wrappers of each host; rows arrive sorted by host."""
-    last, wrapper = None, None
-    done: list[tuple[str, str]] = []
-    for batch in batches:
-        for host, text in zip(batch.column("host").to_pylist(), batch.column("wrapper").to_pylist(), strict=True):
-            if host != last:
-                if wrapper is not None:
-                    done.append((last, json.dumps(wrapper_rules(wrapper))))
-                last, wrapper = host, json.loads(text)
-            else:
-                wrapper = align(wrapper, json.loads(text))
-    if wrapper is not None:
-        done.append((last, json.dumps(wrapper_rules(wrapper))))
-    hosts, rules = zip(*done, strict=True) if done else ((), ())
-    yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(rules, pa.string())], names=["host", "rules"])
+        hosts, texts = [], []
+        for host, page in zip(batch.column("host").to_pylist(), batch.column("html"), strict=True):
+            found = {placed_text(block) for block in page_blocks(page.as_py())}
+            hosts += [host] * len(found)
+            texts += found
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.int64()), pa.array(texts, pa.int64())], names=["host", "placed"])
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """For each ``host`` the texts (``template``) that most of its pages have in
+    the same place; ``pages`` has the columns ``host`` and ``html``."""
+    counts = pages.mapInArrow(_placed_texts, "host long, placed long").groupBy("host", "placed").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    sizes = stored(pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).filter("pages > 1"))
+    common = counts.join(small_or_shuffled(sizes), "host").filter("2 * n > pages")
+    return common.groupBy("host").agg(F.collect_list("placed").alias("template"))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[str | None, dict | None] = {None: None}
     for batch in batches:
         out = []
-        for page, rules in zip(batch.column("_html"), batch.column("_rules").to_pylist(), strict=True):
-            if rules not in known:
-                if len(known) > 10_000:
-                    known = {None: None}
-                known[rules] = json.loads(rules)
-            out.append(extract(page_blocks(page.as_py()), known[rules]) if page.is_valid else "")
+        for page, template in zip(batch.column("_html"), batch.column("_template"), strict=True):
+            out.append(extract(page_blocks(page.as_py()), frozenset(template.as_py() or ())) if page.is_valid else "")
         names = [n for n in batch.schema.names if n[0] != "_"]
         yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in names], pa.array(out, pa.string())], names=[*names, "text"])
 
@@ -248,17 +196,12 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     of their host, are judged by their own elements.  Repeated pages give
     repeated rows; other columns are ignored.
     """
-    host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), r"^[a-zA-Z][^:/]*://([^/?#]*)", 1))
-    wrappers = (
-        pages.filter(F.col(html_column).isNotNull())
-        .select(host.alias("host"), F.col(html_column).alias("html"))
-        .filter("host != ''")
-        .mapInArrow(_page_wrappers, "host string, wrapper string")
-    )
-    rules = stored(wrappers.repartition("host").sortWithinPartitions("host").mapInArrow(_joined, "host string, rules string"))
-    rules = rules.select(F.col("host").alias("_host"), F.col("rules").alias("_rules"))
+    name = F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), r"^[a-zA-Z][^:/]*://([^/?#]*)", 1))
+    host = F.when(name != "", F.xxhash64(name))
     source = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("_html"), host.alias("_host"))
-    joined = source.join(small_or_shuffled(rules, 20_000), "_host", "left").select("id", "url", "_html", "_rules")
+    hosted = source.select(F.col("_host").alias("host"), F.col("_html").alias("html")).filter("host IS NOT NULL AND html IS NOT NULL")
+    templates = stored(host_templates(hosted)).select(F.col("host").alias("_host"), F.col("template").alias("_template"))
+    joined = source.join(small_or_shuffled(templates, 20_000), "_host", "left").select("id", "url", "_html", "_template")
     kind = pages.schema[id_column].dataType.simpleString()
     out = joined.mapInArrow(_texts, f"id {kind}, url string, text string")
     return out.select(F.col("id").alias(id_column), F.col("url").alias(url_column), "text")

@@ -93,3 +93,13 @@ def main_texts(spark, pages):
 def test_main_text_keeps_what_every_article_has(spark, n):
     page = "<body><nav>Menu</nav><article><h1>Dish {0}</h1><h2>Ingredients</h2><p>Take {0} eggs.</p><div>Serve hot.</div></article></body>"
     assert main_texts(spark, [page.format(i) for i in range(n)]) == [f"Dish {i}\nIngredients\nTake {i} eggs.\nServe hot." for i in range(n)]
+
+
+def test_main_text_finds_the_template_beside_names_of_single_pages(spark):
+    """Ids and classes that only one page has don't hide what the pages share."""
+    page = (
+        '<body class="post-{0}"><div id="top-{0}">My site</div><div class="text {0}"><h2 id="about-{0}">About {0}</h2><p id="{0}">Text of {0}.</p></div>'
+        '<div id="end-{0}">All rights reserved</div></body>'
+    )
+    names = ["apples", "pears", "plums", "figs"]
+    assert main_texts(spark, [page.format(x) for x in names]) == [f"About {x}\nText of {x}." for x in names]
