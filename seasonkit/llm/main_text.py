@@ -50,6 +50,9 @@ ASIDE_NAMES = {
 
 # Elements that can be the main group.
 CONTAINERS = {"html", "body", "div", "section", "article", "main", "center", "form"}
+# Elements that set text apart from an article that lies in the body itself.
+OUTER = {"div", "section", "center", "form", "ul", "ol", "table"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
 
@@ -150,13 +153,33 @@ def main_group(blocks: list[Block]) -> tuple[Element, ...]:
     return tuple(group[: whole + 1])
 
 
+def article_blocks(blocks: list[Block], template: frozenset[int]) -> list[Block]:
+    """The blocks without the template text that lies outside the article.
+
+    A text longer than all that differs counts as part of the article too, so
+    that a host made up of near-copies keeps its text."""
+    varied = [i for i, block in enumerate(blocks) if placed_text(block) not in template]
+    longest = max(range(len(blocks)), key=lambda i: len(blocks[i].text), default=0)
+    if varied and len(blocks[longest].text) > sum(len(blocks[i].text) for i in varied):
+        varied = sorted([*varied, longest])
+    group = main_group([blocks[i] for i in varied])
+    depth = len(group)
+    kept = [block.path[:depth] == group for block in blocks]
+    if varied and (not group or group[-1].name in ("html", "body")):
+        # The article has no element of its own: it begins and ends with text that differs.
+        for i in [*range(varied[0]), *range(varied[-1] + 1, len(blocks))]:
+            kept[i] = OUTER.isdisjoint(element.name for element in blocks[i].path)
+    for i in range(len(blocks) - 2, -1, -1):  # a heading belongs to what follows it
+        around = blocks[i].path[:-1]
+        if kept[i + 1] and blocks[i].path and blocks[i].path[-1].name in HEADINGS and blocks[i + 1].path[: len(around)] == around:
+            kept[i] = True
+    return [block for block, keep in zip(blocks, kept, strict=True) if keep]
+
+
 def extract(blocks: list[Block], template: frozenset[int] = frozenset()) -> str:
     """The article's blocks, joined by line ends."""
     kept = [block for block in blocks if not is_aside(block.path)]
-    if template:
-        group = main_group([block for block in kept if placed_text(block) not in template])
-        kept = [block for block in kept if block.path[: len(group)] == group]
-    return "\n".join([block.text for block in kept])
+    return "\n".join([block.text for block in (article_blocks(kept, template) if template else kept)])
 
 
 def _placed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

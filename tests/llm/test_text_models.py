@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import re
 
 import pytest
 import tiktoken
@@ -103,3 +104,26 @@ def test_main_text_finds_the_template_beside_names_of_single_pages(spark):
     )
     names = ["apples", "pears", "plums", "figs"]
     assert main_texts(spark, [page.format(x) for x in names]) == [f"About {x}\nText of {x}." for x in names]
+
+
+@pytest.mark.parametrize("n", [1, 12])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<h1>Title {0}</h1><div class=content><p>{1}</p></div>",
+        "<div>Lead {0}</div><div class=content><p>{1}</p><p>{1}</p></div><div>Second part {0}</div>",
+        "<div><p>{1}</p></div><article>Note {0}</article>",
+        "<div><h2>Steps</h2><div><p>{1}</p><p>End {0}</p></div></div>",
+    ],
+)
+def test_main_text_keeps_all_parts_of_an_article(spark, page, n):
+    """Text beside the largest element stays; what all pages have around it goes."""
+    pages = [page.format(i, f"Long text {i}. " * 20) for i in range(n)]
+    around = "<body><div>My site</div>{}<div><ul><li>Imprint</ul></div></body>" if n > 1 else "<body>{}</body>"
+    want = [re.sub(r"(<[^>]*>)+", "\n", x).replace(" \n", "\n").strip() for x in pages]
+    assert main_texts(spark, [around.format(x) for x in pages]) == want
+
+
+def test_main_text_of_near_copies(spark):
+    page = "<body><div>Printed on day {}</div><div><p>The same long text on both pages.</p></div></body>"
+    assert main_texts(spark, [page.format(i) for i in range(2)]) == [f"Printed on day {i}\nThe same long text on both pages." for i in range(2)]
