@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from os.path import commonprefix
@@ -37,22 +38,29 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
     "input", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
     "tt", "u", "var", "wbr", "td", "th",
-}
+}
 VOID = {"area", "base", "col", "embed", "hr", "link", "meta", "param", "source", "track"}
-# Elements and names (classes, ids, roles) that hold something other than the article.
-ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
+# Elements that hold something other than the article.
+ASIDE_TAGS = {"nav", "footer", "aside", "button", "select", "menu", "dialog", "head"}
+# Names (classes, ids, roles) that say so wherever they stand,
 ASIDE_NAMES = {
-    "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
-    "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "masthead", "menu", "modal", "nav",
-    "navbar", "navigation", "newsletter", "notice", "popup", "promo", "promoted", "recommended", "related", "replies",
-    "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
-}
-
+    "ad", "ads", "advert", "advertisement", "comment", "comments", "disqus", "promoted", "replies", "share", "sharing",
+    "sponsor", "sponsored",
+}
+# names that say so outside an article,
+FRAME_NAMES = {
+    "banner", "breadcrumb", "breadcrumbs", "complementary", "consent", "contentinfo", "cookie", "cookies", "footer",
+    "masthead", "modal", "nav", "navbar", "navigation", "newsletter", "popup", "sidebar", "subscribe", "toolbar",
+}
+# and names that parts of an article have as well.
+UNCLEAR_NAMES = {"header", "menu", "notice", "promo", "recommended", "related", "search", "social", "widget"}
 # Elements that can be the main group.
 CONTAINERS = {"html", "body", "div", "section", "article", "main", "center", "form"}
 # Elements that set text apart from an article that lies in the body itself.
 OUTER = {"div", "section", "center", "form", "ul", "ol", "table"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements whose names say what their text is about, or that hold the whole page.
+NEVER_ASIDE = {"html", "body", "article", "main", "p"} | HEADINGS
 
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
 
@@ -66,6 +74,7 @@ class Element(NamedTuple):
 class Block(NamedTuple):
     path: tuple[Element, ...]
     text: str
+    linked: int = 0  # characters in links
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -73,12 +82,16 @@ def page_blocks(page: str) -> list[Block]:
     stack: list[Element] = []
     blocks: list[Block] = []
     pieces: list[str] = []
+    links: list[str] = []
+    in_link = False
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append(Block(tuple(stack), text))
+            linked = len(" ".join(html.unescape("".join(links)).split())) if links else 0
+            blocks.append(Block(tuple(stack), text, linked))
         pieces.clear()
+        links.clear()
 
     def leave(names: set[str], within: tuple[str, ...] = ()) -> None:
         for i in range(len(stack) - 1, -1, -1):
@@ -92,6 +105,8 @@ def page_blocks(page: str) -> list[Block]:
     at = 0
     while (token := _TOKEN.search(page, at)) is not None:
         pieces.append(page[at : token.start()])
+        if in_link:
+            links.append(pieces[-1])
         at = token.end()
         closing, name, attributes = token.groups()
         if name is None:
@@ -105,6 +120,8 @@ def page_blocks(page: str) -> list[Block]:
         if name in INLINE:
             if name in ("br", "td", "th"):
                 pieces.append(" ")
+            elif name == "a":
+                in_link = not closing
             continue
         end_block()
         if closing:
@@ -120,22 +137,53 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def _apart(element: Element, inside: bool) -> bool:
-    """Whether an element is not part of the article; ``inside``: within one."""
-    _, name, words = element
-    if name == "header":
-        return not inside
-    return name in ASIDE_TAGS or (name not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(words))
-
+def without_asides(blocks: list[Block], template: frozenset[int]) -> list[Block]:
+    """The blocks that no menu, notice, advert or the like holds.
 
-def is_aside(path: tuple[Element, ...]) -> bool:
-    """Whether a path leads through a menu, notice, advert or the like."""
-    inside = False
-    for element in path:
-        if _apart(element, inside):
+    Names are taken at their word only where the text bears them out: an element
+    around the page's title or most of its text is no aside, and one with an
+    unclear name is an aside only if it holds little but links and template text."""
+    blocks = [block for block in blocks if all(element.name not in ASIDE_TAGS for element in block.path)]
+    titled: set[int] = set()
+    size: Counter[int] = Counter()
+    prose: Counter[int] = Counter()
+    total = 0
+    for block in blocks:
+        if not block.path:
+            continue
+        own = 0 if template and placed_text(block) in template else len(block.text) - block.linked
+        total += own
+        for element in block.path:
+            size[element.number] += len(block.text)
+            prose[element.number] += own
+        if block.path[-1].name == "h1" and not (template and placed_text(block) in template):
+            titled.update(element.number for element in block.path)
+
+    def apart(element: Element, inside: bool) -> bool:
+        number, name, words = element
+        if name in NEVER_ASIDE or number in titled:
+            return False
+        if not ASIDE_NAMES.isdisjoint(words):
             return True
-        inside = inside or element.name in ("article", "main")
-    return False
+        if inside:
+            return name == "form"
+        if name in ("header", "form") or not FRAME_NAMES.isdisjoint(words):
+            return 2 * prose[number] <= total
+        return not UNCLEAR_NAMES.isdisjoint(words) and 2 * prose[number] <= size[number]
+
+    known: dict[int, bool] = {}
+
+    def is_aside(path: tuple[Element, ...]) -> bool:
+        inside = False
+        for element in path:
+            if element.number not in known:
+                known[element.number] = apart(element, inside)
+            if known[element.number]:
+                return True
+            inside = inside or element.name in ("article", "main")
+        return False
+
+    return [block for block in blocks if not is_aside(block.path)]
 
 
 def placed_text(block: Block) -> int:
@@ -178,7 +226,7 @@ def article_blocks(blocks: list[Block], template: frozenset[int]) -> list[Block]
 
 def extract(blocks: list[Block], template: frozenset[int] = frozenset()) -> str:
     """The article's blocks, joined by line ends."""
-    kept = [block for block in blocks if not is_aside(block.path)]
+    kept = without_asides(blocks, template)
     return "\n".join([block.text for block in (article_blocks(kept, template) if template else kept)])
 
 

@@ -127,3 +127,19 @@ def test_main_text_keeps_all_parts_of_an_article(spark, page, n):
 def test_main_text_of_near_copies(spark):
     page = "<body><div>Printed on day {}</div><div><p>The same long text on both pages.</p></div></body>"
     assert main_texts(spark, [page.format(i) for i in range(2)]) == [f"Printed on day {i}\nThe same long text on both pages." for i in range(2)]
+
+
+@pytest.mark.parametrize(
+    ("page", "want"),
+    [
+        ('<article><div class="post-header"><h1>Title {0}</h1></div><div class="notice">Note {0}</div><p>Text {0}</p></article>', "Title {0}|Note {0}|Text {0}"),
+        ('<div class="elementor-widget"><h1>Title {0}</h1></div><div class="elementor-widget"><p>Text {0}</p></div>', "Title {0}|Text {0}"),
+        ('<div class="page comments-open"><h1>Title {0}</h1><h2 id="search-trees">Trees</h2><p>Text {0}</p></div>', "Title {0}|Trees|Text {0}"),
+        ('<form id="page"><p>A text {0}</p></form><div class="related"><a href="/x">Other text {0}</a></div>', "A text {0}"),
+        ('<article><p>Text {0}</p><div class="share-bar">Send {0}</div><div id="comments"><p>Nice {0}!</p></div></article>', "Text {0}"),
+    ],
+)
+@pytest.mark.parametrize("n", [1, 12])
+def test_main_text_judges_names_by_the_text(spark, page, want, n):
+    pages = [f"<body>{page.format(i)}</body>" for i in range(n)]
+    assert main_texts(spark, pages) == [want.format(i).replace("|", "\n") for i in range(n)]
