@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonkit.llm.arrays import mixed, paired, shingles, signed, text_bytes, word_bounds, word_codes
@@ -189,18 +189,14 @@ def _search(size: int, percent: int):
     return run
 
 
-def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """Groups of documents linked by shingle similarity of at least ``percent``.
+def _first() -> Column:
+    """The row with the smallest id of a group, one without an id only if all are."""
+    return F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "body"))
 
-    A text with fewer than ``shingle_words`` words is one shingle; a null text
-    or one without words has none and is linked with nothing.  Returns, for
-    each row, the id column, ``n_shingles``, ``component_id``, the smallest id that
-    links reach, and ``body``, Spark's ``xxhash64`` of the text.  Texts with equal shingles are one node, so copies and
-    rows with repeated ids stay together.  A text found only in rows without an
-    id is linked with nothing and has no ``component_id``.  Other columns are ignored.
-    """
+
+def _labelled(documents: DataFrame, shingle_words: int, percent: int, id_column: str, text_column: str) -> DataFrame:
+    """For each row ``id``, ``body``, ``n_shingles`` and the ``label`` of its group,
+    null for a text without words."""
     texts = documents.select(F.col(id_column).alias("_id"), F.xxhash64(text_column).alias("_body"), F.col(text_column).alias("_text"))
     kind = documents.schema[id_column].dataType.simpleString()
     sets = stored(texts.mapInArrow(_sets(shingle_words, percent), f"id {kind}, body long, n_shingles long, node long, bands array<long>"))
@@ -209,7 +205,7 @@ def near_duplicate_groups(
     families = connected_components(stored(map_sorted(bands, star_links, "a long, b long")))
 
     # One text for each node of a family, and parts small enough for a task.
-    members = sets.groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles")).join(families, "node")
+    members = sets.groupBy("node").agg(_first().alias("first"), F.first("n_shingles").alias("n_shingles")).join(families, "node")
     blocks = members.groupBy("label").agg(
         F.ceil(F.sum("n_shingles") * 2 / TASK_SHINGLES).alias("blocks")
     )
@@ -220,9 +216,10 @@ def near_duplicate_groups(
         .withColumn("block", block)
         .withColumn("other", F.explode(others))
         .filter("other != block")
-        .select("id", "node", F.col("label").alias("family"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .select("first.id", "first.body", "node", F.col("label").alias("family"), F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     )
-    parts = texts.join(placed, texts["_id"] == placed["id"]).select("family", "i", "j", "node", F.col("_text").alias("text"))
+    same = texts["_id"].eqNullSafe(placed["id"]) & (texts["_body"] == placed["body"])
+    parts = texts.join(placed, same).select("family", "i", "j", "node", F.col("_text").alias("text"))
     links = (
         parts.repartition("family", "i", "j")
         .sortWithinPartitions("family", "i", "j")
@@ -230,9 +227,22 @@ def near_duplicate_groups(
     )
     groups = connected_components(links)
 
-    labelled = sets.join(groups, "node", "left").select(
-        "id", "body", "n_shingles", F.coalesce("label", "node").alias("label")
-    )
+    return sets.join(groups, "node", "left").select("id", "body", "n_shingles", F.coalesce("label", "node").alias("label"))
+
+
+def near_duplicate_groups(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Groups of documents linked by shingle similarity of at least ``percent``.
+
+    A text with fewer than ``shingle_words`` words is one shingle; a null text
+    or one without words has none and is linked with nothing.  Returns, for
+    each row, the id column, ``n_shingles``, ``component_id``, the smallest id that
+    links reach, and ``body``, Spark's ``xxhash64`` of the text.  Texts with equal shingles are one node, so copies and
+    rows with repeated ids stay together.  Rows without an id are linked like others; a group
+    of such rows only has no ``component_id``.  Other columns are ignored.
+    """
+    labelled = _labelled(documents, shingle_words, percent, id_column, text_column)
     smallest = labelled.filter("label IS NOT NULL").groupBy("label").agg(F.min("id").alias("component_id"))
     component = F.when(F.col("label").isNull(), F.col("id")).otherwise(F.col("component_id"))
     return labelled.join(smallest, "label", "left").select(
@@ -243,8 +253,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Keep the document with the smallest id of each group, with all columns.
 
-    Documents without words and documents without an id stay."""
-    groups = near_duplicate_groups(documents, id_column=id_column, text_column=text_column)
-    dropped = stored(groups.filter(f"`{id_column}` != component_id").select(F.col(id_column).alias("_id"), F.col("body").alias("_body")).distinct())
-    same = (documents[id_column] == dropped["_id"]) & (F.xxhash64(documents[text_column]) == dropped["_body"])
+    Documents without words stay.  Rows that share id and text are one document."""
+    labelled = stored(_labelled(documents, 5, 80, id_column, text_column).filter("label IS NOT NULL").select("id", "body", "label"))
+    others = labelled.join(labelled.groupBy("label").agg(_first().alias("first")), "label")
+    others = others.filter(~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("body") == F.col("first.body"))))
+    dropped = stored(others.select(F.col("id").alias("_id"), F.col("body").alias("_body")).distinct())
+    same = documents[id_column].eqNullSafe(dropped["_id"]) & (F.xxhash64(documents[text_column]) == dropped["_body"])
     return documents.join(small_or_shuffled(dropped), same, "left_anti")

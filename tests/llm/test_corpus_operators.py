@@ -104,6 +104,18 @@ def test_near_duplicates(documents, corpus, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {doc for doc, (_, group) in expected.items() if doc == group}
 
 
+def test_near_duplicates_without_or_with_repeated_ids(spark):
+    words = [f"w{i}" for i in range(100)]
+    text = lambda n: " ".join([*words[n:], *(f"x{i}" for i in range(n))])
+    near = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    # The first and the last text are linked only through the one without an id.
+    chain = near([(1, text(0)), (None, text(10)), (2, text(20))])
+    assert {r.doc_id: r.component_id for r in near_duplicate_groups(chain).collect()} == {1: 1, 2: 1, None: 1}
+    assert [r.doc_id for r in drop_near_duplicates(chain).collect()] == [1]
+    assert drop_near_duplicates(near([(None, text(0)), (None, text(1))])).count() == 1
+    assert drop_near_duplicates(near([(1, text(0)), (1, text(1)), (2, text(2))])).count() == 1
+
+
 @pytest.mark.parametrize("size", [9, 90, 900])
 def test_barely_similar_sets_share_bands(size):
     orders, random = shingle_orders(80), np.random.default_rng(size)
