@@ -85,12 +85,13 @@ def mix_sources(
         )
     )
     # One row for each leaf, so this is as small as the list of sources.
-    supply = {tuple(json.loads(row.leaf)): row.tokens for row in measured.groupBy("leaf").agg(F.sum("n_tokens").alias("tokens")).collect()}
+    leaves = {tuple(json.loads(row.leaf)): row for row in measured.groupBy("leaf").agg(F.sum("n_tokens").alias("tokens")).collect()}
+    supply = {path: row.tokens for path, row in leaves.items()}
     shares = share_budget(budget_share * sum(supply.values()), {k: v * max_epochs for k, v in supply.items()}, weights)
     plan = []
     for path, most in supply.items():
         whole = min(max_epochs, int(shares[path] / most + 1e-9)) if most else 1
-        plan.append((json.dumps(path, ensure_ascii=False, separators=(",", ":")), whole, max(0.0, shares[path] - whole * most)))
+        plan.append((leaves[path].leaf, whole, max(0.0, shares[path] - whole * most)))
     plan = documents.sparkSession.createDataFrame(plan, "leaf string, whole int, rest double")
     planned = measured.join(F.broadcast(plan), "leaf")
 

@@ -69,6 +69,13 @@ def test_mixture_meets_budgets(spark):
     assert mix_sources(documents.limit(0), ["lang", "source"], {}).count() == 0
 
 
+def test_mixture_keeps_sources_with_odd_names(spark):
+    names = ["a\x1fb", "\x7f", 'q"\\/', "\u2028é🙂", "\t\n", "", None]
+    documents = spark.createDataFrame([(i, "some words", name) for i, name in enumerate(names)], "doc_id long, text string, source string")
+    chosen = mix_sources(documents, ["source"], {}, max_epochs=1).collect()
+    assert {r.doc_id: r.source for r in chosen} == dict(enumerate(names))
+
+
 def test_main_text(spark):
     """Made-up pages with the usual surroundings of an article."""
     page = (
