@@ -1,12 +1,8 @@
-"""Removal of word passages that repeat, by parsing documents into factors.
+"""Removal of word passages that repeat.
 
-Relative Lempel-Ziv parsing writes a text as the longest pieces found in a
-reference.  The reference here is cut into blocks of a few dozen words, each
-indexed once at its earliest place in the corpus.  A document is parsed
-greedily from left to right: blocks found in the index join into one factor as
-long as they follow on each other, factors of at least the minimum length are
-duplicate spans, and the windows at factor boundaries, where a document leaves
-or enters a reference block half-way, are looked up one by one.
+Windows of the minimum length that also start earlier in the corpus are found
+by sorting (see ``windows``); those that touch or overlap form one factor,
+which is cut.
 """
 
 from __future__ import annotations
@@ -28,7 +24,7 @@ def _word_symbols(data: np.ndarray) -> np.ndarray:
 
 
 def factors(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
-    """Greedy left-to-right parse: spans that touch or overlap form one factor."""
+    """Spans that touch or overlap, joined."""
     out: list[tuple[int, int]] = []
     for start, end in sorted(zip(starts.tolist(), ends.tolist(), strict=True)):
         if out and start <= out[-1][1]:
