@@ -16,6 +16,7 @@ from seasonkit.llm import pairwise_quality as quality
 from seasonkit.llm.byte_bpe import decode_documents, encode_documents
 from seasonkit.llm.exact_dedup import find_exact_duplicates
 from seasonkit.llm.main_text import extract_main_text
+from seasonkit.llm.personal_data import PLAIN_KINDS, count_of, find_personal_data, listed
 from seasonkit.llm.repeated_bytes import remove_repeated_bytes
 from seasonkit.llm.repeated_passages import remove_repeated_passages
 from seasonkit.llm.rule_ledger import MEASURES, passes, rule_ledger
@@ -113,3 +114,10 @@ def document_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that are equal but for white space."""
     groups = find_exact_duplicates(read_table(spark, folder, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("text_hash")).alias("text_sha256"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the plain kinds and all spans."""
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    counts = [count_of(kind).alias(f"n_{kind}") for kind in PLAIN_KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(*PLAIN_KINDS), 256).alias("base_sha256"), listed().alias("spans"))
