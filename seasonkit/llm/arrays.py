@@ -12,9 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# Sums of powers can be made to collide in long words, so those are hashed as a whole.
+_LONG_WORD = 256
 
 _random = np.random.default_rng(20_240_501)
 BYTE_CODES = _random.integers(0, 2**64, 256, dtype=np.uint64)
@@ -38,10 +41,10 @@ def text_bytes(column: pa.Array) -> Iterator[np.ndarray]:
         yield values[ends[i] : ends[i + 1]] if present[i] else values[:0]
 
 
-def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and past-the-end byte of every word."""
+def word_bounds(data: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """First and past-the-end byte of every word; ``gaps`` tells which bytes lie between words."""
     padded = np.ones(len(data) + 2, bool)
-    np.take(_SPACE, data, out=padded[1:-1])
+    np.take(gaps, data, out=padded[1:-1])
     edges = np.flatnonzero(padded[1:] != padded[:-1])
     return edges[::2], edges[1::2]
 
@@ -85,7 +88,11 @@ def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case
     if not len(starts):
         return np.zeros(0, np.uint64)
     sums = _sums((_FOLDED_CODES if fold_case else BYTE_CODES)[data])
-    return mixed((sums[ends] - sums[starts]) * _inverse_powers[starts] + (ends - starts).astype(np.uint64))
+    codes = mixed((sums[ends] - sums[starts]) * _inverse_powers[starts] + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts > _LONG_WORD):
+        word = data[starts[i] : ends[i]].tobytes()
+        codes[i] = xxhash.xxh3_64_intdigest(word.lower() if fold_case else word)
+    return codes
 
 
 def run_codes(symbols: np.ndarray, length: int) -> np.ndarray:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from seasonkit.llm import pairwise_quality as quality
 from seasonkit.llm.byte_bpe import decode_documents, encode_documents
+from seasonkit.llm.collocations import find_collocations
 from seasonkit.llm.exact_dedup import find_exact_duplicates
+from seasonkit.llm.lexical_search import search
 from seasonkit.llm.main_text import extract_main_text
 from seasonkit.llm.personal_data import PLAIN_KINDS, count_of, find_personal_data, listed
 from seasonkit.llm.repeated_bytes import remove_repeated_bytes
@@ -121,3 +123,13 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = find_personal_data(read_table(spark, folder, "documents"))
     counts = [count_of(kind).alias(f"n_{kind}") for kind in PLAIN_KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(*PLAIN_KINDS), 256).alias("base_sha256"), listed().alias("spans"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents most like each benchmark item."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return find_collocations(read_table(spark, folder, "documents"))
