@@ -116,12 +116,17 @@ FIRST_SEASON = 1992
 END_SEASON = 2020
 
 
-def _current(spark: SparkSession, root: str, kinds: list[str], tables=archive.PAGE_TABLES, by_key: bool = False) -> DataFrame:
-    return archive.current_pages(spark, root, kinds, tables, by_key)
+def _current(spark: SparkSession, root: str, kinds: list[str], table: str) -> DataFrame:
+    return archive.current_pages(spark, root, kinds, (table,))
+
+
+def _stored_pages(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """All stored copies, for jobs that look pages up by key."""
+    return archive.read_pages(spark, root, (table,))
 
 
 def _season_rows(spark: SparkSession, root: str, start: int = FIRST_SEASON, end: int = END_SEASON) -> DataFrame:
-    return dataset_plans.player_fantasy_year(_current(spark, root, ["season"], ("player_pages",)), start, end)
+    return dataset_plans.player_fantasy_year(_current(spark, root, ["season"], "player_pages"), start, end)
 
 
 def player_fantasy_year(spark: SparkSession, root: str) -> DataFrame:
@@ -131,53 +136,53 @@ def player_fantasy_year(spark: SparkSession, root: str) -> DataFrame:
 
 def team_year(spark: SparkSession, root: str) -> DataFrame:
     """Typed team seasons from the stored team pages."""
-    return dataset_plans.team_year(_current(spark, root, ["team"], ("team_pages",)))
+    return dataset_plans.team_year(_current(spark, root, ["team"], "team_pages"))
 
 
 def player_gamelog(spark: SparkSession, root: str, shard: int = 0) -> DataFrame:
     """Career game logs of one shard (default 0) of the season rows' players."""
-    pages = _current(spark, root, ["career_gamelog"], ("player_pages",), by_key=True)
+    pages = _stored_pages(spark, root, "player_pages")
     return dataset_plans.player_gamelog(_season_rows(spark, root), pages, shard)
 
 
 def player_gamelog_all(spark: SparkSession, root: str) -> DataFrame:
     """Career game logs of all three shards in one dataset."""
-    pages = _current(spark, root, ["career_gamelog"], ("player_pages",), by_key=True)
+    pages = _stored_pages(spark, root, "player_pages")
     return dataset_plans.player_gamelog_all(_season_rows(spark, root), pages)
 
 
 def weekly_stats(spark: SparkSession, root: str) -> DataFrame:
     """Season game logs of every player season."""
-    pages = _current(spark, root, ["gamelog"], ("player_pages",), by_key=True)
+    pages = _stored_pages(spark, root, "player_pages")
     return dataset_plans.weekly_stats(_season_rows(spark, root), pages)
 
 
 def player_list(spark: SparkSession, root: str) -> DataFrame:
     """Player directory from the stored index pages."""
-    return dataset_plans.player_list(_current(spark, root, ["index"], ("player_pages",)))
+    return dataset_plans.player_list(_current(spark, root, ["index"], "player_pages"))
 
 
 def career_tables(spark: SparkSession, root: str) -> DataFrame:
     """Career passing, rushing and receiving, defense and scoring rows."""
-    players = dataset_plans.player_list(_current(spark, root, ["index"], ("player_pages",)))
-    return dataset_plans.career_tables(players, _current(spark, root, ["player"], ("player_pages",), by_key=True))
+    players = dataset_plans.player_list(_current(spark, root, ["index"], "player_pages"))
+    return dataset_plans.career_tables(players, _stored_pages(spark, root, "player_pages"))
 
 
 def passing_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Passing seasons of every listed player."""
-    players = dataset_plans.player_list(_current(spark, root, ["index"], ("player_pages",)))
-    return dataset_plans.passing_seasons(players, _current(spark, root, ["player"], ("player_pages",), by_key=True))
+    players = dataset_plans.player_list(_current(spark, root, ["index"], "player_pages"))
+    return dataset_plans.passing_seasons(players, _stored_pages(spark, root, "player_pages"))
 
 
 def franchises(spark: SparkSession, root: str) -> DataFrame:
     """Active franchises from the franchise index."""
-    return dataset_plans.franchises(_current(spark, root, ["franchise_index"], ("team_pages",)))
+    return dataset_plans.franchises(_current(spark, root, ["franchise_index"], "team_pages"))
 
 
 def franchise_seasons(spark: SparkSession, root: str) -> DataFrame:
     """Season rows of every active franchise's history page."""
-    index = dataset_plans.franchises(_current(spark, root, ["franchise_index"], ("team_pages",)))
-    return dataset_plans.franchise_seasons(index, _current(spark, root, ["franchise"], ("team_pages",), by_key=True))
+    index = dataset_plans.franchises(_current(spark, root, ["franchise_index"], "team_pages"))
+    return dataset_plans.franchise_seasons(index, _stored_pages(spark, root, "team_pages"))
 
 
 def _typed_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -220,13 +225,14 @@ def link_parts(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_pages(spark: SparkSession, root: str) -> DataFrame:
     """Team and game-log pages the season rows point to but the archive lacks."""
-    current = archive.latest_pages(archive.read_pages(spark, root).select("page_key", "url", "kind", "fetched_at", "html"))
-    return worklist_plans.missing_pages(_season_rows(spark, root), current)
+    # A page is there if any copy has a body, so copies need not be told apart.
+    held = archive.read_pages(spark, root).filter(F.col("html").isNotNull())
+    return worklist_plans.missing_pages(_season_rows(spark, root), held)
 
 
 def reachable_pages(spark: SparkSession, root: str) -> DataFrame:
     """Pages reached from the season listings and the franchise index."""
-    return worklist_plans.reachable_pages(archive.latest_pages(archive.read_pages(spark, root)))
+    return worklist_plans.reachable_pages(archive.current_pages(spark, root))
 
 
 # JSON feeds.
@@ -312,4 +318,4 @@ def next_season_points_model(spark: SparkSession, root: str) -> DataFrame:
 
 def parsed_archive(spark: SparkSession, root: str) -> DataFrame:
     """Current copies of all pages, parsed once for every page job."""
-    return page_plans.parse_archive(archive.latest_pages(archive.read_pages(spark, root)))
+    return page_plans.parse_archive(archive.current_pages(spark, root))

@@ -1,9 +1,10 @@
 """Dataset jobs: stored pages to typed season, team, game-log, career and
 franchise tables.
 
-Every job reads current page copies, selects the pages it needs by joining a
-small key list (so page bodies are never shuffled to meet a large table),
-parses each page once and shapes the rows with Spark expressions.
+Jobs that read pages of a kind take current copies.  Jobs that follow links take
+all stored copies and look their pages up by key, so only wanted pages are read,
+whatever their kind.  Each page is parsed once and its rows are shaped with
+Spark expressions.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from seasonkit.functions.columns import (
 from seasonkit.operators.html import parse_pages
 from seasonkit.operators.order import contiguous_shard, with_ordinal
 from seasonkit.operators.tables import first_table, header_names, row_filter
+from seasonkit.sources.archive import linked_pages
 
 # -- column lists ------------------------------------------------------------
 
@@ -344,9 +346,7 @@ def _career_gamelogs(links: DataFrame, pages: DataFrame) -> DataFrame:
     wanted = links.select(
         "player_link", F.concat(F.lit("player_gamelog_"), _link_id(F.col("player_link")), F.lit(".htm")).alias("page_key")
     )
-    career = pages.filter(F.col("kind") == "career_gamelog")
-    joined = career.join(wanted, "page_key")
-    return _gamelog_rows(joined, ["player_link"], CAREER_GAMELOG_COLUMNS, {"team_link": 5, "opp_link": 7, "game_result_link": 8})
+    return _gamelog_rows(linked_pages(pages, wanted), ["player_link"], CAREER_GAMELOG_COLUMNS, {"team_link": 5, "opp_link": 7, "game_result_link": 8})
 
 
 def _gamelog_rows(joined: DataFrame, keep: list[str], columns: list[str], links: dict[str, int]) -> DataFrame:
@@ -390,9 +390,7 @@ def weekly_stats(seasons: DataFrame, pages: DataFrame) -> DataFrame:
             ),
         )
     )
-    logs = pages.filter(F.col("kind") == "gamelog")
-    joined = logs.join(wanted, "page_key")
-    return _gamelog_rows(joined, ["year", "player_link"], SEASON_GAMELOG_COLUMNS, {"team_link": 3})
+    return _gamelog_rows(linked_pages(pages, wanted), ["year", "player_link"], SEASON_GAMELOG_COLUMNS, {"team_link": 3})
 
 
 # -- player directory and career tables ---------------------------------------
@@ -411,7 +409,7 @@ def _player_pages(players: DataFrame, pages: DataFrame) -> DataFrame:
     wanted = players.select("player", "player_link").distinct().select(
         "player", "player_link", F.concat(F.lit("player_"), _link_id(F.col("player_link")), F.lit(".htm")).alias("page_key")
     )
-    return pages.filter(F.col("kind") == "player").join(wanted, "page_key")
+    return linked_pages(pages, wanted)
 
 
 def career_tables(players: DataFrame, pages: DataFrame) -> DataFrame:
@@ -482,8 +480,7 @@ def franchise_seasons(franchise_rows: DataFrame, pages: DataFrame) -> DataFrame:
     wanted = franchise_rows.select(link_part(F.col("tm_link"), 2).alias("team_code")).filter(
         F.col("team_code").isNotNull() & (F.col("team_code") != "")
     ).distinct().withColumn("page_key", F.concat(F.lit("team_"), F.col("team_code"), F.lit(".htm")))
-    history = pages.filter(F.col("kind") == "franchise").join(wanted, "page_key")
-    docs = parse_pages(history, ["team_code"], table_ids=["team_index"])
+    docs = parse_pages(linked_pages(pages, wanted), ["team_code"], table_ids=["team_index"])
     rows = _rows(docs, "team_index", "text", ["team_code"], rename=True).filter(row_filter("no_class"))
     out = []
     for name in FRANCHISE_SEASON_COLUMNS:

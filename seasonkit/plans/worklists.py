@@ -3,6 +3,8 @@ archive reaches by following links."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,31 +79,21 @@ def href_target(href: Column) -> Column:
 
 def reachable_pages(current: DataFrame, seed_kinds=("season", "franchise_index")) -> DataFrame:
     """Pages reached from the seed pages by following links, with the least
-    depth.  Breadth-first: each round joins the frontier to the link table and
-    keeps pages not reached before; every round's result is checkpointed so
-    the plan does not grow with the depth."""
-    docs = parse_pages(current, ["page_key", "kind"], hrefs=True)
-    edges = docs.select(F.col("page_key").alias("src"), F.explode("doc.hrefs").alias("href"))
-    edges = edges.select("src", href_target(F.col("href")).alias("dst")).filter(F.col("dst").isNotNull()).distinct()
-    keys = current.select(F.col("page_key").alias("dst"), F.col("kind").alias("dst_kind"))
-    edges = materialize(edges.join(keys, "dst"))
+    depth.
 
-    reached = materialize(
-        current.filter(F.col("kind").isin(*seed_kinds)).select("page_key", "kind", F.lit(0).cast("bigint").alias("depth"))
-    )
-    frontier = reached.select("page_key")
-    depth = 0
-    while True:
-        depth += 1
-        step = (
-            frontier.join(edges, frontier["page_key"] == edges["src"])
-            .select(F.col("dst").alias("page_key"), F.col("dst_kind").alias("kind"))
-            .distinct()
-            .join(reached.select("page_key"), "page_key", "left_anti")
-        )
-        step = materialize(step.withColumn("depth", F.lit(depth).cast("bigint")))
-        if step.isEmpty():
-            break
-        reached = materialize(reached.unionByName(step))
-        frontier = step.select("page_key")
-    return reached
+    Every page is parsed once, into its key, kind and links.  The search goes
+    breadth-first: a round joins the pages found last to their links and keeps
+    those not reached before.  Each round stores only the pages it adds, and
+    its plan reads stored tables, so it does not grow with the depth."""
+    docs = parse_pages(current, ["page_key", "kind"], hrefs=True)
+    targets = F.array_distinct(F.array_compact(F.transform("doc.hrefs", href_target)))
+    links = materialize(docs.select("page_key", "kind", targets.alias("targets")))
+    kinds = links.select("page_key", "kind")
+
+    rounds = [materialize(kinds.filter(F.col("kind").isin(*seed_kinds)).select("page_key", F.lit(0).cast("bigint").alias("depth")))]
+    while not rounds[-1].isEmpty():
+        reached = reduce(DataFrame.union, rounds).select("page_key")
+        found = links.join(rounds[-1], "page_key", "left_semi").select(F.explode("targets").alias("page_key")).distinct()
+        new = found.join(kinds, "page_key", "left_semi").join(reached, "page_key", "left_anti")
+        rounds.append(materialize(new.withColumn("depth", F.lit(len(rounds)).cast("bigint"))))
+    return reduce(DataFrame.union, rounds).join(kinds, "page_key").select("page_key", "kind", "depth")

@@ -4,19 +4,29 @@ Two tables share one layout (``page_key, url, kind, fetched_at, html``):
 player-side pages and team-side pages.  A page may be stored several times;
 the *current* copy of a page is the latest non-NULL fetch, ties on the fetch
 time going to the greatest body in binary order.
+
+Bodies make up nearly all of the archive, so the current copies are found from
+keys and fetch times alone.  Bodies are compared only where fetch times tie.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonkit.session import materialize
+from seasonkit.sources.commits import Commit, commit, commits, live, read_commits
 from seasonkit.sources.tables import read_table
 
 PAGE_COLUMNS = ["page_key", "url", "kind", "fetched_at", "html"]
 PAGE_TABLES = ("player_pages", "team_pages")
 
+# Keys and fetch times of up to this many pages are broadcast to the page scan
+# (some 50 MB); more of them meet the pages by a shuffle, without sorting them.
+BROADCAST_KEYS = 500_000
+
 
 def read_pages(spark: SparkSession, root: str, tables=PAGE_TABLES) -> DataFrame:
     """All stored copies of the page tables under ``root``, as one archive."""
@@ -27,106 +37,108 @@ def read_pages(spark: SparkSession, root: str, tables=PAGE_TABLES) -> DataFrame:
     return out
 
 
-def latest_pages(pages: DataFrame) -> DataFrame:
+def latest_pages(pages: DataFrame, kinds: Sequence[str] | None = None, wanted: DataFrame | None = None) -> DataFrame:
     """One row per ``page_key``: its current copy; keys without any non-NULL
     copy give no row.
 
-    One aggregation keyed by ``page_key``: the greatest of (fetch time, body) is
-    combined map-side, so a page stored many times (even a hot key) sends at
-    most one copy per input partition through the shuffle.
+    With ``kinds``, only pages whose current copy has one of the kinds: a page
+    can change its kind between fetches.  With ``wanted`` (``page_key`` and any
+    columns of the caller's), only those keys, whatever their kind; each page is
+    returned with the caller's columns, once for each distinct row of ``wanted``.
     """
-    winner = F.max(F.struct("fetched_at", "html", "url", "kind"))
-    return (
-        pages.filter(F.col("html").isNotNull())
-        .groupBy("page_key")
-        .agg(winner.alias("_current"))
-        .select("page_key", *[F.col("_current")[c].alias(c) for c in PAGE_COLUMNS[1:]])
+    pages = pages.filter(F.col("html").isNotNull())
+    copies, context = pages.select("page_key", "fetched_at"), []
+    if wanted is not None:
+        copies = copies.join(wanted.distinct(), "page_key")
+        context = [c for c in wanted.columns if c != "page_key"]
+    newest = (
+        copies.groupBy("page_key", *context, "fetched_at")
+        .agg(F.count(F.lit(1)).alias("ties"))
+        .groupBy("page_key", *context)
+        .agg(F.max(F.struct("fetched_at", "ties")).alias("last"), F.sum("ties").alias("copies"))
     )
+    if wanted is None:
+        newest = newest.filter(F.col("copies") > 1)  # a page stored once is current as it is
+    lookup = materialize(newest.select("page_key", F.col("last.fetched_at").alias("_newest"), F.col("last.ties").alias("_ties"), *context))
+    size, tied = lookup.agg(F.count(F.lit(1)), F.count_if(F.col("_ties") > 1)).first()
 
+    def by_key(keys: DataFrame, rows: int) -> DataFrame:
+        return F.broadcast(keys) if rows <= BROADCAST_KEYS else keys.hint("shuffle_hash")
 
-def current_pages(
-    spark: SparkSession, root: str, kinds: list[str] | None = None, tables=PAGE_TABLES, by_key: bool = False
-) -> DataFrame:
-    """Current copies of the pages of the given kinds (all kinds by default).
-
-    A page can change its kind between fetches, so the current copy is chosen
-    among all copies and its kind decides.  With ``by_key`` the caller looks
-    pages up by key, and a page that ever had one of the kinds is returned
-    whatever its current kind is.  Only keys that had one of the kinds are
-    de-duplicated; finding them reads no bodies.
-    """
-    pages = read_pages(spark, root, tables)
-    if not kinds:
-        return latest_pages(pages)
-    wanted = F.col("kind").isin(*kinds)
-    keys = read_pages(spark, root, tables).filter(wanted).select("page_key").distinct()
-    current = latest_pages(pages.join(keys, "page_key", "left_semi"))
-    return current if by_key else current.filter(wanted)
+    of_kind = F.col("kind").isin(*kinds) if kinds else F.lit(True)
+    found = pages.filter(of_kind).join(by_key(lookup, size), "page_key", "left" if wanted is None else "inner")
+    alone = F.col("_ties").isNull() | (F.col("fetched_at").eqNullSafe(F.col("_newest")) & (F.col("_ties") == 1))
+    current = found.filter(alone).select(*PAGE_COLUMNS, *context)
+    if tied:
+        rivals = pages.join(by_key(lookup.filter(F.col("_ties") > 1), tied), "page_key").filter(F.col("fetched_at").eqNullSafe(F.col("_newest")))
+        greatest = rivals.groupBy("page_key", "fetched_at", *context).agg(F.max(F.struct("html", "url", "kind")).alias("_last"))
+        chosen = greatest.select("page_key", "_last.url", "_last.kind", "fetched_at", "_last.html", *context)
+        current = current.unionByName(chosen.filter(of_kind))
+    return current
 
 
-def is_truncated(html: Column | str = "html") -> Column:
-    """A stored body without a closing ``</html>`` was cut off."""
-    html = F.col(html) if isinstance(html, str) else html
-    return ~html.contains("</html>")
+def _spread(pages: DataFrame) -> DataFrame:
+    """Deal chosen pages evenly: reading a page takes far longer than moving it,
+    and a scan gives out whole files."""
+    return pages.repartition("page_key")
 
 
-# -- archive upserts ----------------------------------------------------------
+def current_pages(spark: SparkSession, root: str, kinds: Sequence[str] | None = None, tables=PAGE_TABLES) -> DataFrame:
+    """Current copies of the pages of the given kinds (all kinds by default), ready to be parsed."""
+    return _spread(latest_pages(read_pages(spark, root, tables), kinds))
 
-# Hash buckets per page kind: a merge rewrites only the (kind, bucket) folders
-# its batch touches.  Size it so a bucket holds a few hundred MB of pages.
-ARCHIVE_BUCKETS = 16
 
+def linked_pages(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The current copies of the pages that ``wanted`` names by ``page_key``,
+    with its other columns, ready to be parsed.
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("page_key"), F.lit(buckets)).cast("int")
+    ``pages`` holds all stored copies; the wanted keys are applied to its scan,
+    so no other page moves.  Pages parsed earlier (see ``parse_pages``) are
+    current already and are looked up as they are.
+    """
+    if "html" not in pages.columns:
+        return pages.join(wanted.distinct(), "page_key")
+    return _spread(latest_pages(pages, wanted=wanted))
 
 
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds Parquet files.  Only a missing or empty folder
-    counts as absent; any other failure is raised, since taking stored rows for
-    absent would lose them."""
-    try:
-        spark.read.parquet(path)  # resolving the reader lists the folder and reads a footer
-        return True
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return False
+def is_truncated(html: Column | str = "html") -> Column:
+    """A stored body without a closing ``</html>`` was cut off."""
+    html = F.col(html) if isinstance(html, str) else html
+    return ~html.contains("</html>")
 
 
-def committed_batches(spark: SparkSession, archive_path: str) -> set[str]:
-    """Batch ids whose merge completed (one small marker file per batch)."""
-    path = f"{archive_path}/_commits"
-    if not folder_exists(spark, path):
-        return set()
-    return {r["batch_id"] for r in spark.read.parquet(path).select("batch_id").collect()}
+# -- archive upserts ----------------------------------------------------------
 
+_ARCHIVE = "page_key string, url string, fetched_at timestamp_ntz, html string, digest long, kind string"
+# An archive of more folders than this is compacted after a merge.
+MAX_FOLDERS = 64
 
-def _stored(spark: SparkSession, archive_path: str, buckets: list[int] | None = None) -> DataFrame:
-    data = f"{archive_path}/pages"
-    if not folder_exists(spark, data):
-        schema = "page_key string, url string, kind string, fetched_at timestamp_ntz, html string"
-        return spark.createDataFrame([], schema)
-    stored = spark.read.parquet(data)
-    if buckets is not None:
-        stored = stored.filter(F.col("bucket").isin(*buckets))
-    return stored.select(*PAGE_COLUMNS)
 
+def _digest() -> Column:
+    """Tells copies with the same fetch time apart without reading bodies."""
+    return F.xxhash64("html")
 
-def page_buckets(pages: DataFrame, buckets: int = ARCHIVE_BUCKETS) -> list[int]:
-    """The archive buckets the given pages fall in (at most ``buckets`` values)."""
-    return [r["bucket"] for r in pages.select(_bucket(buckets).alias("bucket")).distinct().collect()]
 
+def read_archive(spark: SparkSession, archive_path: str, wanted: DataFrame | None = None) -> DataFrame:
+    """The archive's current copies (empty when nothing was merged yet), or those that ``wanted`` names."""
+    stored = read_commits(spark, archive_path, live(commits(spark, archive_path)), _ARCHIVE)
+    return latest_pages(stored.select(*PAGE_COLUMNS), wanted=wanted)
 
-def read_archive(spark: SparkSession, archive_path: str, buckets: list[int] | None = None) -> DataFrame:
-    """The archive's current copies (empty when nothing was merged yet);
-    with ``buckets``, only those hash buckets are read (partition pruning).
 
-    A page whose kind changed between fetches can leave its superseded copy
-    in the old kind's folder until that folder is next rewritten; reading
-    resolves it with the same ordering as the merge.
-    """
-    return latest_pages(_stored(spark, archive_path, buckets))
+def new_copies(spark: SparkSession, pages: DataFrame, archive_path: str, known: Sequence[Commit] | None = None) -> DataFrame:
+    """``page_key, fetched_at, digest`` of every copy in ``pages`` that the
+    archive lacks and that is not older than what it has of the page."""
+    known = live(commits(spark, archive_path)) if known is None else known
+    incoming = pages.filter(F.col("html").isNotNull() & F.col("fetched_at").isNotNull())
+    incoming = incoming.select("page_key", "fetched_at", _digest().alias("digest")).distinct()
+    if not known:
+        return incoming
+    stored = read_commits(spark, archive_path, known, _ARCHIVE).select(
+        "page_key", F.col("fetched_at").alias("_at"), F.col("digest").alias("_digest")
+    )
+    same = (F.col("fetched_at") == F.col("_at")) & (F.col("digest") == F.col("_digest"))
+    by_key = incoming["page_key"] == stored["page_key"]
+    return incoming.join(stored, by_key & ((F.col("_at") > F.col("fetched_at")) | same), "left_anti")
 
 
 def merge_batch(
@@ -134,66 +146,55 @@ def merge_batch(
     batch: DataFrame,
     archive_path: str,
     batch_id: str,
-    buckets: int = ARCHIVE_BUCKETS,
-    committed: set[str] | None = None,
+    known: list[Commit] | None = None,
+    fresh: DataFrame | None = None,
 ) -> None:
     """Upsert one batch of fetched pages into the archive.
 
     A NULL body changes nothing; a page absent from the archive is added; a
     stored copy is replaced by a later fetch, or by an equal fetch time with a
-    greater body.  Only the (kind, bucket) folders the batch touches are
-    rewritten: their merged rows are first written to a staging folder, then
-    swapped in by dynamic partition overwrite, then the batch is marked
-    committed.  Merging is idempotent, so a batch merged again (or resumed
-    after a stop) leaves the archive as it was.  ``committed`` may pass the
-    already committed batch ids, read once by the caller.
+    greater body.  What is new is decided row by row against the keys, fetch
+    times and digests in the archive, and only new copies are written, by kind.
+    So a batch merged again adds nothing, rows that arrive late for an earlier
+    batch are found, and a stopped merge is simply run again.
+
+    ``known`` may pass the archive's commits and ``fresh`` the result of
+    ``new_copies``, each read once by a caller that merges many batches.
     """
-    data = f"{archive_path}/pages"
-    staging = f"{archive_path}/_staging/{batch_id}"
-    committed = committed_batches(spark, archive_path) if committed is None else committed
-    if batch_id in committed:
-        return
-    if not folder_exists(spark, f"{staging}_complete"):
-        incoming = batch.filter(F.col("html").isNotNull()).select(*PAGE_COLUMNS).withColumn("bucket", _bucket(buckets))
-        touched = [(r["kind"], r["bucket"]) for r in incoming.select("kind", "bucket").distinct().collect()]
-        stored = _stored(spark, archive_path) if committed else None
-        if touched and stored is not None:
-            wanted = F.lit(False)
-            for kind, bucket in touched:
-                wanted = wanted | ((F.col("kind") == kind) & (F.col("bucket") == bucket))
-            stored = spark.read.parquet(data).filter(wanted).select(*PAGE_COLUMNS)
-            merged = latest_pages(stored.unionByName(incoming.select(*PAGE_COLUMNS)))
-        else:
-            merged = latest_pages(incoming.select(*PAGE_COLUMNS))
-        merged.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").parquet(staging)
-        # Written last: staging left by a stopped run has no such marker and is written anew.
-        spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(f"{staging}_complete")
-    (
-        spark.read.parquet(staging)
-        .repartition("kind", "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("kind", "bucket")
-        .parquet(data)
-    )
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{archive_path}/_commits")
-    committed.add(batch_id)
+    known = commits(spark, archive_path) if known is None else known
+    fresh = materialize(new_copies(spark, batch, archive_path, live(known))) if fresh is None else fresh
+    wanted = fresh.select("page_key", F.col("fetched_at").alias("_at"), F.col("digest").alias("_digest"))
+    copies = latest_pages(batch, wanted=wanted).withColumn("digest", _digest())
+    copies = copies.filter((F.col("fetched_at") == F.col("_at")) & (F.col("digest") == F.col("_digest"))).drop("_at", "_digest")
+    known.append(commit(archive_path, batch_id, copies, len(known) + 1, ["kind"]))
+
 
+def compact(spark: SparkSession, archive_path: str) -> None:
+    """Join all folders of the archive into one that holds current copies only."""
+    known = commits(spark, archive_path)
+    if len(live(known)) > 1:
+        current = read_archive(spark, archive_path).withColumn("digest", _digest())
+        commit(archive_path, "compacted", current, len(known) + 1, ["kind"], live(known))
 
-def merge_by_month(spark: SparkSession, pages: DataFrame, archive_path: str, buckets: int = ARCHIVE_BUCKETS) -> DataFrame:
+
+def merge_by_month(spark: SparkSession, pages: DataFrame, archive_path: str) -> DataFrame:
     """Merge ``pages`` into the archive one calendar month of ``fetched_at``
-    at a time, oldest first, skipping months already committed (so a stopped
-    run resumes from the last committed month); return the archive."""
-    months = [
-        r["month"]
-        for r in pages.select(F.date_trunc("month", "fetched_at").alias("month")).distinct().orderBy("month").collect()
-        if r["month"] is not None
-    ]
-    committed = committed_batches(spark, archive_path)
-    for month in months:
-        start = F.lit(month.strftime("%Y-%m-01 00:00:00")).cast("timestamp_ntz")
-        batch = pages.filter((F.col("fetched_at") >= start) & (F.col("fetched_at") < F.add_months(start, 1).cast("timestamp_ntz")))
-        merge_batch(spark, batch, archive_path, month.strftime("%Y-%m"), buckets, committed)
+    at a time, oldest first; return the archive.
+
+    Only months that hold copies new to the archive are merged: after a stop
+    the run goes on where it was, and pages fetched late in a month that was
+    merged before still arrive.
+    """
+    known = commits(spark, archive_path)
+    month = F.substring(F.col("fetched_at").cast("string"), 1, 7)
+    fresh = materialize(new_copies(spark, pages, archive_path, live(known)).withColumn("month", month))
+    for (start,) in fresh.select("month").distinct().orderBy("month").collect():
+        # A range of fetch times reaches the scan, so other months are not read.
+        first = F.lit(f"{start}-01 00:00:00").cast(pages.schema["fetched_at"].dataType)
+        batch = pages.filter((F.col("fetched_at") >= first) & (F.col("fetched_at") < F.add_months(first, 1).cast(pages.schema["fetched_at"].dataType)))
+        merge_batch(spark, batch, archive_path, start, known, fresh.filter(F.col("month") == start))
+    if len(live(known)) > MAX_FOLDERS:
+        compact(spark, archive_path)
     return read_archive(spark, archive_path)
 
 

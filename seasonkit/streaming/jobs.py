@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from seasonkit.operators.records import FIELDS_TYPE, explode_records
 from seasonkit.plans import datasets, feeds as feed_plans, features
-from seasonkit.session import work_dir
+from seasonkit.session import materialize, work_dir
 from seasonkit.sources import archive
 from seasonkit.sources import feeds as feed_source
-from seasonkit.streaming.upsert import bucket_of, read_rows, replace_buckets
+from seasonkit.sources.commits import commit, commits, live, read_commits
+from seasonkit.streaming.upsert import read_rows, replace_rows
 
 SEASON_ROW_SCHEMA = ", ".join(f"{c} {t}" for c, t in datasets.SEASON_TYPES.items()) + ", page_key string"
 CURRENT_SCHEMA = "feed string, season bigint, page bigint, response_id bigint, requested_at timestamp_ntz, total bigint"
@@ -28,6 +29,9 @@ RECORD_SCHEMA = (
     "feed string, season bigint, page bigint, response_id bigint, requested_at timestamp_ntz, "
     f"total bigint, record_index int, fields {FIELDS_TYPE}"
 )
+RESPONSE_KEY = ["feed", "season", "page"]
+# Season rows are stored by a hash of their player, so that a batch reads its own players' buckets only.
+PLAYER_BUCKETS = 64
 
 
 def _run(stream: DataFrame, apply, checkpoint: str) -> None:
@@ -57,22 +61,15 @@ def _file_stream(spark: SparkSession, path: str, files_per_batch: int) -> DataFr
 
 
 def apply_season_pages(spark: SparkSession, batch: DataFrame, state: str, batch_id: str, start: int, end: int) -> None:
-    """Merge a batch of stored pages: keep each season page's current copy and
-    replace every row a page produced when a newer copy lands."""
-    pages = batch.filter((F.col("kind") == "season") & F.col("html").isNotNull()).select(*archive.PAGE_COLUMNS)
+    """Merge a batch of stored pages: replace every row a page produced when a
+    newer copy of it lands, also one that is no season page any more."""
     pages_state = f"{state}/pages"
+    pages = batch.select(*archive.PAGE_COLUMNS)
     archive.merge_batch(spark, pages, pages_state, batch_id)
-    current = archive.read_archive(spark, pages_state, archive.page_buckets(pages))
-    # Pages of this batch that are now the current copy: their rows are redone.
-    changed = current.join(pages.select("page_key", "fetched_at", "html"), ["page_key", "fetched_at", "html"], "left_semi")
-    new_rows = datasets.player_fantasy_year(changed, start, end, keep_page_key=True).withColumn("bucket", bucket_of(["page_key"]))
-    touched = changed.select(bucket_of(["page_key"]).alias("bucket"))
-    keys = changed.select("page_key")
-
-    def content(old: DataFrame) -> DataFrame:
-        return old.join(keys, "page_key", "left_anti").unionByName(new_rows)
-
-    replace_buckets(spark, f"{state}/rows", batch_id, touched, content, SEASON_ROW_SCHEMA)
+    keys = pages.filter(F.col("html").isNotNull()).select("page_key")
+    current = materialize(archive.read_archive(spark, pages_state, keys))
+    rows = datasets.player_fantasy_year(current, start, end, keep_page_key=True)
+    replace_rows(spark, f"{state}/rows", batch_id, current.select("page_key"), rows, SEASON_ROW_SCHEMA)
 
 
 def stream_season_rows(
@@ -91,7 +88,7 @@ def stream_season_rows(
         apply_season_pages(spark, batch, state, f"epoch-{epoch}", start, end)
 
     _run(_file_stream(spark, pages_path, files_per_batch), apply, checkpoint)
-    return read_rows(spark, f"{state}/rows", SEASON_ROW_SCHEMA).select(*datasets.SEASON_COLUMNS)
+    return read_rows(spark, f"{state}/rows", ["page_key"], SEASON_ROW_SCHEMA).select(*datasets.SEASON_COLUMNS)
 
 
 # -- feed records ------------------------------------------------------------------
@@ -104,30 +101,21 @@ def apply_feed_responses(spark: SparkSession, batch: DataFrame, state: str, batc
     errors = feed_source.response_errors(batch)
     errors.write.mode("overwrite").parquet(f"{state}/errors/batch={batch_id}")
 
-    key = ["feed", "season", "page"]
     candidates = feed_source.current_responses(batch.select(*feed_source.RESPONSE_COLUMNS), with_body=True)
     # The current response of each page so far, kept apart from the records
     # because a response with an empty Data array leaves no record behind.
-    stored = read_rows(spark, f"{state}/current", CURRENT_SCHEMA).select(*key, "requested_at", "response_id")
-    newer = candidates.join(stored.withColumnsRenamed({"requested_at": "_at", "response_id": "_id"}), key, "left")
+    stored = read_rows(spark, f"{state}/current", RESPONSE_KEY, CURRENT_SCHEMA).select(*RESPONSE_KEY, "requested_at", "response_id")
+    newer = candidates.join(stored.withColumnsRenamed({"requested_at": "_at", "response_id": "_id"}), RESPONSE_KEY, "left")
+    # Not older: after a stop between the two writes below, the batch's own responses are there already.
     newer = newer.filter(
         F.col("_at").isNull()
         | (F.col("requested_at") > F.col("_at"))
-        | ((F.col("requested_at") == F.col("_at")) & (F.col("response_id") < F.col("_id")))
-    ).drop("_at", "_id")
-    new_records = explode_records(newer.select(*key, "response_id", "requested_at", "total", "body")).withColumn("bucket", bucket_of(key))
-    new_current = newer.select(*key, "response_id", "requested_at", "total").withColumn("bucket", bucket_of(key))
-    touched = newer.select(bucket_of(key).alias("bucket"))
-    keys = newer.select(*key)
-
-    def records(old: DataFrame) -> DataFrame:
-        return old.join(keys, key, "left_anti").unionByName(new_records)
-
-    def current(old: DataFrame) -> DataFrame:
-        return old.join(keys, key, "left_anti").unionByName(new_current)
-
-    replace_buckets(spark, f"{state}/records", batch_id, touched, records, RECORD_SCHEMA)
-    replace_buckets(spark, f"{state}/current", batch_id, touched, current, CURRENT_SCHEMA)
+        | ((F.col("requested_at") == F.col("_at")) & (F.col("response_id") <= F.col("_id")))
+    )
+    newer = materialize(newer.select(*RESPONSE_KEY, "response_id", "requested_at", "total", "body"))
+    keys = newer.select(*RESPONSE_KEY)
+    replace_rows(spark, f"{state}/records", batch_id, keys, explode_records(newer), RECORD_SCHEMA)
+    replace_rows(spark, f"{state}/current", batch_id, keys, newer.drop("body"), CURRENT_SCHEMA)
 
 
 def stream_feed_records(
@@ -148,7 +136,7 @@ def stream_feed_records(
         apply_feed_responses(spark, batch, state, f"epoch-{epoch}")
 
     _run(_file_stream(spark, responses_path, files_per_batch), apply, checkpoint)
-    recs = read_rows(spark, f"{state}/records", RECORD_SCHEMA)
+    recs = read_rows(spark, f"{state}/records", RESPONSE_KEY, RECORD_SCHEMA)
     columns = feed_plans.FEEDS[feed][0]
     return feed_plans.rows_from_records(recs, feed, start, end, columns)
 
@@ -156,31 +144,28 @@ def stream_feed_records(
 # -- running-back features ---------------------------------------------------------
 
 
+def _feature_schema(rows: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
+
+
 def apply_season_rows(spark: SparkSession, batch: DataFrame, teams: DataFrame, state: str, batch_id: str) -> None:
-    """Add a batch of player seasons and rewrite the feature rows it can
+    """Add a batch of player seasons and replace the feature rows it can
     affect: for each player, seasons from the earliest new season minus one
     on.  Earlier rows of the player and other players stay as they were."""
     rows = batch.select(*features.SEASON_COLUMNS)
-    # Season rows never change once they arrive: each batch adds its own
-    # folder (rewritten whole on a replay), bucketed by player for pruning.
-    seasons_table = f"{state}/seasons"
-    with_bucket = rows.withColumn("bucket", bucket_of(["player_link"]))
-    with_bucket.write.mode("overwrite").partitionBy("bucket").parquet(f"{seasons_table}/batch={batch_id}")
-    touched = rows.select(bucket_of(["player_link"]).alias("bucket"))
-    buckets = [r["bucket"] for r in touched.distinct().collect()]
-
-    affected = rows.groupBy("player_link").agg((F.min("year") - 1).alias("_from"))
-    stored = spark.read.parquet(seasons_table).filter(F.col("bucket").isin(*buckets))
+    bucket = F.pmod(F.xxhash64("player_link"), F.lit(PLAYER_BUCKETS)).cast("int")
+    table = f"{state}/seasons"
+    done = commits(spark, table)
+    if all(c.batch != batch_id for c in done):
+        done.append(commit(table, batch_id, rows.withColumn("bucket", bucket), len(done) + 1, ["bucket"]))
+    touched = [r.bucket for r in rows.select(bucket.alias("bucket")).distinct().collect()]
+
+    affected = materialize(rows.groupBy("player_link").agg((F.min("year") - 1).alias("_from")))
+    stored = read_commits(spark, table, live(done), f"{_feature_schema(rows)}, bucket int").filter(F.col("bucket").isin(*touched))
     history = stored.select(*features.SEASON_COLUMNS).join(affected.select("player_link"), "player_link", "left_semi")
-    fresh = features.rb_features(history, teams).join(affected, "player_link")
-    fresh = fresh.filter(F.col("player_year") >= F.col("_from")).drop("_from").withColumn("bucket", bucket_of(["player_link"]))
-    feature_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fresh.drop("bucket").schema.fields)
-
-    def content(old: DataFrame) -> DataFrame:
-        kept = old.join(affected, "player_link", "left").filter(F.col("_from").isNull() | (F.col("player_year") < F.col("_from")))
-        return kept.drop("_from").unionByName(fresh)
-
-    replace_buckets(spark, f"{state}/features", batch_id, touched, content, feature_schema)
+    fresh = features.rb_features(history, teams).join(affected, "player_link").filter("player_year >= _from").select(*features.RB_COLUMNS)
+    seasons = history.join(affected, "player_link").filter("year >= _from").select("player_link", F.col("year").alias("player_year"))
+    replace_rows(spark, f"{state}/features", batch_id, seasons, fresh, _feature_schema(fresh))
 
 
 def stream_rb_features(
@@ -198,5 +183,5 @@ def stream_rb_features(
         apply_season_rows(spark, batch, teams, state, f"epoch-{epoch}")
 
     _run(_file_stream(spark, seasons_path, files_per_batch), apply, checkpoint)
-    schema = ", ".join(f"{c} string" for c in features.RB_COLUMNS)
-    return read_rows(spark, f"{state}/features", schema).select(*features.RB_COLUMNS)
+    schema = _feature_schema(features.rb_features(spark.read.parquet(seasons_path).limit(0), teams.limit(0)))
+    return read_rows(spark, f"{state}/features", ["player_link", "player_year"], schema).select(*features.RB_COLUMNS)

@@ -1,88 +1,51 @@
-"""Keyed upserts into bucketed Parquet tables, for ``foreachBatch`` sinks.
+"""Keyed upserts for ``foreachBatch`` sinks.
 
-A table is a folder of Parquet files partitioned by ``bucket`` (a hash of
-the key).  Each micro-batch rewrites only the buckets it touches: their new
-content is written to a staging folder first, then swapped in with dynamic
-partition overwrite, then the batch id is recorded.  A batch whose id is
-recorded is skipped, and a batch whose staging folder is complete is swapped
-in again without recomputation, so a restart after a stop neither loses nor
-repeats rows.
+Every micro-batch is one commit (see ``seasonkit.sources.commits``): the new rows
+of the keys that it touches, and a marker row for each of these keys.  The rows
+of a key are those of the last commit that has its marker, so a batch writes only
+what changed, and a key whose rows all went away leaves none.  A batch that was
+committed is skipped, so a restart after a stop neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonkit.sources.archive import folder_exists
+from seasonkit.sources.commits import commit, commits, live, read_commits
 
-DEFAULT_BUCKETS = 16
+# A table of more folders than this is compacted by the next batch.
+MAX_FOLDERS = 64
 
 
-def bucket_of(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def read_rows(spark: SparkSession, table: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The table's current rows (an empty frame of ``schema`` before the first batch)."""
+    stored = read_commits(spark, table, live(commits(spark, table)), f"{schema}, _marker boolean, _commit long")
+    last = stored.filter("_marker").groupBy(*keys).agg(F.max("_commit").alias("_last"))
+    last = last.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    rows = stored.filter("NOT _marker")
+    same = F.col("_commit") == F.col("_last")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    return rows.join(last, same, "left_semi").drop("_marker", "_commit")
 
 
-def is_committed(spark: SparkSession, table: str, batch_id: str) -> bool:
-    marks = f"{table}/_commits"
-    if not folder_exists(spark, marks):
-        return False
-    return not spark.read.parquet(marks).filter(F.col("batch_id") == batch_id).isEmpty()
-
-
-def mark_committed(spark: SparkSession, table: str, batch_id: str) -> None:
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{table}/_commits")
-
-
-def read_rows(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All rows of the table, with their ``bucket`` (an empty frame of
-    ``schema`` plus ``bucket`` before the first write)."""
-    data = f"{table}/rows"
-    if not folder_exists(spark, data):
-        return spark.createDataFrame([], f"{schema}, bucket int")
-    return spark.read.parquet(data).filter(~F.col("_placeholder")).drop("_placeholder")
-
-
-def replace_buckets(
-    spark: SparkSession,
-    table: str,
-    batch_id: str,
-    touched: DataFrame,
-    new_content: Callable[[DataFrame], DataFrame],
-    schema: str,
-) -> None:
-    """Rewrite the buckets listed in ``touched`` (one ``bucket`` column).
-
-    ``new_content(old_rows)`` receives the table's current rows of those
-    buckets and returns their complete new content, with a ``bucket`` column.
-    Each touched bucket also gets one placeholder row, so a bucket whose rows
-    all went away is still rewritten (readers skip placeholders).
-    """
-    if is_committed(spark, table, batch_id):
+def replace_rows(spark: SparkSession, table: str, batch: str, keys: DataFrame, rows: DataFrame, schema: str) -> None:
+    """Let ``rows`` take the place of all stored rows of ``keys``."""
+    done = commits(spark, table)
+    if any(c.batch == batch for c in done):
         return
-    staging = f"{table}/_staging/{batch_id}"
-    if not folder_exists(spark, f"{staging}_complete"):
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-        old = read_rows(spark, table, schema)
-        old = old.filter(F.col("bucket").isin(*buckets)) if buckets else old.limit(0)
-        content = new_content(old).withColumn("_placeholder", F.lit(False))
-        placeholders = spark.createDataFrame([(b,) for b in buckets], "bucket int")
-        for field in content.schema.fields:
-            if field.name not in ("bucket", "_placeholder"):
-                placeholders = placeholders.withColumn(field.name, F.lit(None).cast(field.dataType))
-        placeholders = placeholders.withColumn("_placeholder", F.lit(True))
-        content.unionByName(placeholders).write.mode("overwrite").parquet(staging)
-        # Written last: staging left by a stopped run has no such marker and is written anew.
-        spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("overwrite").parquet(f"{staging}_complete")
-    staged = spark.read.parquet(staging)
-    if not staged.isEmpty():
-        (
-            staged.repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(f"{table}/rows")
+
+    def write(name: str, marked: DataFrame, content: DataFrame, replaces=()) -> None:
+        number = len(done) + 1
+        both = content.withColumn("_marker", F.lit(False)).unionByName(
+            marked.distinct().withColumn("_marker", F.lit(True)), allowMissingColumns=True
         )
-    mark_committed(spark, table, batch_id)
+        done.append(commit(table, name, both.withColumn("_commit", F.lit(number).cast("long")), number, replaces=replaces))
+
+    write(batch, keys, rows)
+    if len(live(done)) > MAX_FOLDERS:
+        current = read_rows(spark, table, keys.columns, schema)
+        write("compacted", current.select(*keys.columns), current, live(done))

@@ -14,7 +14,9 @@ from seasonkit import jobs
 from seasonkit.plans import features
 from seasonkit.plans.model import holdout_error
 from seasonkit.sources import csv
+from seasonkit.sources.commits import commits
 from seasonkit.streaming import jobs as streams
+from seasonkit.streaming import upsert
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, scratch_dir):
@@ -182,24 +184,39 @@ def test_stream_restarts_repeat_nothing(spark, odd, scratch_dir):
     assert first == again == bag(jobs.player_fantasy_week(spark, odd).collect())
 
 
-def test_feature_stream_rewrites_only_touched_buckets(spark, odd, scratch_dir):
-    import os
-
+def test_feature_stream_writes_only_affected_seasons(spark, odd, scratch_dir):
     seasons = spark.read.parquet(f"{odd}/fantasy_seasons.parquet")
     teams = spark.read.parquet(f"{odd}/team_seasons.parquet")
-    one = seasons.select("player_link").distinct().orderBy("player_link").first()[0]
-    seasons.filter(F.col("player_link") != one).coalesce(1).write.parquet(f"{scratch_dir}/incoming")
+    careers = seasons.groupBy("player_link").agg(F.max("year").alias("last"), F.count_distinct("year").alias("years"))
+    one, year, _ = careers.filter("years > 4").orderBy("player_link").first()
+    late = (F.col("player_link") == one) & (F.col("year") == year)
+    seasons.filter(~late).coalesce(1).write.parquet(f"{scratch_dir}/incoming")
     state = f"{scratch_dir}/state"
     streams.stream_rb_features(spark, f"{scratch_dir}/incoming", teams, state=state)
-
-    def files():
-        root = f"{state}/features/rows"
-        return {d: sorted(os.listdir(f"{root}/{d}")) for d in os.listdir(root) if d.startswith("bucket=")}
-
-    before = files()
-    seasons.filter(F.col("player_link") == one).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/incoming")
+    seasons.filter(late).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/incoming")
     out = streams.stream_rb_features(spark, f"{scratch_dir}/incoming", teams, state=state)
-    after = files()
-    changed = {b for b in after if after[b] != before.get(b)}
-    assert len(changed) <= 1  # only the late player's bucket was rewritten
+    last = commits(spark, f"{state}/features")[-1]
+    written = spark.read.parquet(f"{state}/features/data/{last.folder}").collect()
+    assert written and all(r.player_link == one and r.player_year >= year - 1 for r in written)
     assert bag(out.collect()) == bag(features.rb_features(seasons, teams).collect())
+
+
+def test_streamed_page_that_changes_its_kind_loses_its_rows(spark, sf001, scratch_dir):
+    pages = spark.read.parquet(f"{sf001}/player_pages.parquet").filter("kind = 'season' AND html IS NOT NULL").limit(2)
+    pages.coalesce(1).write.parquet(f"{scratch_dir}/incoming")
+    state = f"{scratch_dir}/state"
+    before = streams.stream_season_rows(spark, f"{scratch_dir}/incoming", state=state)
+    assert not before.isEmpty()
+    later = pages.withColumn("kind", F.lit("player")).withColumn("fetched_at", F.expr("fetched_at + interval 900 days"))
+    later.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/incoming")
+    assert streams.stream_season_rows(spark, f"{scratch_dir}/incoming", state=state).isEmpty()
+
+
+def test_upserts_compact_and_drop_emptied_keys(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(upsert, "MAX_FOLDERS", 2)
+    table, schema = f"{scratch_dir}/table", "k string, v int"
+    for i, rows in enumerate([[("a", 1), ("a", 2), (None, 3)], [("a", 4)], [("b", 5)], [(None, 6)]]):
+        content = spark.createDataFrame(rows, schema)
+        upsert.replace_rows(spark, table, str(i), content.select("k"), content, schema)
+    upsert.replace_rows(spark, table, "4", spark.createDataFrame([("a",)], "k string"), spark.createDataFrame([], schema), schema)
+    assert {tuple(r) for r in upsert.read_rows(spark, table, ["k"], schema).collect()} == {("b", 5), (None, 6)}
