@@ -12,7 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonkit.plans import checks as check_plans
 from seasonkit.plans import datasets as dataset_plans
+from seasonkit.plans import draft as draft_plans
 from seasonkit.plans import features as feature_plans
 from seasonkit.plans import feeds as feed_plans
 from seasonkit.plans import model as model_plans
@@ -49,6 +51,16 @@ def receiver_features(spark: SparkSession, root: str) -> DataFrame:
     return feature_plans.receiver_features(_seasons(spark, root), _teams(spark, root))
 
 
+def receiver_career_features(spark: SparkSession, root: str) -> DataFrame:
+    """Career totals and means of every qualifying receiver season."""
+    return feature_plans.receiver_career_features(_seasons(spark, root), _teams(spark, root))
+
+
+def warehouse_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of the season and team tables that would multiply or lose feature rows."""
+    return check_plans.warehouse_errors(_seasons(spark, root), _teams(spark, root))
+
+
 def season_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """Exact next and previous season values of every player season."""
     return feature_plans.season_neighbours(_seasons(spark, root))
@@ -268,6 +280,11 @@ def adp_year(spark: SparkSession, root: str) -> DataFrame:
     return _feed(spark, root, "adp")
 
 
+def draft_value(spark: SparkSession, root: str) -> DataFrame:
+    """Draft position against season points of every drafted player."""
+    return draft_plans.draft_value(adp_year(spark, root), player_fantasy_week(spark, root))
+
+
 def feed_columns(spark: SparkSession, root: str) -> DataFrame:
     """Flattened fields of every feed with the seasons they span."""
     current = feeds.current_responses(feeds.read_feed_responses(spark, root), with_body=True)
