@@ -30,6 +30,13 @@ _powers = np.ones(1, np.uint64)
 _inverse_powers = np.ones(1, np.uint64)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in small pieces, so that what is made of a whole batch is never held together."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def text_bytes(column: pa.Array) -> Iterator[np.ndarray]:
     """The UTF-8 bytes of each text of a string column; a null is empty."""
     column = column.cast(pa.large_binary()) if not pa.types.is_large_binary(column.type) else column

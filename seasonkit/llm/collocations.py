@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonkit.llm.arrays import paired, run_codes, signed, text_bytes, word_bounds, word_codes
+from seasonkit.llm.arrays import paired, run_codes, signed, slices, text_bytes, word_bounds, word_codes
 from seasonkit.llm.tables import stored
 
 MAX_WORDS = 4
@@ -36,11 +36,11 @@ _GAPS[[0x20, 0x09]] = True
 # Bits of a filter, kept as 64-bit words: 16 MB, whatever the corpus.
 _FILTER_BITS = 27
 # Bytes of chunks counted together.
-_BLOCK = 8 << 20
+_BLOCK = 3 << 20
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         rows, chunks, tails = [], [], []
         for row, data in enumerate(text_bytes(batch.column("text"))):
             raw = data.tobytes().lower()
@@ -58,9 +58,10 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Phrases:
-    """The phrases of many chunks: ``codes[k - 1][i]`` stands for the ``k`` words from word ``i`` on."""
+    """The phrases of up to ``longest`` words in many chunks: ``codes[k - 1][i]``
+    stands for the ``k`` words from word ``i`` on."""
 
-    def __init__(self, table: pa.Table) -> None:
+    def __init__(self, table: pa.Table, longest: int) -> None:
         chunks = table.column("chunk").to_pylist()
         self.text = b"\n".join(chunks)
         data = np.frombuffer(self.text, np.uint8)
@@ -77,7 +78,7 @@ class _Phrases:
         seeds = np.array([word_codes(x, np.array([0]), np.array([len(x)]))[0] for x in names], np.uint64)
         words = word_codes(data, self.starts, self.ends)
         self.codes, self.whole = [paired(seeds[self.lang], words)], [np.ones(len(words), bool)]
-        for k in range(1, MAX_WORDS):
+        for k in range(1, longest):
             self.codes.append(paired(self.codes[-1][:-1], words[k:]))
             self.whole.append(piece[k:] == piece[: len(piece) - k])
 
@@ -90,16 +91,16 @@ class _Phrases:
         return codes, places[first], counts
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Phrases]:
+def _blocks(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[_Phrases]:
     held, size = [], 0
-    for batch in batches:
+    for batch in slices(batches):
         held.append(batch)
         size += batch.nbytes
         if size >= _BLOCK:
-            yield _Phrases(pa.Table.from_batches(held))
+            yield _Phrases(pa.Table.from_batches(held), longest)
             held, size = [], 0
     if size:
-        yield _Phrases(pa.Table.from_batches(held))
+        yield _Phrases(pa.Table.from_batches(held), longest)
 
 
 def _held(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -108,24 +109,24 @@ def _held(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _filter(chunks: DataFrame, codes_of: Callable[[_Phrases], tuple], min_count: int):
+def _filter(chunks: DataFrame, codes_of: Callable[[_Phrases], tuple], longest: int, min_count: int):
     """Broadcast a filter of the codes that occur at least ``min_count`` times."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for phrases in _blocks(batches):
+        for phrases in _blocks(batches, longest):
             codes, _, counts = codes_of(phrases)
             yield pa.RecordBatch.from_arrays([pa.array(signed(codes)), pa.array(counts)], names=["code", "n"])
 
     place = F.shiftrightunsigned("code", 64 - _FILTER_BITS)
-    rows = (
+    slots = (
         chunks.mapInArrow(run, "code long, n long")
         .groupBy("code")
         .agg(F.sum("n").alias("n"))
         .filter(F.col("n") >= min_count)
         .groupBy(F.shiftright(place, 6).alias("slot"))
         .agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(code, {64 - _FILTER_BITS}) & 63 AS INT))")).alias("bits"))
-        .toArrow()  # at most one row for each 64 bits of the filter
     )
+    rows = stored(slots).toArrow()  # at most one row for each 64 bits of the filter
     bits = np.zeros(1 << (_FILTER_BITS - 6), np.uint64)
     bits[rows.column("slot").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
     return chunks.sparkSession.sparkContext.broadcast(bits)
@@ -134,16 +135,16 @@ def _filter(chunks: DataFrame, codes_of: Callable[[_Phrases], tuple], min_count:
 def _frequent_phrases(chunks: DataFrame, min_count: int) -> DataFrame:
     """``lang, words, phrase, n`` of every phrase that occurs ``min_count`` times;
     the row of 0 words holds the number of all words of a language."""
-    words = _filter(chunks, lambda p: p.counted(1, p.whole[0]), min_count)
+    words = _filter(chunks, lambda p: p.counted(1, p.whole[0]), 1, min_count)
 
     def pairs_of(phrases: _Phrases) -> tuple:
         known = _held(words.value, phrases.codes[0])
         return phrases.counted(2, known[:-1] & known[1:])
 
-    pairs = _filter(chunks, pairs_of, min_count)
+    pairs = _filter(chunks, pairs_of, 2, min_count)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for phrases in _blocks(batches):
+        for phrases in _blocks(batches, MAX_WORDS):
             known = [_held(words.value, phrases.codes[0]), phrases.whole[1] & _held(pairs.value, phrases.codes[1])]
             for _ in range(2, MAX_WORDS):
                 known.append(known[-1][:-1] & known[-1][1:])
