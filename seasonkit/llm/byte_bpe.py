@@ -22,15 +22,16 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonkit.llm.arrays import text_bytes
+from seasonkit.llm.arrays import slices, text_bytes
 
 # The split pattern of the byte-level vocabularies: contractions, words,
 # numbers and other signs with a leading space, then white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _GROUP = 256  # buckets for each bit of the summary
-_REMEMBERED = 500_000
 _SHORT = 64
+# Pre-tokens that a task remembers; at no more than _SHORT characters each, they take some 50 MB.
+_REMEMBERED = 200_000
 
 
 class RankQueue:
@@ -163,34 +164,41 @@ def _fields(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
 
 
-def encode_documents(documents: DataFrame, rank_file: str, keep: Sequence[str] = ("doc_id",), text_column: str = "text") -> DataFrame:
+def encode_documents(
+    documents: DataFrame, rank_file: str, keep: Sequence[str] = ("doc_id",), text_column: str = "text", decode: bool = False
+) -> DataFrame:
     """Encode every text; special tokens are ordinary text.
 
     Returns the columns named by ``keep``, ``n_tokens`` and ``token_ids``, the ids packed as
-    little-endian unsigned 32-bit integers, the form of token shards.  A null
-    or empty text has no tokens.  Rows are independent, so repeated ones give
+    little-endian unsigned 32-bit integers, the form of token shards; with
+    ``decode`` also ``decoded``, the bytes that the ids stand for, from the same
+    pass.  A null or empty text has no tokens, a very long one costs time in
+    proportion to its length.  Rows are independent, so repeated ones give
     repeated results.
     """
     content = _vocabulary(documents.sparkSession, rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _from_file(content.value)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [bpe.encode(t.tobytes().decode("utf-8", "replace")) for t in text_bytes(batch.column("_text"))]
-            sizes = pa.array([len(x) // 4 for x in ids], pa.int64())
-            yield _added(batch, "_text", {"n_tokens": sizes, "token_ids": pa.array(ids, pa.binary())})
+            columns = {"n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()), "token_ids": pa.array(ids, pa.binary())}
+            if decode:
+                columns["decoded"] = pa.array([bpe.decode(x) for x in ids], pa.binary())
+            yield _added(batch, "_text", columns)
 
     source = documents.select(*keep, F.col(text_column).alias("_text"))
-    return source.mapInArrow(run, f"{_fields(documents.select(*keep))}, n_tokens long, token_ids binary")
+    return source.mapInArrow(run, f"{_fields(documents.select(*keep))}, n_tokens long, token_ids binary" + ", decoded binary" * decode)
 
 
 def decode_documents(encoded: DataFrame, rank_file: str) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` stand for."""
+    """Add ``decoded``, the bytes that ``token_ids`` stand for; null and empty
+    ids give no bytes, and rows are independent."""
     content = _vocabulary(encoded.sparkSession, rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _from_file(content.value)
-        for batch in batches:
+        for batch in slices(batches):
             decoded = [bpe.decode(x.tobytes()) for x in text_bytes(batch.column("token_ids"))]
             yield _added(batch, "", {"decoded": pa.array(decoded, pa.binary())})
 

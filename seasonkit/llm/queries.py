@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonkit.llm import pairwise_quality as quality
-from seasonkit.llm.byte_bpe import decode_documents, encode_documents
+from seasonkit.llm.byte_bpe import encode_documents
 from seasonkit.llm.collocations import find_collocations
 from seasonkit.llm.exact_dedup import find_exact_duplicates
 from seasonkit.llm.lexical_search import search
@@ -105,9 +105,8 @@ def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = decode_documents(encode_documents(read_table(spark, folder, "documents"), ranks), ranks)
-    return decoded.select(
+    encoded = encode_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"), decode=True)
+    return encoded.select(
         "doc_id", "n_tokens", _hex_sha256("token_ids").alias("ids_sha256"), _hex_sha256("decoded").alias("decoded_sha256")
     )
 
