@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonkit.llm import pairwise_quality
-from seasonkit.llm.byte_bpe import decode_documents, encode_documents
+from seasonkit.llm.byte_bpe import encode_documents
 from seasonkit.llm.exact_dedup import drop_exact_duplicates
 from seasonkit.llm.queries import quality_model, tokenizer_file
 from seasonkit.llm.shingle_join import drop_near_duplicates
@@ -51,9 +51,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document; ``lossless`` if they decode to its text."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = encode_documents(docs, ranks, keep=["doc_id", "lang", "source", "text"])
+    encoded = encode_documents(docs, ranks, keep=["doc_id", "lang", "source", "text"], decode=True)
     lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decode_documents(encoded, ranks).select("doc_id", "lang", "source", "n_tokens", "token_ids", lossless.alias("lossless"))
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", lossless.alias("lossless"))
 
 
 STAGES = [
