@@ -304,7 +304,7 @@ def page_archive_merge(spark: SparkSession, root: str, archive_path: str | None
 def csv_export_round_trip(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Publish the typed season rows as CSV and read them back by header name
     with the declared column types."""
-    path = path or work_dir(spark, "player_fantasy_year_csv")
+    path = path or work_dir(spark, "player_fantasy_year_csv", uuid.uuid4().hex)
     rows = _season_rows(spark, root)
     csv.write_csv(rows, path)
     return csv.read_csv(spark, path, rows.schema)
@@ -333,6 +333,16 @@ def next_season_points_model(spark: SparkSession, root: str) -> DataFrame:
     return model_plans.next_season_points(_seasons(spark, root), _teams(spark, root))
 
 
+def points_model_holdout(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out error of the next-season model for each feature table of the second league."""
+    return model_plans.holdout_errors(read_table(spark, root, "league_seasons"), _teams(spark, root))
+
+
+def draft_board(spark: SparkSession, root: str, as_of: int = 2018) -> DataFrame:
+    """Running backs and receivers of the second league, ranked by next season's expected points."""
+    return draft_plans.draft_board(read_table(spark, root, "league_seasons"), _teams(spark, root), as_of)
+
+
 def parsed_archive(spark: SparkSession, root: str) -> DataFrame:
     """Current copies of all pages, parsed once for every page job."""
     return page_plans.parse_archive(archive.current_pages(spark, root))

@@ -12,6 +12,9 @@ model's value can be read off the result.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonkit.plans import features
+from seasonkit.session import materialize
 
 LABEL = "fantasy_points"
 # Identifiers and labels never used as inputs.
@@ -90,3 +94,51 @@ def holdout_error(scored: DataFrame) -> DataFrame:
         F.sqrt(F.avg(F.pow(F.col("baseline") - F.col("actual"), 2))).alias("baseline_rmse"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+# Weight of the penalty on large coefficients: feature tables have many columns that say much the same.
+PENALTY = 10.0
+
+
+def with_predictions(train: DataFrame, rows: DataFrame, inputs: Sequence[str], label: str = LABEL) -> DataFrame:
+    """Fit a ridge regression of ``label`` on ``train`` and add ``predicted`` to ``rows``.
+
+    A missing input counts as the mean of the training rows, with a column of
+    its own that says so.  Only ``train`` is learned from.
+    """
+    means = train.agg(*[F.avg(c).alias(c) for c in inputs]).first().asDict()
+
+    def vectors(df: DataFrame) -> DataFrame:
+        filled = {f"_in_{c}": F.coalesce(F.col(c).cast("double"), F.lit(float(means[c] or 0))) for c in inputs}
+        missing = {f"_no_{c}": F.col(c).isNull().cast("double") for c in inputs}
+        numbers = df.withColumns(filled | missing)
+        vector = VectorAssembler(inputCols=[*filled, *missing], outputCol="_features")
+        return vector.transform(numbers).drop(*filled, *missing)
+
+    regression = LinearRegression(labelCol=label, featuresCol="_features", predictionCol="predicted", regParam=PENALTY)
+    return regression.fit(vectors(train)).transform(vectors(rows)).drop("_features")
+
+
+def holdout_errors(seasons: DataFrame, teams: DataFrame) -> DataFrame:
+    """How well next season's points can be told from each feature table.
+
+    The latest fifth of a table's seasons is held out.  Returns one row per table: ``feature_table``,
+    ``train_rows``, ``test_rows``, and the root mean squared error on the held-out
+    rows of the training mean (``baseline_rmse``) and of the model (``model_rmse``).
+    """
+    errors = []
+    for name, build in (("rb_features", features.rb_features), ("receiver_features", features.receiver_features)):
+        table = materialize(build(seasons, teams))
+        inputs = [*_numeric(table), "player_year"]
+        years = sorted(year for (year,) in table.select("player_year").distinct().collect())  # one row per season
+        first = years[-math.ceil(len(years) / 5)] if years else 0
+        held_out = F.col("player_year") >= first
+        train = table.filter(~held_out)
+        mean = train.agg(F.avg(LABEL)).first()[0]
+        error = lambda value: F.sqrt(F.avg(F.pow(value - F.col(LABEL), 2)))
+        scored = with_predictions(train, table.filter(held_out), inputs)
+        tested = scored.agg(
+            F.count(F.lit(1)).alias("test_rows"), error(F.lit(mean)).alias("baseline_rmse"), error(F.col("predicted")).alias("model_rmse")
+        )
+        errors.append(tested.select(F.lit(name).alias("feature_table"), F.lit(train.count()).cast("long").alias("train_rows"), "*"))
+    return errors[0].unionByName(errors[1])

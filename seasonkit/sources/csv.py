@@ -45,17 +45,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Write one CSV output per value of ``by`` (``by=value`` folders).
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str], replace_all: bool = False) -> None:
+    """Write one CSV output per value of ``by``, in ``by_<column>=<value>``
+    folders.  The files hold all columns, those of ``by`` too.
 
-    Dynamic partition overwrite: rewriting a value replaces only that value's
-    folder and leaves the others as they are.
+    Rewriting a value replaces only that value's folder and leaves the others
+    as they are; with ``replace_all``, outputs of earlier runs all go.
     """
+    folders = {f"by_{c}": F.col(c) for c in by}
     (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        df.withColumns(folders)
+        .hint("rebalance", *folders)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .options(**WRITE_OPTIONS)
-        .partitionBy(*by)
+        .partitionBy(*folders)
         .csv(path)
     )
 
