@@ -261,7 +261,9 @@ def response_errors(spark: SparkSession, root: str) -> DataFrame:
 
 def _feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     columns, start, end = feed_plans.FEEDS[feed]
-    current = feeds.current_responses(feeds.read_feed_responses(spark, root), with_body=True)
+    # The filter reaches the scan: bodies of other feeds and seasons are not read.
+    asked = (F.col("feed") == feed) & (F.col("season") >= start) & (F.col("season") < end)
+    current = feeds.current_responses(feeds.read_feed_responses(spark, root).filter(asked), with_body=True)
     return feed_plans.feed_rows(current, feed, start, end, columns)
 
 

@@ -95,6 +95,8 @@ DOC_TYPE = T.StructType(
         T.StructField("strongs", T.ArrayType(STRONG_TYPE)),
         T.StructField("items", T.ArrayType(ITEM_TYPE)),
         T.StructField("hrefs", T.ArrayType(T.StringType())),
+        # The parser stopped at markup that it cannot read; what came before is there.
+        T.StructField("broken", T.BooleanType()),
     ]
 )
 
@@ -428,6 +430,7 @@ class _PageParser(HTMLParser):
             "strongs": strongs,
             "items": items,
             "hrefs": self.hrefs,
+            "broken": False,
         }
 
 
@@ -441,13 +444,13 @@ def parse_html(
     """Parse one page into the ``doc`` structure (``None`` for a NULL page)."""
     if html is None:
         return None
-    parser = _PageParser(table_ids, lists, strongs, hrefs)
+    parser, broken = _PageParser(table_ids, lists, strongs, hrefs), False
     try:
         parser.feed(html)
         parser.close()
     except (AssertionError, ValueError):
-        pass  # a body cut off inside markup: keep what was read before it
-    return parser.result()
+        broken = True
+    return parser.result() | {"broken": broken}
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
@@ -487,13 +490,18 @@ def parse_pages(
 
     Pages parsed earlier (a ``doc`` column and no ``html``, as the parsed
     archive stores them) are passed through unparsed, so a page copy is
-    parsed once for every job that reads it.
+    parsed once for every job that reads it.  Asking them for something that
+    was not stored then is an error.
     """
     keep = list(keep)
-    if "doc" in pages.columns and html_column not in pages.columns:
-        return pages.select(*keep, "doc")
     table_ids = tuple(table_ids)
     lists = tuple((str(c), str(i)) for c, i in lists)
+    asked = [*(f"table {t}" for t in table_ids), *(f"list {c} {i}" for c, i in lists), *["strongs"] * strongs, *["hrefs"] * hrefs]
+    if "doc" in pages.columns and html_column not in pages.columns:
+        absent = set(asked) - set(pages.schema["doc"].metadata.get("parsed", asked))
+        if absent:
+            raise ValueError(f"the parsed pages do not hold {', '.join(sorted(absent))}; parse the stored pages instead")
+        return pages.select(*keep, "doc")
     source = pages.select(*keep, F.col(html_column).alias("_page_html"))
     fields = [f for f in source.schema.fields if f.name in keep]
     schema = T.StructType(fields + [T.StructField("doc", DOC_TYPE)])
@@ -509,4 +517,5 @@ def parse_pages(
                 arrays = [part.column(i) for i in range(n_keep)] + [pa.array(docs, type=_DOC_ARROW)]
                 yield pa.RecordBatch.from_arrays(arrays, names=keep + ["doc"])
 
-    return source.mapInArrow(run, schema)
+    parsed = source.mapInArrow(run, schema)
+    return parsed.withMetadata("doc", {"parsed": asked})

@@ -37,6 +37,8 @@ def _refuse(name: str) -> None:
 
 
 def _load(body: str) -> object:
+    # The parser reads some 10,000 levels; writing nested arrays back as text takes a frame for each.
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 40_000))
     return json.loads(body, parse_int=Number, parse_float=Number, parse_constant=_refuse)
 
 
@@ -44,9 +46,9 @@ def _json_text(value: object) -> str:
     if isinstance(value, Number):
         return str(value)
     if isinstance(value, list):
-        return "[" + ",".join(map(_json_text, value)) + "]"
+        return "[" + ",".join([_json_text(v) for v in value]) + "]"
     if isinstance(value, dict):
-        return "{" + ",".join(f"{_json_text(k)}:{_json_text(v)}" for k, v in value.items()) + "}"
+        return "{" + ",".join([f"{_json_text(k)}:{_json_text(v)}" for k, v in value.items()]) + "}"
     return json.dumps(value, ensure_ascii=False)
 
 
@@ -79,14 +81,16 @@ def flatten_record(record: object) -> list[dict]:
 
 
 def check_envelope(body: str | None) -> dict:
-    """``fault`` (``not_json``, ``bad_envelope`` or ``None``), ``total`` and ``data_count`` of a body."""
+    """``fault`` (``not_json``, ``too_deep``, ``bad_envelope`` or ``None``), ``total`` and ``data_count`` of a body."""
     nothing = {"fault": None, "total": None, "data_count": None}
     if body is None:
         return nothing
     try:
         envelope = _load(body)
-    except (ValueError, RecursionError):
+    except ValueError:
         return nothing | {"fault": "not_json"}
+    except RecursionError:
+        return nothing | {"fault": "too_deep"}
     total, data = (envelope.get("Total"), envelope.get("Data")) if isinstance(envelope, dict) else (None, None)
     if not isinstance(total, Number) or not isinstance(data, list):
         return nothing | {"fault": "bad_envelope"}

@@ -165,7 +165,8 @@ def extract_link_list(pages: DataFrame, requests: Sequence[tuple[str, str]]) ->
 
 def extraction_errors(pages: DataFrame) -> DataFrame:
     """Pages the jobs cannot read fully, one row per (page, error):
-    ``truncated``, ``no_table``, ``no_row_header`` and ``missing_label``."""
+    ``truncated``, ``unreadable`` (markup that stopped the parser half-way),
+    ``no_table``, ``no_row_header`` and ``missing_label``."""
     if "truncated" not in pages.columns:
         pages = pages.withColumn("truncated", is_truncated("html"))
     docs = parse_pages(pages, ["page_key", "kind", "truncated"], table_ids=sorted(set(KIND_TABLES.values())), strongs=True)
@@ -183,6 +184,7 @@ def extraction_errors(pages: DataFrame) -> DataFrame:
     )
     checks = F.array(
         F.when(F.col("truncated"), F.lit("truncated")),
+        F.when(~F.col("truncated") & F.col("doc.broken"), F.lit("unreadable")),
         F.when(needs_table & table.isNull(), F.lit("no_table")),
         F.when(needs_table & table.isNotNull() & headless, F.lit("no_row_header")),
         F.when((F.col("kind") == "team") & label_missing, F.lit("missing_label")),

@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonkit.operators.records import with_envelope
+from seasonkit.session import materialize
 from seasonkit.sources.tables import read_table
 
+# Up to this many chosen responses (narrow rows) are broadcast to the scan of the bodies.
+BROADCAST_RESPONSES = 500_000
+
 RESPONSE_COLUMNS = ["response_id", "feed", "season", "page", "requested_at", "status", "body"]
 
 
@@ -22,11 +26,11 @@ def read_feed_responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "feed_responses").select(*RESPONSE_COLUMNS)
 
 
-def with_validation(responses: DataFrame, with_body: bool = False) -> DataFrame:
-    """Add ``reason`` (NULL when usable; else ``no_body``, ``http_error``,
-    ``not_json`` or ``bad_envelope``, the first that applies), ``total`` and
-    ``data_count``; leave out ``body`` unless it is wanted."""
-    columns = [c for c in responses.columns if with_body or c != "body"]
+def with_validation(responses: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``reason`` (NULL when usable; else ``no_body``, ``http_error``,
+    ``not_json``, ``too_deep`` or ``bad_envelope``, the first that applies), ``total`` and
+    ``data_count``."""
+    columns = [c for c in responses.columns if c != "body"]
     failed = F.coalesce(F.col("status") != 200, F.lit(False))
     early = F.when(F.col("body").isNull(), "no_body").when(failed, "http_error")
     staged = responses.select(*columns, early.alias("_early"), F.when(~failed, F.col("body")).alias("_checked"))
@@ -49,18 +53,26 @@ def response_errors(responses: DataFrame) -> DataFrame:
 def current_responses(responses: DataFrame, with_body: bool = False) -> DataFrame:
     """The current usable response per (feed, season, page).
 
-    One aggregation keyed by (feed, season, page); ``max_by`` combines
-    map-side, so repeated responses of one page cost one row per partition.
+    It is chosen without its body: one aggregation keyed by (feed, season,
+    page), where ``max_by`` combines map-side, so repeated responses of one page
+    cost one row per partition.  With ``with_body``, the bodies of the chosen
+    responses are then looked up by id, which stored responses have for
+    themselves alone.
     """
-    usable = with_validation(responses, with_body).filter(F.col("reason").isNull())
-    fields = ["response_id", "requested_at", "total", "data_count"] + (["body"] if with_body else [])
+    usable = with_validation(responses).filter(F.col("reason").isNull())
+    fields = ["response_id", "requested_at", "total", "data_count"]
     order = F.struct(F.col("requested_at"), -F.col("response_id"))
     best = F.max_by(F.struct(*fields), order)
-    return (
+    chosen = (
         usable.groupBy("feed", "season", "page")
         .agg(best.alias("_best"))
         .select("feed", "season", "page", *[F.col("_best")[c].alias(c) for c in fields])
     )
+    if not with_body:
+        return chosen
+    chosen = materialize(chosen)
+    keys = F.broadcast(chosen) if chosen.count() <= BROADCAST_RESPONSES else chosen.hint("shuffle_hash")
+    return responses.select("response_id", "body").join(keys, "response_id").select(*chosen.columns, "body")
 
 
 def read_response_files(spark: SparkSession, path: str) -> DataFrame:

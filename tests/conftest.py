@@ -34,6 +34,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .appName("seasonkit-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import subprocess
+import sys
 from collections import Counter
 
 import duckdb
@@ -87,13 +89,36 @@ def test_values_come_back_exactly_as_written(spark):
     ]
 
 
-def test_trailing_text_is_not_json_and_large_bodies_are(spark):
+def test_trailing_text_is_not_json(spark):
     rows = [(1, "adp", 2019, 1, T0, 200, '{"Total":1,"Data":[]} <html>'), (2, "adp", 2019, 1, T0, 200, '{"Total":NaN,"Data":[]}')]
     assert [r.reason for r in feeds.response_errors(responses(spark, rows)).collect()] == ["not_json"] * 2
-    large = responses(spark, [(3, "adp", 2019, 1, T0, 200, "x")]).withColumn(
-        "body", F.concat(F.lit('{"Total":1,"Data":[{"Note":"'), F.expr("repeat(body, 135000000)"), F.lit('"}]}'))
-    )
-    assert feeds.response_errors(large).count() == 0
+
+
+def test_deep_bodies_are_read_or_reported(spark):
+    nested = lambda levels: '{"Total":1,"Data":[{"Note":' + "[" * levels + "1.50" + "]" * levels + "}]}"
+    df = responses(spark, [(1, "adp", 2019, 1, T0, 200, nested(5000)), (2, "adp", 2019, 2, T0, 200, nested(100_000))])
+    assert [(r.response_id, r.reason) for r in feeds.response_errors(df).collect()] == [(2, "too_deep")]
+    (record,) = feed_plans.records(feeds.current_responses(df, with_body=True)).collect()
+    assert record.fields[0].value == "[" * 5000 + "1.50" + "]" * 5000
+
+
+LARGE_BODY = """
+from pyspark.sql import SparkSession, functions as F
+from seasonkit.sources import feeds
+
+spark = SparkSession.builder.master("local[1]").config("spark.driver.memory", "6g").config("spark.ui.enabled", "false").getOrCreate()
+row = spark.range(1).select(F.lit(3).alias("response_id"), F.lit("adp").alias("feed"), F.lit(200).alias("status"))
+row = row.select("*", *[F.lit(1).alias(c) for c in ("season", "page")])
+body = F.concat(F.lit('{"Total":1,"Data":[{"Note":"'), F.repeat(F.lit("x"), 135_000_000), F.lit('"}]}'))
+assert feeds.response_errors(row.withColumn("body", body)).count() == 0
+print("read")
+"""
+
+
+def test_large_bodies_are_json():
+    """A body of 135 MB takes several copies of it in memory, so it gets a process of its own."""
+    done = subprocess.run([sys.executable, "-c", LARGE_BODY], capture_output=True, text=True, timeout=300)
+    assert done.stdout.strip().endswith("read"), done.stderr[-2000:]
 
 
 def _flatten(obj, prefix=""):

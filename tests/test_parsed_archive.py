@@ -6,6 +6,7 @@ import pytest
 
 from helpers import bag
 from seasonkit import publish
+from seasonkit.operators.html import parse_pages
 from seasonkit.plans import datasets, pages, worklists
 from seasonkit.sources import archive
 
@@ -48,9 +49,23 @@ def test_one_parse_per_page_for_many_requests(spark, odd):
     assert _python_stages(pages.table_headers(raw, [("fantasy", "data-stat"), ("stats", "data-stat"), ("passing", "text")])) == 1
     assert _python_stages(pages.column_discovery(raw)) == 1
     players = datasets.player_list(raw)
-    assert _python_stages(datasets.career_tables(players, raw)) == 2  # the index pages, then the player pages once
+    assert _python_stages(datasets.career_tables(players, raw)) == 1  # the wanted keys are stored by then
 
 
 def test_parsed_archive_skips_the_python_stage(both):
     _, parsed = both
     assert _python_stages(pages.column_discovery(parsed)) == 0
+
+
+def test_what_was_not_parsed_is_an_error(spark, odd, scratch_dir):
+    pages.parse_archive(archive.latest_pages(archive.read_pages(spark, odd)).limit(3)).write.parquet(f"{scratch_dir}/parsed")
+    parsed = spark.read.parquet(f"{scratch_dir}/parsed")
+    parse_pages(parsed, ["page_key"], table_ids=["fantasy"])
+    with pytest.raises(ValueError, match="table no_such_table"):
+        parse_pages(parsed, ["page_key"], table_ids=["fantasy", "no_such_table"])
+
+
+def test_pages_that_stop_the_parser_are_reported(spark):
+    rows = [("a", "player", "<html><p>x</p><![odd[ y</html>"), ("b", "player", "<html><p>x</p></html>")]
+    found = pages.extraction_errors(spark.createDataFrame(rows, "page_key string, kind string, html string")).collect()
+    assert [tuple(r) for r in found] == [("a", "player", "unreadable")]
