@@ -30,7 +30,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 _GROUP = 256  # buckets for each bit of the summary
 _SHORT = 64
-# Pre-tokens that a task remembers; at no more than _SHORT characters each, they take some 50 MB.
+# Pre-tokens that a task remembers in each of two generations; at no more than _SHORT characters each, they take some 90 MB.
 _REMEMBERED = 200_000
 
 
@@ -73,6 +73,7 @@ class ByteBpe:
         self.tokens = {i: t for t, i in ranks.items()}
         self.pieces = regex.compile(pattern)
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}  # the last generation, of which what recurs is taken over
         self.queue = RankQueue(max(ranks.values(), default=0) + 1)
 
     def merge(self, pieces: Sequence[bytes]) -> list[bytes]:
@@ -126,10 +127,12 @@ class ByteBpe:
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        pieces, known = self.pieces.findall(text), self.known
-        if len(known) >= _REMEMBERED:
-            known.clear()
-        new = {piece: piece.encode() for piece in set(pieces).difference(known)}
+        if len(self.known) >= _REMEMBERED:
+            self.known, self.before = {}, self.known
+        pieces, known, before = self.pieces.findall(text), self.known, self.before
+        absent = set(pieces).difference(known)
+        known.update([(piece, before[piece]) for piece in absent if piece in before])
+        new = {piece: piece.encode() for piece in absent if piece not in before}
         known.update((piece, struct.pack("<I", self.ranks[data])) for piece, data in new.items() if data in self.ranks)
         parts = [piece for piece, data in new.items() if data not in self.ranks]
         known.update(zip(parts, self.merge([new[piece] for piece in parts])))
