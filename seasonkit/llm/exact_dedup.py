@@ -4,11 +4,15 @@ The first pass sets each text's bits in a filter and keeps those set more than
 once.  The second pass tests every text: one of whose bits is set only once is
 unique and passes straight through; only the others are grouped.  Everything is
 DataFrame functions; texts are read once, for their hash and length.
+
+A filter has a fixed largest size.  A corpus that needs more bits is divided by
+hash, so that equal texts stay together, and each share gets a filter of its own.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +21,7 @@ from seasonkit.llm.tables import LAST_ID, SPACES, small_or_shuffled, stored
 
 # Bits of the filter for each document; two are set for each text.
 BITS_PER_DOCUMENT = 16
-# 2^28 bits, kept as 64-bit words, bound what is broadcast.  A larger corpus
-# has more false matches, which only makes more rows take the grouped path.
+# 2^28 bits, kept as 64-bit words, bound what is broadcast: enough for 17 million documents.
 MAX_FILTER_BITS = 1 << 28
 
 
@@ -66,7 +69,19 @@ def find_exact_duplicates(
             F.monotonically_increasing_id().alias("row"),
         )
     )
-    size = min(MAX_FILTER_BITS, 1 << max(16, math.ceil(math.log2(1 + hashes.count() * BITS_PER_DOCUMENT))))
+    shares = math.ceil(hashes.count() * BITS_PER_DOCUMENT / MAX_FILTER_BITS)
+    if shares <= 1:
+        result = _grouped(hashes)
+    else:
+        divided = stored(hashes.withColumn("share", F.pmod(F.xxhash64("text_hash", F.lit(0)), F.lit(shares)).cast("int")), "share")
+        # One share after the other, so that one filter at a time is broadcast.
+        result = reduce(DataFrame.unionByName, [stored(_grouped(divided.filter(F.col("share") == i).drop("share"))) for i in range(shares)])
+    return (result if keep_length else result.drop("n_chars")).withColumnRenamed("id", id_column)
+
+
+def _grouped(hashes: DataFrame) -> DataFrame:
+    """Find the groups among ``hashes`` (``id, text_hash, n_chars, row``) with one filter."""
+    size = 1 << max(16, math.ceil(math.log2(1 + hashes.count() * BITS_PER_DOCUMENT)))
     repeated = F.broadcast(_set_twice(hashes, size))
     tested = hashes
     for i, bit in enumerate(_bits(size)):
@@ -86,8 +101,7 @@ def find_exact_duplicates(
     grouped = rows.join(groups, "text_hash").select(
         "id", F.col("stays.id").alias("keep_id"), "group_size", (F.col("row") == F.col("stays.row")).alias("kept"), "text_hash", "n_chars"
     )
-    result = unique.unionByName(grouped)
-    return (result if keep_length else result.drop("n_chars")).withColumnRenamed("id", id_column)
+    return unique.unionByName(grouped)
 
 
 def drop_exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

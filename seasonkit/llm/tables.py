@@ -20,17 +20,18 @@ SPACES = " \t\n\x0b\x0c\r"
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, *partition_by: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder named by
     ``spark.checkpoint.dir`` and read it back: the lineage ends there, so a
     lost executor costs no recomputation of earlier stages, and the shuffle
-    files behind it, which can be larger than the input, are deleted."""
+    files behind it, which can be larger than the input, are deleted.  With
+    ``partition_by``, later filters on these columns read only what they need."""
     spark = df.sparkSession
     path = work_dir(spark, "corpus", uuid.uuid4().hex)
     before = spark.conf.get(_CLEANUP, "false")
     spark.conf.set(_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.partitionBy(*partition_by).parquet(path)
     finally:
         spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from seasonkit.llm import exact_dedup
 from seasonkit.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
 from seasonkit.llm.repeated_bytes import remove_repeated_bytes
 from seasonkit.llm.repeated_passages import remove_repeated_passages
@@ -129,6 +130,13 @@ def test_barely_similar_sets_share_bands(size):
     assert abs(np.mean(shared) / len(orders) - 0.8**5) < 0.03
 
 
+def test_exact_duplicates_with_several_filters(documents, odd, monkeypatch):
+    rows = lambda df: Counter((r.doc_id, r.keep_id, r.group_size, r.kept, bytes(r.text_hash)) for r in find_exact_duplicates(df).collect())
+    one = [rows(documents), rows(odd)]
+    monkeypatch.setattr(exact_dedup, "MAX_FILTER_BITS", 256)
+    assert [rows(documents), rows(odd)] == one
+
+
 def test_exact_duplicates(documents, corpus):
     groups = defaultdict(list)
     for doc, text in corpus:
