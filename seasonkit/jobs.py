@@ -19,6 +19,8 @@ from seasonkit.plans import features as feature_plans
 from seasonkit.plans import feeds as feed_plans
 from seasonkit.plans import model as model_plans
 from seasonkit.plans import pages as page_plans
+from seasonkit.plans import teams as team_plans
+from seasonkit.plans import weeks as week_plans
 from seasonkit.plans import worklists as worklist_plans
 from seasonkit.session import materialize, work_dir
 from seasonkit.sources import archive, csv, feeds
@@ -287,6 +289,11 @@ def draft_value(spark: SparkSession, root: str) -> DataFrame:
     return draft_plans.draft_value(adp_year(spark, root), player_fantasy_week(spark, root))
 
 
+def week_features(spark: SparkSession, root: str) -> DataFrame:
+    """Form, share of work and next week's points of every weekly record."""
+    return week_plans.week_features(player_fantasy_week(spark, root))
+
+
 def feed_columns(spark: SparkSession, root: str) -> DataFrame:
     """Flattened fields of every feed with the seasons they span."""
     current = feeds.current_responses(feeds.read_feed_responses(spark, root), with_body=True)
@@ -345,6 +352,16 @@ def draft_board(spark: SparkSession, root: str, as_of: int = 2018) -> DataFrame:
     return draft_plans.draft_board(read_table(spark, root, "league_seasons"), _teams(spark, root), as_of)
 
 
+def team_opportunity(spark: SparkSession, root: str) -> DataFrame:
+    """Work that left and arrived with the players of each team season of the second league."""
+    return team_plans.team_opportunity(read_table(spark, root, "league_seasons"))
+
+
+def player_team_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Points of each player and each team of the second league, separated from each other."""
+    return team_plans.player_team_effects(read_table(spark, root, "league_seasons"))
+
+
 def parsed_archive(spark: SparkSession, root: str) -> DataFrame:
     """Current copies of all pages, parsed once for every page job."""
     return page_plans.parse_archive(archive.current_pages(spark, root))

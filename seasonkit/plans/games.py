@@ -35,6 +35,11 @@ def _date(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
 
 
+def aligned(logs: DataFrame) -> DataFrame:
+    """Game-log rows with all columns that either kind has, as text."""
+    return logs.select(*[(F.col(c) if c in logs.columns else F.lit(None)).cast("string").alias(c) for c in _READ])
+
+
 def typed_games(logs: DataFrame, source: str) -> DataFrame:
     """Game-log rows of text as typed games, with ``valid`` telling whether the date is one.
 

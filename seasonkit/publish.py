@@ -21,6 +21,7 @@ from seasonkit import jobs
 from seasonkit.plans import datasets as dataset_plans
 from seasonkit.plans import features as feature_plans
 from seasonkit.plans import games as game_plans
+from seasonkit.plans import profiles as profile_plans
 from seasonkit.session import materialize, work_dir
 from seasonkit.sources import csv
 from seasonkit.sources.archive import read_pages
@@ -163,6 +164,24 @@ def player_games(spark: SparkSession, root: str, output: str | None = None) -> D
     return spark.read.parquet(f"{output}/games")
 
 
+def player_profiles(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """One JSON record per listed player, with seasons and game totals."""
+    output = output or default_output(spark, "player_profiles")
+    seasons, pages = materialize(jobs.player_fantasy_year(spark, root)), read_pages(spark, root, ("player_pages",))
+    logs = {"season": dataset_plans.weekly_stats(seasons, pages), "career": dataset_plans.player_gamelog_all(seasons, pages)}
+    season, career = (game_plans.typed_games(game_plans.aligned(rows), source).filter("valid") for source, rows in logs.items())
+    profiles = materialize(profile_plans.player_profiles(jobs.player_list(spark, root), seasons, season.unionByName(career)))
+    profiles.write.mode("overwrite").json(output)
+    return profiles
+
+
+def week_features(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The weekly feature table, stored as Parquet."""
+    output = output or default_output(spark, "week_features")
+    jobs.week_features(spark, root).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 def _pages_to_features(spark: SparkSession, root: str, output: str | None, name: str, build: Callable) -> DataFrame:
     """Typed season table, typed team table, then the feature table, each
     written once and read back, so the feature query reads stored tables."""
@@ -214,6 +233,8 @@ PUBLISHERS = {
     "adp_year": adp_year,
     "publish_datasets": publish_datasets,
     "player_games": player_games,
+    "player_profiles": player_profiles,
+    "week_features": week_features,
     "pages_to_rb_features": pages_to_rb_features,
     "pages_to_rb_career_features": pages_to_rb_career_features,
     "pages_to_receiver_features": pages_to_receiver_features,
