@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonkit.plans import checks as check_plans
+from seasonkit.plans import comparables as comparable_plans
 from seasonkit.plans import datasets as dataset_plans
 from seasonkit.plans import draft as draft_plans
 from seasonkit.plans import features as feature_plans
@@ -87,7 +88,7 @@ def _as_timestamp(df: DataFrame, column: str) -> DataFrame:
 
 def latest_pages(spark: SparkSession, root: str) -> DataFrame:
     """Current copy of every stored page of both page tables."""
-    return _as_timestamp(archive.latest_pages(archive.read_pages(spark, root)), "fetched_at")
+    return archive.latest_pages(archive.read_pages(spark, root))
 
 
 def table_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -352,6 +353,11 @@ def draft_board(spark: SparkSession, root: str, as_of: int = 2018) -> DataFrame:
     return draft_plans.draft_board(read_table(spark, root, "league_seasons"), _teams(spark, root), as_of)
 
 
+def player_comparables(spark: SparkSession, root: str) -> DataFrame:
+    """The five most similar earlier seasons of every player season of the second league."""
+    return comparable_plans.player_comparables(read_table(spark, root, "league_seasons"))
+
+
 def team_opportunity(spark: SparkSession, root: str) -> DataFrame:
     """Work that left and arrived with the players of each team season of the second league."""
     return team_plans.team_opportunity(read_table(spark, root, "league_seasons"))

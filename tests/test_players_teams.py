@@ -105,3 +105,30 @@ def test_player_profiles(spark, odd, scratch_dir):
         assert (p.first_game, p.last_game) == (min((r.game_date for r in mine), default=None), max((r.game_date for r in mine), default=None))
     lines = [json.loads(line) for path in glob(f"{scratch_dir}/profiles/part-*") for line in open(path)]
     assert {line["player_link"] for line in lines} == {p.player_link for p in profiles}
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_player_comparables(spark, data_dir, which):
+    root = f"{data_dir}/{which}"
+    table = spark.read.parquet(f"{root}/league_seasons.parquet").collect()
+    points, cells, seasons = defaultdict(list), defaultdict(set), set()
+    for r in table:
+        if r.fantasy_points is not None:
+            points[r.player_link, r.year].append(r.fantasy_points)
+        worth = (r.rush_yds, r.rec_yds, r.rec, r.all_td)
+        if r.fantasy_pos in ("RB", "WR", "TE") and None not in (r.age, *worth):
+            cells[r.fantasy_pos, r.age].add((r.player_link, r.year, worth[0], worth[1], 10 * worth[2], 60 * worth[3]))
+    distances = defaultdict(dict)
+    for rows in cells.values():
+        for s in rows:
+            for c in rows:
+                if c[0] != s[0] and c[1] < s[1] and points[c[0], c[1] + 1]:
+                    far = sum(abs(x - y) for x, y in zip(s[2:], c[2:]))
+                    held = distances[s[:2]]
+                    held[c[:2]] = min(far, held.get(c[:2], far))
+    expected = [
+        (*season, rank, *other, far, mean(points[other[0], other[1] + 1]))
+        for season, held in distances.items()
+        for rank, (far, other) in enumerate(sorted((far, other) for other, far in held.items())[:5], 1)
+    ]
+    assert bag(jobs.player_comparables(spark, root).collect()) == bag(expected) and expected
