@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonkit.llm.arrays import slices
-from seasonkit.llm.tables import small_or_shuffled, stored
+from seasonkit.llm.tables import stored
 from seasonkit.llm.wrappers import Part, fixed_blocks, from_bytes, merge, page_tree, to_bytes
 
 # A tag's attributes are read in one pass; if a quote is never closed, the tag ends at the next bracket.
@@ -264,6 +264,8 @@ def extract(page: str, wrapper: Part | None = None) -> str:
     return "\n".join([block.text for block in (article_blocks(kept) if any(block.fixed for block in kept) else kept)])
 
 
+# Wrappers are broadcast to the pages up to this size; beyond it pages meet them by a shuffle.
+BROADCAST_BYTES = 32 << 20
 # Wrappers that a task holds before it hands them on.
 _HOSTS = 2_000
 
@@ -320,7 +322,8 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: str = "html", id_column: str = "page_id") -> DataFrame:
     """The article text of every page.
 
-    Returns the id and url columns and ``text``, one line for each block.  A
+    Returns the id and url columns and ``text``, one line for each block,
+    however long the page is.  A
     null or empty page has an empty text.  Pages without a url, or the only one
     of their host, are judged by their own elements.  Repeated pages give
     repeated rows; other columns are ignored.
@@ -332,7 +335,9 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     wrappers = stored(host_wrappers(hosted)).select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper"))
     # A page without a host meets no wrapper; a key of its own keeps such pages from sharing one task.
     source = source.withColumn("_host", F.coalesce("_host", F.xxhash64("id", F.lit("no host"))))
-    joined = source.join(small_or_shuffled(wrappers, 5_000), "_host", "left").select("id", "url", "_html", "_wrapper")
+    size = wrappers.agg(F.coalesce(F.sum(F.length("_wrapper")), F.lit(0))).first()[0]
+    wrappers = F.broadcast(wrappers) if size <= BROADCAST_BYTES else wrappers
+    joined = source.join(wrappers, "_host", "left").select("id", "url", "_html", "_wrapper")
     kind = pages.schema[id_column].dataType.simpleString()
     out = joined.mapInArrow(_texts, f"id {kind}, url string, text string")
     return out.select(F.col("id").alias(id_column), F.col("url").alias(url_column), "text")
