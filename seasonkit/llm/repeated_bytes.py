@@ -1,12 +1,9 @@
 """Removal of byte passages that repeat within or between documents.
 
-Suffix sorting by prefix doubling ranks positions by their first bytes and
-then, at growing offsets, by pairs of ranks, until a position is unique or the
-compared length passes the threshold.  Here a position's first rank is the
-fingerprint of the next 50 bytes and its next one that of the pair of ranks 50
-bytes apart, which reaches the threshold of 100.  Spark regroups a sample of
-positions that no repeat can avoid by their first rank, drops the unique ones,
-and ranks only what is left by pairs.
+Sorting every byte position of a corpus would write many times its size.  The
+positions that matter are found by ``windows`` instead: a sample that no repeated
+passage can avoid is sorted by the bytes that follow, unique ones drop out, and
+only what is left is compared window by window.
 """
 
 from __future__ import annotations
