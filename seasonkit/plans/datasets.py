@@ -199,7 +199,7 @@ def player_fantasy_year(pages: DataFrame, start: int = 1992, end: int = 1993, ke
     in ``[start, end)``.
 
     Columns are matched to the header by name (a season lacking a column
-    gives NULL); the row header loses ``*``; the player keeps his markers;
+    gives NULL); the row header loses ``*``; the player text keeps its markers;
     ``team_link`` falls back to the cell text (``2TM``) when there is no link.
     """
     seasons = pages.filter(F.col("kind") == "season").withColumn("year", season_year("url"))
