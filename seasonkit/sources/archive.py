@@ -78,9 +78,10 @@ def latest_pages(pages: DataFrame, kinds: Sequence[str] | None = None, wanted: D
 
 
 def _spread(pages: DataFrame) -> DataFrame:
-    """Deal chosen pages evenly: reading a page takes far longer than moving it,
-    and a scan gives out whole files."""
-    return pages.repartition("page_key")
+    """Deal chosen pages evenly: parsing a page takes far longer than moving it,
+    and a scan gives out whole files.  The number of parts is fixed, since adaptive
+    execution would join parts that are small to move but long to parse."""
+    return pages.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "page_key")
 
 
 def current_pages(spark: SparkSession, root: str, kinds: Sequence[str] | None = None, tables=PAGE_TABLES) -> DataFrame:
