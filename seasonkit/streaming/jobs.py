@@ -32,6 +32,8 @@ RECORD_SCHEMA = (
 RESPONSE_KEY = ["feed", "season", "page"]
 # Season rows are stored by a hash of their player, so that a batch reads its own players' buckets only.
 PLAYER_BUCKETS = 64
+# Stored bytes that a batch takes, unless its number of files is given.
+BATCH_SIZE = 256 * 1024 * 1024
 
 
 def _run(stream: DataFrame, apply, checkpoint: str) -> None:
@@ -52,9 +54,12 @@ def as_glob(path: str) -> str:
     return f"{head}/[{name[0]}]{name[1:]}" if name else path
 
 
-def _file_stream(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+def _file_stream(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
+    """Batches of ``files_per_batch`` files, or else of ``BATCH_SIZE``: a backlog of many
+    small files then takes as many batches as its volume needs, not one for each file."""
     schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(as_glob(path))
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_SIZE)
+    return spark.readStream.schema(schema).option(*limit).parquet(as_glob(path))
 
 
 # -- season rows -----------------------------------------------------------------
@@ -78,7 +83,7 @@ def stream_season_rows(
     state: str | None = None,
     start: int = 1992,
     end: int = 2020,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Run the streaming season job over the page files at ``pages_path`` and
     return the season rows after everything available has arrived."""
@@ -125,7 +130,7 @@ def stream_feed_records(
     feed: str = "player_week",
     start: int = 1992,
     end: int = 2020,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Run the streaming feed job over the response files at
     ``responses_path``; return the flat records of ``feed``.  Unusable
@@ -173,7 +178,7 @@ def stream_rb_features(
     seasons_path: str,
     teams: DataFrame,
     state: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Keep the running-back feature table current as season rows arrive at
     ``seasons_path``; return it after everything available has arrived."""

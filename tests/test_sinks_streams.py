@@ -220,3 +220,11 @@ def test_upserts_compact_and_drop_emptied_keys(spark, scratch_dir, monkeypatch):
         upsert.replace_rows(spark, table, str(i), content.select("k"), content, schema)
     upsert.replace_rows(spark, table, "4", spark.createDataFrame([("a",)], "k string"), spark.createDataFrame([], schema), schema)
     assert {tuple(r) for r in upsert.read_rows(spark, table, ["k"], schema).collect()} == {("b", 5), (None, 6)}
+
+
+def test_small_files_share_a_batch(spark, odd, scratch_dir):
+    """Many small files that wait for the stream are taken at once, not in a batch each."""
+    spark.read.parquet(f"{odd}/fantasy_seasons.parquet").limit(40).repartition(5).write.parquet(f"{scratch_dir}/in")
+    teams = spark.read.parquet(f"{odd}/team_seasons.parquet")
+    streams.stream_rb_features(spark, f"{scratch_dir}/in", teams, f"{scratch_dir}/state", files_per_batch=None)
+    assert len(commits(spark, f"{scratch_dir}/state/features")) == 1
