@@ -126,6 +126,20 @@ def read_archive(spark: SparkSession, archive_path: str, wanted: DataFrame | Non
     return latest_pages(stored.select(*PAGE_COLUMNS), wanted=wanted)
 
 
+def changed_pages(spark: SparkSession, archive_path: str, batch_id: str) -> DataFrame:
+    """Current copies of the pages that the batch ``batch_id`` wrote to the archive.
+
+    Bodies of other batches are read only where one of their copies has the same fetch time.
+    """
+    known = live(commits(spark, archive_path))
+    written = read_commits(spark, archive_path, [c for c in known if c.batch == batch_id], _ARCHIVE)
+    earlier = read_commits(spark, archive_path, [c for c in known if c.batch != batch_id], _ARCHIVE)
+    keys = written.select("page_key", "fetched_at")
+    if keys.join(earlier.select("page_key", "fetched_at"), ["page_key", "fetched_at"], "left_semi").isEmpty():
+        return latest_pages(written.select(*PAGE_COLUMNS))
+    return read_archive(spark, archive_path, keys.select("page_key"))
+
+
 def new_copies(spark: SparkSession, pages: DataFrame, archive_path: str, known: Sequence[Commit] | None = None) -> DataFrame:
     """``page_key, fetched_at, digest`` of every copy in ``pages`` that the
     archive lacks and that is not older than what it has of the page."""

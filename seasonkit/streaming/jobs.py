@@ -71,8 +71,7 @@ def apply_season_pages(spark: SparkSession, batch: DataFrame, state: str, batch_
     pages_state = f"{state}/pages"
     pages = batch.select(*archive.PAGE_COLUMNS)
     archive.merge_batch(spark, pages, pages_state, batch_id)
-    keys = pages.filter(F.col("html").isNotNull()).select("page_key")
-    current = materialize(archive.read_archive(spark, pages_state, keys))
+    current = materialize(archive.changed_pages(spark, pages_state, batch_id))
     rows = datasets.player_fantasy_year(current, start, end, keep_page_key=True)
     replace_rows(spark, f"{state}/rows", batch_id, current.select("page_key"), rows, SEASON_ROW_SCHEMA)
 
