@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
@@ -60,9 +60,12 @@ def next_season_points(seasons: DataFrame, teams: DataFrame, holdout_from: int =
     split = F.when(F.col("player_year") < holdout_from, F.lit("train")).otherwise(F.lit("test"))
     data = doubles.withColumn("split", split).withColumn("label", F.col(LABEL).cast("double"))
     train = data.filter(F.col("split") == "train")
-    imputed = [c + "_filled" for c in inputs]
-    imputer = Imputer(inputCols=inputs, outputCols=imputed, strategy="median")
-    assembler = VectorAssembler(inputCols=imputed + [c + "_missing" for c in inputs], outputCol="features", handleInvalid="keep")
+    # One aggregation, merged on the executors: only the medians come to the driver.
+    medians = train.agg(*[F.percentile_approx(F.nanvl(c, F.lit(None)), 0.5, 1000).alias(c) for c in inputs]).first()
+    known = {c: F.coalesce(F.nanvl(c, F.lit(None)), F.lit(float(medians[c] or 0))) for c in inputs}
+    data = data.withColumns({c + "_filled": filled for c, filled in known.items()})
+    train = data.filter(F.col("split") == "train")
+    assembler = VectorAssembler(inputCols=[c + s for s in ("_filled", "_missing") for c in inputs], outputCol="features", handleInvalid="keep")
     regression = LinearRegression(labelCol="label", featuresCol="features", elasticNetParam=0.5)
     grid = ParamGridBuilder().addGrid(regression.regParam, [0.3, 1.0, 3.0, 10.0, 30.0]).build()
     tuned = TrainValidationSplit(
@@ -72,7 +75,7 @@ def next_season_points(seasons: DataFrame, teams: DataFrame, holdout_from: int =
         trainRatio=0.8,
         seed=seed,
     )
-    model = Pipeline(stages=[imputer, assembler, tuned]).fit(train)
+    model = Pipeline(stages=[assembler, tuned]).fit(train)
     mean_label = train.agg(F.avg("label")).first()[0]
     scored = model.transform(data).withColumn("baseline", F.lit(mean_label).cast("double"))
     return scored.select(
