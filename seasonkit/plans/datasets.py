@@ -97,23 +97,13 @@ TEAM_COLUMNS = [
 # -- shared row helpers ------------------------------------------------------
 
 
-def _rows(
-    docs: DataFrame, table_id: str, naming: str, keep: list[str], rename: bool = False, last_wins: bool = False
-) -> DataFrame:
+def _rows(docs: DataFrame, table_id: str, naming: str, keep: list[str], rename: bool = False) -> DataFrame:
     """Body rows of one table: ``keep`` columns, ``names`` (header names),
-    ``row_index``, ``has_class``, ``classes``, ``th``, ``tds`` and ``by_name``.
-
-    ``by_name`` maps each header name to the row's text at that position:
-    position 0 is the row header (without ``*``), position ``i`` the data cell
-    ``i - 1``; a shorter row leaves later names out.  A repeated name keeps
-    its first column, or its last with ``last_wins``.
-    """
-    return _rows_of_tables(docs, [table_id], naming, keep, rename, last_wins)
+    ``row_index``, ``has_class``, ``classes``, ``th`` and ``tds``."""
+    return _rows_of_tables(docs, [table_id], naming, keep, rename)
 
 
-def _rows_of_tables(
-    docs: DataFrame, table_ids: list[str], naming: str, keep: list[str], rename: bool = False, last_wins: bool = False
-) -> DataFrame:
+def _rows_of_tables(docs: DataFrame, table_ids: list[str], naming: str, keep: list[str], rename: bool = False) -> DataFrame:
     """Body rows of several tables of each page at once (a ``table_id``
     column tells them apart), from one pass over the parsed pages."""
     per_table = []
@@ -125,7 +115,7 @@ def _rows_of_tables(
         per_table.append(F.struct(F.lit(table_id).alias("table_id"), names.alias("names"), t["rows"].alias("rows")))
     tables = docs.select(*keep, F.explode(F.array(*per_table)).alias("t")).filter(F.col("t.rows").isNotNull())
     exploded = tables.select(*keep, F.col("t.table_id").alias("table_id"), F.col("t.names").alias("names"), F.explode("t.rows").alias("row"))
-    rows = exploded.select(
+    return exploded.select(
         *keep,
         "table_id",
         "names",
@@ -135,33 +125,15 @@ def _rows_of_tables(
         F.get(F.filter("row.cells", lambda c: c["tag"] == "th"), 0).alias("th"),
         F.filter("row.cells", lambda c: c["tag"] == "td").alias("tds"),
     )
-    names_col = F.col("names")
-    entries = F.transform(
-        names_col,
-        lambda n, i: F.struct(
-            n.alias("key"),
-            F.when(i == 0, strip_marker(F.col("th.text"))).otherwise(F.get(F.col("tds"), i - 1)["text"]).alias("value"),
-            i.alias("i"),
-        ),
-    )
-
-    def chosen(e: Column) -> Column:
-        if last_wins:
-            return F.size(names_col) - F.array_position(F.reverse(names_col), e["key"]) == e["i"]
-        return F.array_position(names_col, e["key"]) == e["i"] + 1
-
-    present = F.filter(
-        entries,
-        lambda e: e["key"].isNotNull() & ((e["i"] == 0) | (e["i"] <= F.size("tds"))) & chosen(e),
-    )
-    by_name = F.map_from_entries(F.transform(present, lambda e: F.struct(e["key"], e["value"])))
-    return rows.withColumn("by_name", by_name)
 
 
 def _by_name(name: str) -> Column:
-    """Text of column ``name`` in the row, NULL when the page lacks the column
-    or the row is shorter."""
-    return F.try_element_at(F.col("by_name"), F.lit(name))
+    """The row's text under the first header cell called ``name``, NULL when the
+    page lacks the column or the row is shorter.  Position 1 is the row header
+    (without ``*``), position ``i`` the data cell ``i - 2``."""
+    position = F.array_position("names", F.lit(name))
+    cell = F.get(F.col("tds"), (position - 2).cast("int"))
+    return F.when(position == 1, strip_marker(F.col("th.text"))).when(position > 1, cell["text"])
 
 
 def _td_link(index: int, fallback: str | None = None) -> Column:

@@ -41,3 +41,16 @@ def test_column_lists(spark, sf001):
 def test_passing_years_are_digits(spark, sf001):
     years = [r.year for r in jobs.passing_seasons(spark, sf001).collect()]
     assert years and all(y.isdigit() for y in years)
+
+
+def test_cells_are_taken_by_position(spark):
+    # A made-up game log: a repeated name keeps its first column, and a short row leaves later columns out.
+    names = ["ranker", "game_date", "rush_att", "rush_att", "rec"]
+    header = "".join(f'<th data-stat="{n}">x</th>' for n in names)
+    body = "<tr><th>1*</th><td>2011-09-08</td><td>7</td><td>8</td><td></td></tr><tr><td>2011-09-15</td></tr>"
+    page = f'<html><table id="stats"><thead><tr>{header}</tr></thead><tbody>{body}</tbody></table></html>'
+    found = spark.createDataFrame([("/players/D/DoeJ00.htm", page)], "player_link string, html string")
+    rows = datasets._gamelog_rows(found, ["player_link"], ["ranker", "game_date", "rush_att", "rec", "targets"], {})
+    assert {tuple(r) for r in rows.collect()} == {("1", "2011-09-08", "7", "", None), (None, "2011-09-15", None, None, None)}
+    plan = rows._jdf.queryExecution().toString()
+    assert "map_from_entries" not in plan  # a map for each row costs more than the row
