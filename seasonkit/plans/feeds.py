@@ -54,20 +54,13 @@ def rows_from_records(recs: DataFrame, feed: str, start: int, end: int, columns:
     scoped = recs.filter(
         (F.col("feed") == feed) & (F.col("season") >= start) & (F.col("season") < end) & (F.col("total") != 0)
     )
-    named = F.transform(
-        "fields", lambda e: F.struct(output_name(e["name"]).alias("key"), e["value"].alias("value"))
-    )
     # Two fields that map to one output name keep the first (JSON object order).
-    empty = F.create_map().cast("map<string,string>")
-    by_name = F.aggregate(
-        named,
-        empty,
-        lambda acc, e: F.when(F.map_contains_key(acc, e["key"]), acc).otherwise(
-            F.map_concat(acc, F.create_map(e["key"], e["value"]))
-        ),
-    )
-    staged = scoped.select(F.col("season").alias("year"), by_name.alias("_fields"))
-    return staged.select("year", *[F.try_element_at("_fields", F.lit(c)).alias(c) for c in columns])
+    staged = scoped.select(F.col("season").alias("year"), "fields", F.transform("fields.name", output_name).alias("_names"))
+
+    def value(name: str) -> Column:
+        return F.get(F.col("fields"), (F.array_position("_names", F.lit(name)) - 1).cast("int"))["value"]
+
+    return staged.select("year", *[value(c).alias(c) for c in columns])
 
 
 def feed_rows(current: DataFrame, feed: str, start: int, end: int, columns: Sequence[str]) -> DataFrame:

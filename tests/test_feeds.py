@@ -205,3 +205,11 @@ def test_feed_jobs_match_sql_statement(spark, data_dir, job, which):
     root = f"{data_dir}/{which}"
     sql = (Path(feed_plans.__file__).parent / f"{job}.sql").read_text()
     assert bag(getattr(jobs, job)(spark, root).collect()) == bag(duckdb_rows(sql, root, ["feed_responses"]))
+
+
+def test_bodies_of_one_file_are_read_by_many_tasks(spark, scratch_dir):
+    rows = [(i, "adp", 2015, i, T0, 200, '{"Total":1,"Data":[{"Rank":%d}]}' % i) for i in range(100)]
+    responses(spark, rows).coalesce(1).write.parquet(f"{scratch_dir}/feed_responses.parquet")
+    out = jobs.adp_year(spark, scratch_dir)
+    used = {r[0] for r in out.select(F.spark_partition_id()).distinct().collect()}
+    assert out.count() == 100 and len(used) > 1
